@@ -209,8 +209,11 @@ def approx_distinct_city_count(enriched: DataFrame, lg_nom_entries: int = 12) ->
     relative standard error is about ``1 / sqrt(2**lg_nom_entries)``, 1.6%.
     Sketches merge map-side, so only one small sketch per task is shuffled.
     """
+    # The sketch skips empty strings, and the empty string is a city here, so every
+    # value gets the same one-character prefix first (which keeps values distinct).
+    keyed = F.concat(F.lit("c"), F.col("city"))
     return enriched.where(F.col("station_name").isNotNull()).agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("city", lg_nom_entries)).cast("double").alias("city_count_estimate")
+        F.theta_sketch_estimate(F.theta_sketch_agg(keyed, lg_nom_entries)).cast("double").alias("city_count_estimate")
     )
 
 

@@ -351,11 +351,11 @@ def request_demand_by_city(requests: DataFrame, scores: DataFrame) -> DataFrame:
         .where(F.col("cum") * 2 >= F.col("n"))
         .groupBy("city")
         .agg(F.min("budget").alias("median_budget"))
+        .withColumnRenamed("city", "median_city")
     )
     scored = scores.select("city", "readiness_score").withColumn("matched", F.lit(True))
     return (
-        per_city.join(medians, per_city["city"].eqNullSafe(medians["city"]), "left")
-        .drop(medians["city"])
+        per_city.join(medians, per_city["city"].eqNullSafe(medians["median_city"]), "left")
         .join(scored, "city", "left")
         .select(
             "city", "requests",

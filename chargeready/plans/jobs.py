@@ -311,3 +311,61 @@ def tier_summary(spark, tables_dir):
 
 def tier_scatter_data(spark, tables_dir):
     return tiers.tier_scatter_data(city_tiers(spark, tables_dir))
+
+
+# --- whole refresh and streams ---------------------------------------------------
+# These write tables: their output goes to a new folder inside the session's
+# shared checkpoint folder, and the result is read back from it.
+
+def readiness_refresh(spark, tables_dir):
+    from chargeready.plans.refresh import readiness_refresh as refresh
+    from chargeready.session import job_folder
+
+    return refresh(
+        spark,
+        table_path(tables_dir, REGISTER_TABLE),
+        table_path(tables_dir, CATALOG_TABLE),
+        table_path(tables_dir, REQUESTS_TABLE),
+        job_folder(spark, "readiness_refresh"),
+    )
+
+
+def register_ingest_stream(spark, tables_dir):
+    from chargeready.session import job_folder
+    from chargeready.streaming.register_merge import read_stations, start_register_merge
+
+    root = job_folder(spark, "register_ingest_stream")
+    query = start_register_merge(
+        spark, tables_dir, f"{root}/stations", f"{root}/_checkpoint",
+        glob=f"{REGISTER_TABLE}.parquet", max_files_per_trigger=1, available_now=True,
+    )
+    query.awaitTermination()
+    return read_stations(spark, f"{root}/stations")
+
+
+def city_scores_stream(spark, tables_dir):
+    from chargeready.plans.publish import read_published
+    from chargeready.session import job_folder
+    from chargeready.streaming.city_scores import TABLE, start_city_scores_stream
+
+    root = job_folder(spark, "city_scores_stream")
+    query = start_city_scores_stream(
+        spark, tables_dir, f"{root}/tables", f"{root}/_checkpoint",
+        glob=f"{REGISTER_TABLE}.parquet", max_files_per_trigger=1, available_now=True,
+    )
+    query.awaitTermination()
+    return read_published(spark, f"{root}/tables", TABLE)
+
+
+def feasibility_stream(spark, tables_dir):
+    from chargeready.session import job_folder
+    from chargeready.streaming.feasibility import start_feasibility_stream
+
+    root = job_folder(spark, "feasibility_stream")
+    query = start_feasibility_stream(
+        spark, tables_dir, load_scores(spark, tables_dir), load_catalog(spark, tables_dir),
+        f"{root}/verdicts", f"{root}/_checkpoint",
+        glob=f"{REQUESTS_TABLE}.parquet", max_files_per_trigger=1, available_now=True,
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/verdicts")

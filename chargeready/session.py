@@ -55,3 +55,11 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def job_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a job, inside the shared checkpoint folder."""
+    import posixpath
+    import uuid
+
+    return posixpath.join(checkpoint_dir(spark), "chargeready", f"{name}-{uuid.uuid4().hex[:12]}")
