@@ -34,11 +34,12 @@ from chargeready.session import reliable_checkpoint
 # Largest catalog, in rows, that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 200_000
 
-CATALOG_ORDER = (
-    F.col("price").asc_nulls_last(),
-    F.col("model").asc_nulls_last(),
-    F.col("source").asc_nulls_last(),
-)
+
+
+def catalog_order() -> list:
+    """Recommendation order of catalog rows: cheapest first, then model and source."""
+    return [F.col("price").asc_nulls_last(), F.col("model").asc_nulls_last(), F.col("source").asc_nulls_last()]
+
 
 RECOMMEND_COLUMNS = (
     "request_id", "city", "budget", "model", "price", "source", "budget_score", "final_score", "rank",
@@ -122,13 +123,13 @@ def ranked_catalog(catalog: DataFrame, top_k: int | None = None, broadcast_row_l
     at most ``broadcast_row_limit``; a larger catalog is numbered by a
     distributed sort and ``zipWithIndex``.
     """
-    order = Window.orderBy(*CATALOG_ORDER)
+    order = Window.orderBy(*catalog_order())
     cols = catalog.select("model", "price", "source")
     if top_k is not None:
         if top_k < 1:
             raise ValueError(f"top_k must be at least 1, got {top_k}")
         if top_k <= broadcast_row_limit:
-            head = cols.orderBy(*CATALOG_ORDER).limit(top_k)
+            head = cols.orderBy(*catalog_order()).limit(top_k)
             return head.withColumn("rank", F.row_number().over(order)), True
     n = _checked_rows(cols, broadcast_row_limit)
     if n <= broadcast_row_limit:
@@ -136,7 +137,7 @@ def ranked_catalog(catalog: DataFrame, top_k: int | None = None, broadcast_row_l
         if top_k is not None:
             ranked = ranked.where(F.col("rank") <= top_k)
         return ranked, True
-    sorted_rows = cols.orderBy(*CATALOG_ORDER)
+    sorted_rows = cols.orderBy(*catalog_order())
     schema = sorted_rows.schema.add("rank", "long")
     rdd = sorted_rows.rdd.zipWithIndex().map(lambda ri: (*ri[0], ri[1] + 1))
     ranked = catalog.sparkSession.createDataFrame(rdd, schema).withColumn("rank", F.col("rank").cast("int"))

@@ -144,7 +144,10 @@ def duplicate_register_rows(stations: DataFrame) -> DataFrame:
 
 def workbook_versions(stations: DataFrame) -> DataFrame:
     """Per workbook: versions, first and last arrival, rows of the newest version, and
-    rows that changed between the previous and the newest version (null equals null)."""
+    rows that changed between the previous and the newest version (null equals null).
+
+    ``stations`` is the register as loaded, so cells are compared as typed.
+    """
     rows = distinct_rows(stations)
     versions = (
         rows.groupBy("workbook")

@@ -1,21 +1,23 @@
 """Readiness tiers: a three-component Gaussian mixture over city profiles.
 
 The mixture is fitted by expectation-maximisation (Dempster, Laird and Rubin,
-1977) as a sequence of Spark aggregates over the standardised city features:
+1977) over the standardised city features, as a sequence of distributed passes:
 
-* every iteration is one ``DataFrame.agg`` that computes, per component, the
-  sum of responsibilities and the first and second moments of the features
-  (centred on the current means for numerical stability), plus the total
-  log-likelihood. Responsibilities are column expressions (log-sum-exp), so
-  the E-step runs inside generated code on the executors;
-* only these ~30 sums reach the driver, which inverts three 3x3 covariance
-  matrices and sends the new parameters back as literals.
+* each iteration is one ``mapInPandas`` pass in which every partition turns
+  its rows into one row of partial sums with vectorised numpy: per component,
+  the sum of responsibilities and the first and second moments of the
+  features (centred on the current means for numerical stability), plus the
+  log-likelihood;
+* only these ~30 sums per partition reach the driver, which adds them, inverts
+  three 3x3 covariance matrices and sends the new parameters out with the next
+  pass. The plan per pass is tiny, so an iteration costs one short job.
 
 The start is deterministic: farthest-first centres (the city nearest the mean,
 then the city farthest from the chosen centres), refined by Lloyd's k-means,
 whose hard assignments give the first responsibilities. Full covariances get
 ``reg_covar`` added to their diagonal, and the loop stops when the mean
-log-likelihood moves by less than ``tol``.
+log-likelihood moves by less than ``tol``. The final assignment of cities to
+components is a JVM column expression over the fitted parameters.
 
 The feature table is checkpointed before the loop, so every iteration reads
 materialised data and an executor loss recomputes nothing upstream.
@@ -30,7 +32,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeready.session import reliable_checkpoint
+from chargeready.session import reliable_checkpoint, ship_by_value
 
 FEATURES = ("station_count", "avg_power_kw", "ultrafast_count")
 F_COLS = tuple(f"f_{c}" for c in FEATURES)
@@ -43,6 +45,8 @@ SMALL_INPUT_TIER = "Siap"
 TIER_DISPLAY_ORDER = ("Siap", "Bersyarat", "Belum Layak")
 _EPS = float(np.finfo(np.float64).eps)
 
+ship_by_value(__name__)
+
 
 def _feature_columns() -> list:
     return [
@@ -101,32 +105,51 @@ def _farthest_first(z: DataFrame, cols: tuple[str, ...], k: int) -> np.ndarray:
     return np.array(centres, dtype=float)
 
 
-def _nearest(cols, centres) -> Column:
-    d = [_dist2(cols, c) for c in centres]
-    best = F.lit(0)
-    best_d = d[0]
-    for j in range(1, len(d)):
-        better = d[j] < best_d
-        best = F.when(better, F.lit(j)).otherwise(best)
-        best_d = F.when(better, d[j]).otherwise(best_d)
-    return best
+# Each iteration is one pass over the partitions with ``mapInPandas``: a partition
+# turns its rows into one row of partial sums with vectorised numpy, and the
+# driver adds up one such row per partition. The plan is tiny, so an iteration
+# costs one short job rather than the planning of a large expression tree.
+
+def _partial_sums(z: DataFrame, cols, width: int, make_sums) -> np.ndarray:
+    cols = list(cols)
+    schema = ", ".join(f"s{i} double" for i in range(width))
+
+    def per_partition(batches):
+        import pandas as pd
+
+        acc = np.zeros(width)
+        for pdf in batches:
+            if len(pdf):
+                acc += make_sums(pdf[cols].to_numpy(dtype=float))
+        yield pd.DataFrame([acc], columns=[f"s{i}" for i in range(width)])
+
+    rows = z.select(*cols).mapInPandas(per_partition, schema).collect()
+    return np.sum(np.array([list(r) for r in rows], dtype=float), axis=0)
+
+
+def _nearest_label(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    d2 = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    return np.argmin(d2, axis=1)
 
 
 def _kmeans(z: DataFrame, cols, centres: np.ndarray, max_iter: int = 100, tol: float = 1e-4) -> np.ndarray:
     k, d = centres.shape
     for _ in range(max_iter):
-        label = _nearest(cols, centres)
-        exprs = []
-        for j in range(k):
-            hit = label == F.lit(j)
-            exprs.append(F.count(F.when(hit, 1)))
-            exprs += [F.sum(F.when(hit, F.col(c))) for c in cols]
-        row = z.agg(*exprs).first()
+        current = centres.copy()
+
+        def sums(x, current=current):
+            label = _nearest_label(x, current)
+            out = np.zeros((k, d + 1))
+            np.add.at(out[:, 0], label, 1.0)
+            for i in range(d):
+                np.add.at(out[:, 1 + i], label, x[:, i])
+            return out.ravel()
+
+        acc = _partial_sums(z, cols, k * (d + 1), sums).reshape(k, d + 1)
         new = centres.copy()
         for j in range(k):
-            n = row[j * (d + 1)]
-            if n:
-                new[j] = [row[j * (d + 1) + 1 + i] / n for i in range(d)]
+            if acc[j, 0] > 0:
+                new[j] = acc[j, 1:] / acc[j, 0]
         shift = float(np.sum((new - centres) ** 2))
         centres = new
         if shift <= tol * tol:
@@ -134,19 +157,66 @@ def _kmeans(z: DataFrame, cols, centres: np.ndarray, max_iter: int = 100, tol: f
     return centres
 
 
-def _moment_exprs(cols, resp: list[Column], centres: np.ndarray) -> list[Column]:
-    # Per component: sum r, sum r*delta, sum r*delta*delta^T (upper triangle), delta = x - centre.
+def _log_densities_np(x: np.ndarray, weights, means, covs, alive) -> np.ndarray:
+    k, d = means.shape
+    out = np.full((x.shape[0], k), -np.inf)
+    for j in range(k):
+        if not alive[j] or weights[j] <= 0:
+            continue
+        precision = np.linalg.inv(covs[j])
+        logdet = np.linalg.slogdet(covs[j])[1]
+        delta = x - means[j]
+        quad = np.einsum("ni,ij,nj->n", delta, precision, delta)
+        out[:, j] = math.log(weights[j]) - 0.5 * (d * math.log(2 * math.pi) + logdet) - 0.5 * quad
+    return out
+
+
+def _moments(z: DataFrame, cols, k: int, centres: np.ndarray, resp_of) -> np.ndarray:
+    """Per component: sums of responsibilities and of first and second moments
+    centred on ``centres``, then the total log-likelihood, in one pass.
+
+    ``resp_of(x)`` gives the responsibilities of a block of rows and its
+    per-row log-likelihood.
+    """
     d = len(cols)
-    exprs = []
-    for j, r in enumerate(resp):
-        delta = [F.col(c) - F.lit(float(centres[j][i])) for i, c in enumerate(cols)]
-        exprs.append(F.sum(r))
-        exprs += [F.sum(r * delta[i]) for i in range(d)]
-        exprs += [F.sum(r * delta[a] * delta[b]) for a in range(d) for b in range(a, d)]
-    return exprs
+    iu = np.triu_indices(d)
+
+    def sums(x):
+        resp, lse = resp_of(x)
+        out = []
+        for j in range(k):
+            r = resp[:, j]
+            delta = x - centres[j]
+            out.append([r.sum()])
+            out.append(r @ delta)
+            out.append((np.einsum("n,ni,nj->ij", r, delta, delta))[iu])
+        out.append([lse.sum()])
+        return np.concatenate(out)
+
+    return _partial_sums(z, cols, k * (1 + d + len(iu[0])) + 1, sums)
+
 
+def _soft(weights, means, covs, alive):
+    def resp_of(x):
+        logs = _log_densities_np(x, weights, means, covs, alive)
+        m = logs.max(axis=1, keepdims=True)
+        lse = (m + np.log(np.exp(logs - m).sum(axis=1, keepdims=True)))[:, 0]
+        return np.exp(logs - lse[:, None]), lse
 
-def _m_step(row, k: int, d: int, centres: np.ndarray, n: int, reg_covar: float):
+    return resp_of
+
+
+def _hard(centres):
+    def resp_of(x):
+        label = _nearest_label(x, centres)
+        resp = np.zeros((x.shape[0], centres.shape[0]))
+        resp[np.arange(x.shape[0]), label] = 1.0
+        return resp, np.zeros(x.shape[0])
+
+    return resp_of
+
+
+def _m_step(row, k: int, d: int, centres: np.ndarray, reg_covar: float):
     width = 1 + d + d * (d + 1) // 2
     weights = np.zeros(k)
     means = np.zeros((k, d))
@@ -171,26 +241,6 @@ def _m_step(row, k: int, d: int, centres: np.ndarray, n: int, reg_covar: float):
     return weights / weights.sum(), means, covs, alive
 
 
-def _log_densities(cols, fit_weights, means, covs, alive) -> list[Column]:
-    d = len(cols)
-    out = []
-    for j in range(len(fit_weights)):
-        if not alive[j] or fit_weights[j] <= 0:
-            out.append(F.lit(float("-inf")))
-            continue
-        precision = np.linalg.inv(covs[j])
-        _, logdet = np.linalg.slogdet(covs[j])
-        delta = [F.col(c) - F.lit(float(means[j][i])) for i, c in enumerate(cols)]
-        quad = F.lit(0.0)
-        for a in range(d):
-            quad = quad + F.lit(float(precision[a, a])) * delta[a] * delta[a]
-            for b in range(a + 1, d):
-                quad = quad + F.lit(float(2.0 * precision[a, b])) * delta[a] * delta[b]
-        const = math.log(fit_weights[j]) - 0.5 * (d * math.log(2 * math.pi) + logdet)
-        out.append(F.lit(const) - F.lit(0.5) * quad)
-    return out
-
-
 def _log_sum_exp(logs: list[Column]) -> Column:
     m = F.greatest(*logs) if len(logs) > 1 else logs[0]
     return m + F.log(sum((F.exp(lg - m) for lg in logs), F.lit(0.0)))
@@ -204,42 +254,71 @@ def fit_mixture(
     tol: float = 1e-3,
     max_iter: int = 100,
 ) -> MixtureFit:
-    """Fit a ``k``-component full-covariance Gaussian mixture by EM over distributed aggregates.
+    """Fit a ``k``-component full-covariance Gaussian mixture by EM over distributed partial sums.
 
     Uses at most as many components as there are distinct feature vectors.
     ``z`` should be materialised (checkpointed or cached): it is scanned once per iteration.
     """
+    z = z.select(*cols)
     n = z.count()
     if n == 0:
         raise ValueError("cannot fit a mixture to no rows")
-    k = min(k, z.select(*cols).distinct().limit(k).count())
+    k = min(k, z.distinct().limit(k).count())
     d = len(cols)
     centres = _kmeans(z, cols, _farthest_first(z, cols, k))
-    label = _nearest(cols, centres)
-    hard = [F.when(label == F.lit(j), F.lit(1.0)).otherwise(F.lit(0.0)) for j in range(k)]
-    row = z.agg(*_moment_exprs(cols, hard, centres)).first()
-    weights, means, covs, alive = _m_step(row, k, d, centres, n, reg_covar)
+    # First responsibilities: the k-means assignment, moments centred on the k-means centres.
+    row = _moments(z, cols, k, centres, _hard(centres))
+    weights, means, covs, alive = _m_step(row, k, d, centres, reg_covar)
     prev = -math.inf
-    ll = -math.inf
     converged = False
     it = 0
     for it in range(1, max_iter + 1):
-        logs = _log_densities(cols, weights, means, covs, alive)
-        lse = _log_sum_exp(logs)
-        resp = [F.exp(lg - lse) for lg in logs]
-        row = z.agg(*_moment_exprs(cols, resp, means), F.sum(lse)).first()
+        row = _moments(z, cols, k, means, _soft(weights, means, covs, alive))
         ll = float(row[-1])
-        weights, means, covs, alive = _m_step(row, k, d, means, n, reg_covar)
+        weights, means, covs, alive = _m_step(row, k, d, means, reg_covar)
         if prev > -math.inf and abs(ll - prev) / n < tol:
             converged = True
             break
         prev = ll
-    # The likelihood of the final parameters, as reported by the fit.
-    logs = _log_densities(cols, weights, means, covs, alive)
-    ll = float(z.agg(F.sum(_log_sum_exp(logs))).first()[0])
+    # The likelihood of the final parameters.
+    ll = float(_moments(z, cols, k, means, _soft(weights, means, covs, alive))[-1])
     return MixtureFit(weights, means, covs, ll, n, it, converged, alive)
 
 
+def _density_params(weights, means, covs, alive) -> dict[str, float]:
+    # Per component j: log-constant c_j, mean m_j_i and precision entries p_j_ab
+    # (a <= b, off-diagonal entries doubled) of the weighted log-density.
+    k, d = means.shape
+    values: dict[str, float] = {}
+    for j in range(k):
+        live = alive[j] and weights[j] > 0
+        precision = np.linalg.inv(covs[j]) if live else np.zeros((d, d))
+        logdet = np.linalg.slogdet(covs[j])[1] if live else 0.0
+        values[f"c{j}"] = (math.log(weights[j]) - 0.5 * (d * math.log(2 * math.pi) + logdet)) if live else -math.inf
+        for i in range(d):
+            values[f"m{j}_{i}"] = float(means[j][i])
+        for a in range(d):
+            for b in range(a, d):
+                values[f"p{j}_{a}{b}"] = float(precision[a, b]) * (1.0 if a == b else 2.0)
+    return values
+
+
+def _log_densities(cols, weights, means, covs, alive) -> list[Column]:
+    # The weighted log-densities with the fitted parameters inlined as literals
+    # (used once, for the final assignment of the returned, lazy DataFrame).
+    values = _density_params(weights, means, covs, alive)
+    d = len(cols)
+    out = []
+    for j in range(len(weights)):
+        delta = [F.col(c) - F.lit(float(values[f"m{j}_{i}"])) for i, c in enumerate(cols)]
+        quad = sum(
+            (F.lit(float(values[f"p{j}_{a}{b}"])) * delta[a] * delta[b] for a in range(d) for b in range(a, d)),
+            F.lit(0.0),
+        )
+        out.append(F.lit(float(values[f"c{j}"])) - F.lit(0.5) * quad)
+    return out
+
+
 def component_of(fit: MixtureFit, cols: tuple[str, ...] = Z_COLS) -> Column:
     """The most probable component of a row under ``fit`` (ties to the lower id)."""
     logs = _log_densities(cols, fit.weights, fit.means, fit.covariances, fit.alive)

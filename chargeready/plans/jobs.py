@@ -106,7 +106,7 @@ def duplicate_register_rows(spark, tables_dir):
 
 
 def workbook_versions(spark, tables_dir):
-    return stations.workbook_versions(load_register(spark, tables_dir))
+    return stations.workbook_versions(load_raw_register(spark, tables_dir))
 
 
 def register_quality_report(spark, tables_dir):

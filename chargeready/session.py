@@ -19,6 +19,19 @@ DEFAULT_CONF: dict[str, str] = {
 }
 
 
+def ship_by_value(module_name: str) -> None:
+    """Pickle the functions of a module by value when they are sent to executors.
+
+    Functions that run inside tasks (``mapInPandas`` bodies) then need nothing
+    from this package installed on the executors.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def build_session(app_name: str = "chargeready", master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A SparkSession with the defaults above; explicit ``conf`` wins."""
     builder = SparkSession.builder.appName(app_name)

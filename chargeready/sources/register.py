@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargeready.functions.text import missing_cell
+from chargeready.session import ship_by_value
 
 # Text cells of a register row.
 TEXT_COLUMNS = ("station_name", "charger_type", "address", "operator")
@@ -55,6 +56,8 @@ WORKBOOK_HEADERS: dict[str, str] = {
 }
 REQUIRED_HEADERS = ("station_name", "charger_type", "address")
 
+ship_by_value(__name__)
+
 
 def apply_missing_cells(df: DataFrame) -> DataFrame:
     """Turn placeholder text cells into nulls; all other columns and all rows pass through."""
