@@ -24,6 +24,8 @@ broadcast join from the measured size of the city table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ from chargeready.session import reliable_checkpoint
 
 # Largest catalog, in rows, that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 200_000
+# Rows of the request x catalog product that one task should emit.
+PRODUCT_ROWS_PER_TASK = 2_000_000
 
 
 
@@ -50,8 +54,34 @@ FEASIBILITY_COLUMNS = (
 
 
 def dedupe_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; retried submissions are exact copies."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id; retried submissions are exact copies.
+
+    Copies are identical in every column, so a plain ``distinct`` keeps one of
+    each: a hash aggregate on the row, with no sort. A stream de-duplicates by
+    request_id in its state store instead, remembering ids across batches.
+    """
+    if requests.isStreaming:
+        return requests.dropDuplicates(["request_id"])
+    return requests.distinct()
+
+
+def spread_requests(requests: DataFrame, rows_per_request: int) -> DataFrame:
+    """Distinct requests, hash-partitioned by request_id so that each task of a
+    product with ``rows_per_request`` rows per request emits about
+    ``PRODUCT_ROWS_PER_TASK`` rows.
+
+    The product is many times larger than the request table, so the partition
+    count follows the product, not the requests (which adaptive execution would
+    coalesce into a few partitions). The de-duplication reuses this shuffle. The
+    row count comes from the input table (Parquet answers it from file footers).
+    Streams keep their own partitioning.
+    """
+    if requests.isStreaming:
+        return dedupe_requests(requests)
+    spark = requests.sparkSession
+    n = requests.count()
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(n * max(rows_per_request, 1) / PRODUCT_ROWS_PER_TASK))
+    return dedupe_requests(requests.repartition(parts, "request_id"))
 
 
 def request_intake(requests: DataFrame) -> DataFrame:
@@ -146,6 +176,15 @@ def ranked_catalog(catalog: DataFrame, top_k: int | None = None, broadcast_row_l
     return ranked, False
 
 
+# Most cities, in rows, whose scores are broadcast to the request join.
+CITY_BROADCAST_LIMIT = 1_000_000
+
+
+def _small(scores: DataFrame) -> bool:
+    # City scores are one row per city; broadcast them when their count is within bounds.
+    return scores.isStreaming is False and _checked_rows(scores, CITY_BROADCAST_LIMIT) <= CITY_BROADCAST_LIMIT
+
+
 def _pair(requests: DataFrame, ranked: DataFrame, can_broadcast: bool) -> DataFrame:
     return requests.crossJoin(F.broadcast(ranked) if can_broadcast else ranked)
 
@@ -166,8 +205,10 @@ def recommend(
     """
     scoring.check_score_params(beta=beta, decay=decay)
     ranked, can_broadcast = ranked_catalog(catalog, top_k, broadcast_row_limit)
-    matched = dedupe_requests(requests).select("request_id", "city", "budget").join(
-        scores.select("city", "readiness_score"), "city"
+    per_request = top_k if top_k is not None else _checked_rows(catalog, broadcast_row_limit)
+    matched = spread_requests(requests, per_request).select("request_id", "city", "budget").join(
+        F.broadcast(scores.select("city", "readiness_score")) if _small(scores) else scores.select("city", "readiness_score"),
+        "city",
     )
     pairs = _pair(matched, ranked, can_broadcast)
     budget_score = scoring.budget_score(F.col("price"), F.col("budget"), decay)
@@ -206,8 +247,10 @@ def feasibility(
     """Per answerable request: the best model, its final score, the city's scores and a verdict."""
     scoring.check_score_params(beta=beta, decay=decay)
     ranked, can_broadcast = ranked_catalog(catalog, 1, broadcast_row_limit)
-    matched = dedupe_requests(requests).select("request_id", "city", "budget").join(
-        scores.select("city", "infra_score", "readiness_score"), "city"
+    matched = spread_requests(requests, 1).select("request_id", "city", "budget").join(
+        F.broadcast(scores.select("city", "infra_score", "readiness_score")) if _small(scores) else
+        scores.select("city", "infra_score", "readiness_score"),
+        "city",
     )
     final = scoring.blend(
         F.col("readiness_score"), scoring.budget_score(F.col("price"), F.col("budget"), decay), beta

@@ -35,8 +35,9 @@ def enrich_stations(stations: DataFrame) -> DataFrame:
 
 
 def distinct_rows(stations: DataFrame) -> DataFrame:
-    """One row per (workbook, sheet_row, received_at); such rows are copies of each other."""
-    return stations.dropDuplicates(list(ROW_KEY))
+    """One row per (workbook, sheet_row, received_at); such rows are copies of each other,
+    so a plain ``distinct`` (a hash aggregate, no sort) keeps one of each."""
+    return stations.distinct()
 
 
 def power_by_row(stations: DataFrame) -> DataFrame:
@@ -128,10 +129,11 @@ def register_upsert(stations: DataFrame) -> DataFrame:
     Order-independent and idempotent: the result depends only on the set of
     input rows, so merging the same input again changes nothing. The newest
     version per workbook is a small aggregate; the semi-join keeps the station
-    rows in place, and only the final de-duplication shuffles them, by row key.
+    rows in place, and only the final de-duplication shuffles them.
     """
     newest = stations.join(latest_versions(stations), ["workbook", "received_at"], "left_semi")
-    return newest.dropDuplicates(["workbook", "sheet_row"]).select(stations.columns)
+    # Within one version, rows sharing a sheet row are copies: distinct keeps one.
+    return newest.distinct().select(stations.columns)
 
 
 def duplicate_register_rows(stations: DataFrame) -> DataFrame:
