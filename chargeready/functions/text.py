@@ -114,7 +114,9 @@ def title_case(text: Column) -> Column:
             F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
         ).otherwise(p),
     )
-    return F.array_join(titled, "")
+    # On text of lower-case ASCII letters and spaces only, Spark's initcap gives the
+    # same result natively, so the general path runs only for the other texts.
+    return F.when(text.rlike("^[a-z ]*$"), F.initcap(text)).otherwise(F.array_join(titled, ""))
 
 
 def strip_space(text: Column) -> Column:
@@ -135,6 +137,14 @@ def _keyword_city(a: Column, keywords: Sequence[tuple[str, str]]) -> Column:
     return expr
 
 
+def _prefix(a: Column, pattern: str) -> Column:
+    found = F.regexp_substr(a, F.lit(pattern))
+    if pattern != ADMIN_PREFIX_PATTERN:
+        return found
+    # Every default prefix contains "kota" or "kab"; the regex only runs where one occurs.
+    return F.when(a.contains("kota") | a.contains("kab"), found)
+
+
 def _segment(a: Column) -> Column:
     return F.when(a.contains(","), strip_space(F.element_at(F.split(a, ",", -1), -2)))
 
@@ -146,7 +156,7 @@ def city_by_keyword(address: Column, keywords: Sequence[tuple[str, str]] = CITY_
 
 def admin_prefix_match(address: Column, pattern: str = ADMIN_PREFIX_PATTERN) -> Column:
     """Leftmost administrative-prefix phrase of the lower-cased address, untitled; null if none."""
-    return F.regexp_substr(F.lower(address), F.lit(pattern))
+    return _prefix(F.lower(address), pattern)
 
 
 def city_by_admin_prefix(address: Column, pattern: str = ADMIN_PREFIX_PATTERN) -> Column:
@@ -178,7 +188,7 @@ def resolve_city(
     a = _lowered_address(address)
     return F.coalesce(
         _keyword_city(a, keywords),
-        title_case(F.regexp_substr(a, F.lit(prefix_pattern))),
+        title_case(_prefix(a, prefix_pattern)),
         title_case(_segment(a)),
         F.lit(other),
     )
@@ -193,7 +203,7 @@ def city_rule(
     a = _lowered_address(address)
     return (
         F.when(_keyword_city(a, keywords).isNotNull(), F.lit("keyword"))
-        .when(F.regexp_substr(a, F.lit(prefix_pattern)).isNotNull(), F.lit("prefix"))
+        .when(_prefix(a, prefix_pattern).isNotNull(), F.lit("prefix"))
         .when(a.contains(","), F.lit("segment"))
         .otherwise(F.lit("none"))
     )

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeready.functions import scoring
+from chargeready.operators.numbering import number_rows
 from chargeready.session import reliable_checkpoint
 
 PROFILE_COLUMNS = ("city", "station_count", "avg_power_kw", "ultrafast_count")
@@ -146,20 +147,9 @@ def stations_in_city(enriched: DataFrame, city: str = "Jakarta") -> DataFrame:
 def sorted_cities(profile: DataFrame) -> DataFrame:
     """Profiled city names in code-point order with their 1-based position.
 
-    The distributed sort range-partitions the names; positions are then numbered
-    without moving rows to a single partition.
+    Numbered by a distributed range sort, so no single task holds every city.
     """
-    ordered = profile.select("city").orderBy("city")
-    return _number_rows(ordered, "position").select("position", "city")
-
-
-def _number_rows(ordered: DataFrame, name: str) -> DataFrame:
-    # zipWithIndex numbers rows of a sorted DataFrame partition by partition: one
-    # pass to count each partition, then a local offset. No single-task window.
-    schema = ordered.schema.add(name, "long")
-    rdd = ordered.rdd.zipWithIndex().map(lambda ri: (*ri[0], ri[1] + 1))
-    out = ordered.sparkSession.createDataFrame(rdd, schema)
-    return out.withColumn(name, F.col(name).cast("int"))
+    return number_rows(profile.select("city"), [F.col("city").asc()], "position").select("position", "city")
 
 
 def city_category_mix(enriched: DataFrame, weights: Mapping[str, int] = scoring.CATEGORY_WEIGHTS) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from chargeready.functions import scoring
 from chargeready.functions.text import strip_space
+from chargeready.operators.numbering import number_rows
 from chargeready.session import reliable_checkpoint
 
 # Largest catalog, in rows, that is broadcast to every task.
@@ -92,14 +93,11 @@ def request_intake(requests: DataFrame) -> DataFrame:
     """
     b = F.col("budget")
     step_ok = F.abs(b - F.rint(b / F.lit(float(scoring.FORM_BUDGET_STEP))) * F.lit(float(scoring.FORM_BUDGET_STEP))) == 0
+    # Copies are identical, so grouping by all columns keeps one row per request
+    # with a hash aggregate, and counts the copies on the way.
     return (
-        requests.groupBy("request_id")
-        .agg(
-            F.any_value("city").alias("city"),
-            F.any_value("budget").alias("budget"),
-            F.any_value("requested_at").alias("requested_at"),
-            F.count(F.lit(1)).alias("copies"),
-        )
+        requests.groupBy("request_id", "city", "budget", "requested_at")
+        .agg(F.count(F.lit(1)).alias("copies"))
         .select(
             "request_id", "city", "budget", "requested_at",
             F.col("city").isNull().alias("city_missing"),
@@ -145,13 +143,16 @@ def _checked_rows(df: DataFrame, limit: int) -> int:
     return df.count()
 
 
-def ranked_catalog(catalog: DataFrame, top_k: int | None = None, broadcast_row_limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """The catalog numbered 1..n in recommendation order, and whether it may be broadcast.
+def ranked_catalog(
+    catalog: DataFrame, top_k: int | None = None, broadcast_row_limit: int = BROADCAST_ROW_LIMIT
+) -> tuple[DataFrame, bool, int]:
+    """The catalog numbered 1..n in recommendation order, whether it may be broadcast,
+    and an upper bound of its rows per request.
 
     With ``top_k`` only its first k rows are kept, found by a distributed top-k.
     The numbering window runs on one partition only when the numbered rows are
     at most ``broadcast_row_limit``; a larger catalog is numbered by a
-    distributed sort and ``zipWithIndex``.
+    distributed range sort.
     """
     order = Window.orderBy(*catalog_order())
     cols = catalog.select("model", "price", "source")
@@ -160,20 +161,17 @@ def ranked_catalog(catalog: DataFrame, top_k: int | None = None, broadcast_row_l
             raise ValueError(f"top_k must be at least 1, got {top_k}")
         if top_k <= broadcast_row_limit:
             head = cols.orderBy(*catalog_order()).limit(top_k)
-            return head.withColumn("rank", F.row_number().over(order)), True
+            return head.withColumn("rank", F.row_number().over(order)), True, top_k
     n = _checked_rows(cols, broadcast_row_limit)
     if n <= broadcast_row_limit:
         ranked = cols.withColumn("rank", F.row_number().over(order))
         if top_k is not None:
             ranked = ranked.where(F.col("rank") <= top_k)
-        return ranked, True
-    sorted_rows = cols.orderBy(*catalog_order())
-    schema = sorted_rows.schema.add("rank", "long")
-    rdd = sorted_rows.rdd.zipWithIndex().map(lambda ri: (*ri[0], ri[1] + 1))
-    ranked = catalog.sparkSession.createDataFrame(rdd, schema).withColumn("rank", F.col("rank").cast("int"))
+        return ranked, True, n
+    ranked = number_rows(cols, catalog_order(), "rank")
     if top_k is not None:
         ranked = ranked.where(F.col("rank") <= top_k)
-    return ranked, False
+    return ranked, False, n
 
 
 # Most cities, in rows, whose scores are broadcast to the request join.
@@ -204,8 +202,7 @@ def recommend(
     city gives no rows. ``rank`` numbers each request's rows from 1.
     """
     scoring.check_score_params(beta=beta, decay=decay)
-    ranked, can_broadcast = ranked_catalog(catalog, top_k, broadcast_row_limit)
-    per_request = top_k if top_k is not None else _checked_rows(catalog, broadcast_row_limit)
+    ranked, can_broadcast, per_request = ranked_catalog(catalog, top_k, broadcast_row_limit)
     matched = spread_requests(requests, per_request).select("request_id", "city", "budget").join(
         F.broadcast(scores.select("city", "readiness_score")) if _small(scores) else scores.select("city", "readiness_score"),
         "city",
@@ -246,7 +243,7 @@ def feasibility(
 ) -> DataFrame:
     """Per answerable request: the best model, its final score, the city's scores and a verdict."""
     scoring.check_score_params(beta=beta, decay=decay)
-    ranked, can_broadcast = ranked_catalog(catalog, 1, broadcast_row_limit)
+    ranked, can_broadcast, _ = ranked_catalog(catalog, 1, broadcast_row_limit)
     matched = spread_requests(requests, 1).select("request_id", "city", "budget").join(
         F.broadcast(scores.select("city", "infra_score", "readiness_score")) if _small(scores) else
         scores.select("city", "infra_score", "readiness_score"),
@@ -307,7 +304,7 @@ def city_budget_grid(
 ) -> DataFrame:
     """For every scored city and form budget: the best model, its final score and the verdict."""
     scoring.check_score_params(beta=beta, decay=decay)
-    best, can_broadcast = ranked_catalog(catalog, 1, broadcast_row_limit)
+    best, can_broadcast, _ = ranked_catalog(catalog, 1, broadcast_row_limit)
     grid = (
         scores.select("city", "readiness_score", F.explode(form_budgets()).alias("budget"))
         .withColumn("budget", F.col("budget").cast("double"))

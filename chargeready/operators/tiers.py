@@ -32,6 +32,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargeready.operators.numbering import number_rows
 from chargeready.session import reliable_checkpoint, ship_by_value
 
 FEATURES = ("station_count", "avg_power_kw", "ultrafast_count")
@@ -448,28 +449,17 @@ def cities_in_tier(tiered: DataFrame, tier: str = "Siap") -> DataFrame:
 def tier_report(tiered: DataFrame) -> DataFrame:
     """All cities by tier, ready tier first, then by name, with a 1-based position.
 
-    Position = cities in earlier tiers + place within the tier. Both come from a
-    small per-tier count and a per-tier window, so no single task sorts all cities.
+    Numbered by a distributed range sort on (tier order, city), so a tier holding
+    most cities is still spread over many tasks.
     """
     order = F.lit(len(TIER_DISPLAY_ORDER))
     for i, name in reversed(list(enumerate(TIER_DISPLAY_ORDER))):
         order = F.when(F.col("tier") == F.lit(name), F.lit(i)).otherwise(order)
-    from pyspark.sql import Window
-
-    t = tiered.withColumn("tier_order", order)
-    sizes = t.groupBy("tier_order").agg(F.count(F.lit(1)).alias("n"))
-    before = sizes.select(
-        "tier_order",
-        (F.sum("n").over(Window.orderBy("tier_order").rowsBetween(Window.unboundedPreceding, -1))).alias("before"),
+    t = tiered.select(
+        order.alias("tier_order"), "tier", "city", "station_count", "avg_power_kw", "ultrafast_count", "infra_score"
     )
-    within = F.row_number().over(Window.partitionBy("tier_order").orderBy("city"))
-    return (
-        t.withColumn("within", within)
-        .join(before, "tier_order")
-        .select(
-            (F.coalesce(F.col("before"), F.lit(0)) + F.col("within")).cast("int").alias("position"),
-            "tier", "city", "station_count", "avg_power_kw", "ultrafast_count", "infra_score",
-        )
+    return number_rows(t, [F.col("tier_order").asc(), F.col("city").asc()], "position").select(
+        "position", "tier", "city", "station_count", "avg_power_kw", "ultrafast_count", "infra_score"
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chargeready.functions import text
 
+# Charger types and addresses below are made up for the tests.
 CHARGER_TYPES = [
     ("Ultrafast 200 kW", 200.0, "ultrafast"),
     ("FAST (50 kW)", 50.0, "fast"),
