@@ -233,3 +233,31 @@ def register_quality_report(raw: DataFrame) -> DataFrame:
         .select("workbook", "received_at", *measures,
                 (F.col("rows") - F.col("distinct_rows")).alias("copy_rows"))
     )
+
+
+def coordinate_issues(stations: DataFrame) -> DataFrame:
+    """Per loaded workbook version: rows whose position cannot be mapped as given.
+
+    ``missing_position``: latitude or longitude null or NaN. ``zero_position``:
+    either is exactly 0 (a placeholder, not a place). ``swapped_position``: the
+    latitude is outside -90..90 while the longitude would be a valid latitude,
+    so swapping the two repairs the row. ``out_of_range``: any other latitude
+    outside -90..90 or longitude outside -180..180. Each row counts in at most
+    one column, in that order.
+    """
+    lat, lon = F.col("latitude"), F.col("longitude")
+    missing = lat.isNull() | lon.isNull() | F.isnan(lat) | F.isnan(lon)
+    zero = ~missing & ((lat == 0) | (lon == 0))
+    swapped = ~missing & ~zero & (F.abs(lat) > 90) & (F.abs(lon) <= 90)
+    out_of_range = ~missing & ~zero & ~swapped & ((F.abs(lat) > 90) | (F.abs(lon) > 180))
+
+    def n(cond):
+        return F.count(F.when(cond, 1))
+
+    return stations.groupBy("workbook", "received_at").agg(
+        F.count(F.lit(1)).alias("rows"),
+        n(missing).alias("missing_position"),
+        n(zero).alias("zero_position"),
+        n(swapped).alias("swapped_position"),
+        n(out_of_range).alias("out_of_range"),
+    )

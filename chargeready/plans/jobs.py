@@ -109,6 +109,10 @@ def workbook_versions(spark, tables_dir):
     return stations.workbook_versions(load_raw_register(spark, tables_dir))
 
 
+def coordinate_issues(spark, tables_dir):
+    return stations.coordinate_issues(load_raw_register(spark, tables_dir))
+
+
 def register_quality_report(spark, tables_dir):
     return stations.register_quality_report(load_raw_register(spark, tables_dir))
 

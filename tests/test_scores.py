@@ -86,3 +86,19 @@ def test_approx_count_is_exact_when_small(spark):
     enriched = stations.enrich_stations(register(spark, EXAMPLE + [("H", "Fast", "a,,b")]))
     est = cities.approx_distinct_city_count(enriched).first().city_count_estimate
     assert est == cities.city_profile(enriched).count() == 5
+
+
+def test_coordinate_issues(spark):
+    from helpers import T0, register_rows
+
+    # Positions below are made up for the test.
+    rows = [
+        ("w.xlsx", 2, "A", "Fast", "Kota X", None, -6.2, 106.8, T0),
+        ("w.xlsx", 3, "B", "Fast", "Kota X", None, None, 106.8, T0),
+        ("w.xlsx", 4, "C", "Fast", "Kota X", None, 0.0, 0.0, T0),
+        ("w.xlsx", 5, "D", "Fast", "Kota X", None, 106.8, -6.2, T0),
+        ("w.xlsx", 6, "E", "Fast", "Kota X", None, 95.0, 200.0, T0),
+        ("w.xlsx", 7, "F", "Fast", "Kota X", None, float("nan"), 1.0, T0),
+    ]
+    got = stations.coordinate_issues(register_rows(spark, rows)).first()
+    assert (got.rows, got.missing_position, got.zero_position, got.swapped_position, got.out_of_range) == (6, 2, 1, 1, 1)
