@@ -36,3 +36,41 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     return local.join(F.broadcast(offsets), "_part").select(
         *df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(name)
     )
+
+
+def running_totals(df: DataFrame, group: str, order: str, value: str) -> DataFrame:
+    """Add ``cum`` (running sum of ``value`` within ``group`` in ``order``, ties
+    by position) and ``total`` (the group's sum), without one task per group.
+
+    Rows are range-partitioned on (group, order), so a group larger than a range
+    is split over several tasks. Running sums are taken inside each range, and
+    each (range, group) gets the sum of the same group's earlier ranges from a
+    small table with at most one row per range and group. Null groups count as
+    one group.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = reliable_checkpoint(df).repartitionByRange(parts, F.col(group), F.col(order)).withColumn(
+        "_part", F.spark_partition_id()
+    )
+    local = ranged.withColumn(
+        "_local",
+        F.sum(value).over(
+            Window.partitionBy("_part", group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+    )
+    per_range = ranged.groupBy("_part", group).agg(F.sum(value).alias("_range_sum"))
+    offsets = per_range.select(
+        F.col("_part").alias("_o_part"),
+        F.col(group).alias("_o_group"),
+        F.coalesce(
+            F.sum("_range_sum").over(
+                Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_offset"),
+        F.sum("_range_sum").over(Window.partitionBy(group)).alias("total"),
+    )
+    joined = local.join(
+        offsets, (F.col("_part") == F.col("_o_part")) & F.col(group).eqNullSafe(F.col("_o_group"))
+    )
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).alias("cum"), "total")

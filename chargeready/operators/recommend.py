@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from chargeready.functions import scoring
 from chargeready.functions.text import strip_space
-from chargeready.operators.numbering import number_rows
+from chargeready.operators.numbering import number_rows, running_totals
 from chargeready.session import reliable_checkpoint
 
 # Largest catalog, in rows, that is broadcast to every task.
@@ -377,19 +377,16 @@ def request_demand_by_city(requests: DataFrame, scores: DataFrame) -> DataFrame:
     readiness, and the lower median budget.
 
     The median is exact and distributed: budgets are first counted per
-    (city, budget), map-side combined, so a city's window runs over its distinct
-    budgets rather than its requests.
+    (city, budget), map-side combined, and running counts are taken over a range
+    partitioning of those pairs, so even a city holding most requests is spread
+    over many tasks.
     """
     reqs = dedupe_requests(requests)
     per_city = reqs.groupBy("city").agg(F.count(F.lit(1)).alias("requests"))
     counts = reqs.where(F.col("budget").isNotNull()).groupBy("city", "budget").agg(F.count(F.lit(1)).alias("c"))
-    running = F.sum("c").over(
-        Window.partitionBy("city").orderBy("budget").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    total = F.sum("c").over(Window.partitionBy("city"))
     medians = (
-        counts.select("city", "budget", running.alias("cum"), total.alias("n"))
-        .where(F.col("cum") * 2 >= F.col("n"))
+        running_totals(counts, "city", "budget", "c")
+        .where(F.col("cum") * 2 >= F.col("total"))
         .groupBy("city")
         .agg(F.min("budget").alias("median_budget"))
         .withColumnRenamed("city", "median_city")

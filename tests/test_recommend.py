@@ -133,3 +133,27 @@ def test_grid_is_monotone(spark, scores, builtin):
         finals = [r.final_score for r in rows if r.final_score is not None]
         assert finals == sorted(finals)
         assert [order[r.verdict] for r in rows] == sorted(order[r.verdict] for r in rows)
+
+
+def test_median_of_a_hot_city_spread_over_ranges(spark, scores):
+    import random
+
+    rnd = random.Random(7)
+    rows, rid = [], 0
+    # One city holds most requests, with many distinct (fractional) budgets; made up for the test.
+    for _ in range(3000):
+        rid += 1
+        rows.append((rid, "Jakarta", round(rnd.uniform(100, 2000), 1)))
+    for city in ("Bandung", None, "Kota Bogor"):
+        for _ in range(7):
+            rid += 1
+            rows.append((rid, city, float(rnd.choice([150, 300, 450, 900]))))
+    reqs = requests(spark, rows)
+    got = {r.city: r.median_budget for r in recommend.request_demand_by_city(reqs, scores).collect()}
+
+    def lower_median(values):
+        values = sorted(values)
+        return next(b for b in values if 2 * sum(v <= b for v in values) >= len(values))
+
+    for city in ("Jakarta", "Bandung", None, "Kota Bogor"):
+        assert got[city] == lower_median([b for _, c, b in rows if c == city])
