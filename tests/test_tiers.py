@@ -89,3 +89,19 @@ def test_tier_reports(spark):
     means = {r.tier: r.mean_station_count for r in tiers.cluster_mean_stations(tiered).collect()}
     assert means["Belum Layak"] < means["Bersyarat"] < means["Siap"]
     assert tiers.cities_in_tier(tiered, "Bersyarat").count() == 30
+
+
+def test_tier_laws_on_register_tables(spark, sf01):
+    from chargeready.plans import jobs
+
+    tiered = jobs.city_tiers(spark, sf01)
+    rows = tiered.collect()
+    assert len(rows) == jobs.city_scores(spark, sf01).count()
+    by_vector = {}
+    for r in rows:
+        key = (r.station_count, r.avg_power_kw or 0.0, r.ultrafast_count)
+        by_vector.setdefault(key, set()).add(r.tier)
+    assert all(len(t) == 1 for t in by_vector.values())
+    means = {r.tier: r.mean_station_count for r in tiers.cluster_mean_stations(tiered).collect()}
+    order = [t for t in tiers.TIER_NAMES if t in means]
+    assert [means[t] for t in order] == sorted(means[t] for t in order)
