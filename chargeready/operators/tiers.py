@@ -12,9 +12,11 @@ The mixture is fitted by expectation-maximisation (Dempster, Laird and Rubin,
   three 3x3 covariance matrices and sends the new parameters out with the next
   pass. The plan per pass is tiny, so an iteration costs one short job.
 
-The start is deterministic: farthest-first centres (the city nearest the mean,
-then the city farthest from the chosen centres), refined by Lloyd's k-means,
-whose hard assignments give the first responsibilities. Full covariances get
+Starts are deterministic: farthest-first centres from the city nearest the
+mean, farthest-first centres from the most extreme city, and cities at
+quantiles of the station count; each is refined by Lloyd's k-means, whose hard
+assignments give the first responsibilities. All starts advance in the same
+passes, and the one with the highest log-likelihood is kept. Full covariances get
 ``reg_covar`` added to their diagonal, and the loop stops when the mean
 log-likelihood moves by less than ``tol``. The final assignment of cities to
 components is a JVM column expression over the fitted parameters.
@@ -94,10 +96,14 @@ def _dist2(cols: tuple[str, ...], centre) -> Column:
     return sum(((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, centre)), F.lit(0.0))
 
 
-def _farthest_first(z: DataFrame, cols: tuple[str, ...], k: int) -> np.ndarray:
-    # Deterministic seeding: ties are broken by the feature values themselves.
+def _farthest_first(z: DataFrame, cols: tuple[str, ...], k: int, from_extreme: bool = False) -> np.ndarray:
+    # Deterministic seeding: the city nearest the mean (or, with ``from_extreme``,
+    # farthest from it), then repeatedly the city farthest from the chosen centres.
+    # Ties are broken by the feature values themselves.
     centres = []
-    first = z.agg(F.min(F.struct(_dist2(cols, [0.0] * len(cols)).alias("d"), *cols))).first()[0]
+    d0 = _dist2(cols, [0.0] * len(cols)).alias("d")
+    pick = F.max if from_extreme else F.min
+    first = z.agg(pick(F.struct(d0, *cols))).first()[0]
     centres.append([first[c] for c in cols])
     while len(centres) < k:
         nearest = F.least(*[_dist2(cols, c) for c in centres]) if len(centres) > 1 else _dist2(cols, centres[0])
@@ -106,6 +112,14 @@ def _farthest_first(z: DataFrame, cols: tuple[str, ...], k: int) -> np.ndarray:
     return np.array(centres, dtype=float)
 
 
+def _quantile_seeds(z: DataFrame, cols: tuple[str, ...], k: int) -> np.ndarray:
+    # Cities at evenly spaced quantiles of the first feature (station count).
+    qs = z.approxQuantile(cols[0], [(2 * j + 1) / (2 * k) for j in range(k)], 0.001)
+    picks = [F.min(F.struct(F.abs(F.col(cols[0]) - F.lit(float(q))).alias("d"), *cols)) for q in qs]
+    row = z.agg(*picks).first()
+    return np.array([[row[j][c] for c in cols] for j in range(k)], dtype=float)
+
+
 # Each iteration is one pass over the partitions with ``mapInPandas``: a partition
 # turns its rows into one row of partial sums with vectorised numpy, and the
 # driver adds up one such row per partition. The plan is tiny, so an iteration
@@ -133,27 +147,33 @@ def _nearest_label(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin(d2, axis=1)
 
 
-def _kmeans(z: DataFrame, cols, centres: np.ndarray, max_iter: int = 100, tol: float = 1e-4) -> np.ndarray:
-    k, d = centres.shape
+def _kmeans(z: DataFrame, cols, starts: np.ndarray, max_iter: int = 100, tol: float = 1e-4) -> np.ndarray:
+    """Lloyd's k-means from several starts at once; ``starts`` has shape (starts, k, d)."""
+    r_n, k, d = starts.shape
+    centres = starts.copy()
     for _ in range(max_iter):
         current = centres.copy()
 
         def sums(x, current=current):
-            label = _nearest_label(x, current)
-            out = np.zeros((k, d + 1))
-            np.add.at(out[:, 0], label, 1.0)
-            for i in range(d):
-                np.add.at(out[:, 1 + i], label, x[:, i])
+            out = np.zeros((r_n, k, d + 1))
+            for r in range(r_n):
+                label = _nearest_label(x, current[r])
+                np.add.at(out[r, :, 0], label, 1.0)
+                for i in range(d):
+                    np.add.at(out[r, :, 1 + i], label, x[:, i])
             return out.ravel()
 
-        acc = _partial_sums(z, cols, k * (d + 1), sums).reshape(k, d + 1)
+        acc = _partial_sums(z, cols, r_n * k * (d + 1), sums).reshape(r_n, k, d + 1)
         new = centres.copy()
-        for j in range(k):
-            if acc[j, 0] > 0:
-                new[j] = acc[j, 1:] / acc[j, 0]
-        shift = float(np.sum((new - centres) ** 2))
+        for r in range(r_n):
+            for j in range(k):
+                if acc[r, j, 0] > 0:
+                    new[r, j] = acc[r, j, 1:] / acc[r, j, 0]
+        # Stop when no start's centres moved by more than ``tol`` in total squared shift
+        # (the features are z-scores, so ``tol`` is relative to unit variance).
+        shift = float(np.max(np.sum((new - centres) ** 2, axis=(1, 2))))
         centres = new
-        if shift <= tol * tol:
+        if shift <= tol:
             break
     return centres
 
@@ -172,29 +192,32 @@ def _log_densities_np(x: np.ndarray, weights, means, covs, alive) -> np.ndarray:
     return out
 
 
-def _moments(z: DataFrame, cols, k: int, centres: np.ndarray, resp_of) -> np.ndarray:
-    """Per component: sums of responsibilities and of first and second moments
-    centred on ``centres``, then the total log-likelihood, in one pass.
+def _moments(z: DataFrame, cols, k: int, centres: np.ndarray, resp_fns) -> np.ndarray:
+    """For each start, per component: sums of responsibilities and of first and
+    second moments centred on ``centres[start]``, then that start's total
+    log-likelihood; all starts in one pass, one row of sums per start.
 
-    ``resp_of(x)`` gives the responsibilities of a block of rows and its
+    ``resp_fns[start](x)`` gives the responsibilities of a block of rows and its
     per-row log-likelihood.
     """
     d = len(cols)
     iu = np.triu_indices(d)
+    width = k * (1 + d + len(iu[0])) + 1
 
     def sums(x):
-        resp, lse = resp_of(x)
         out = []
-        for j in range(k):
-            r = resp[:, j]
-            delta = x - centres[j]
-            out.append([r.sum()])
-            out.append(r @ delta)
-            out.append((np.einsum("n,ni,nj->ij", r, delta, delta))[iu])
-        out.append([lse.sum()])
+        for r, resp_of in enumerate(resp_fns):
+            resp, lse = resp_of(x)
+            for j in range(k):
+                w = resp[:, j]
+                delta = x - centres[r][j]
+                out.append([w.sum()])
+                out.append(w @ delta)
+                out.append((np.einsum("n,ni,nj->ij", w, delta, delta))[iu])
+            out.append([lse.sum()])
         return np.concatenate(out)
 
-    return _partial_sums(z, cols, k * (1 + d + len(iu[0])) + 1, sums)
+    return _partial_sums(z, cols, width * len(resp_fns), sums).reshape(len(resp_fns), width)
 
 
 def _soft(weights, means, covs, alive):
@@ -257,8 +280,12 @@ def fit_mixture(
 ) -> MixtureFit:
     """Fit a ``k``-component full-covariance Gaussian mixture by EM over distributed partial sums.
 
-    Uses at most as many components as there are distinct feature vectors.
-    ``z`` should be materialised (checkpointed or cached): it is scanned once per iteration.
+    Three deterministic starts (farthest-first from the most central city,
+    farthest-first from the most extreme one, and quantiles of the first
+    feature), each refined by k-means, run side by side in the same passes; the
+    fit with the highest log-likelihood wins. Uses at most as many components as
+    there are distinct feature vectors. ``z`` should be materialised
+    (checkpointed or cached): it is scanned once per iteration.
     """
     z = z.select(*cols)
     n = z.count()
@@ -266,24 +293,38 @@ def fit_mixture(
         raise ValueError("cannot fit a mixture to no rows")
     k = min(k, z.distinct().limit(k).count())
     d = len(cols)
-    centres = _kmeans(z, cols, _farthest_first(z, cols, k))
-    # First responsibilities: the k-means assignment, moments centred on the k-means centres.
-    row = _moments(z, cols, k, centres, _hard(centres))
-    weights, means, covs, alive = _m_step(row, k, d, centres, reg_covar)
-    prev = -math.inf
-    converged = False
-    it = 0
-    for it in range(1, max_iter + 1):
-        row = _moments(z, cols, k, means, _soft(weights, means, covs, alive))
-        ll = float(row[-1])
-        weights, means, covs, alive = _m_step(row, k, d, means, reg_covar)
-        if prev > -math.inf and abs(ll - prev) / n < tol:
-            converged = True
+    starts = np.stack([
+        _farthest_first(z, cols, k),
+        _farthest_first(z, cols, k, from_extreme=True),
+        _quantile_seeds(z, cols, k),
+    ])
+    centres = _kmeans(z, cols, starts)
+    r_n = len(centres)
+    # First responsibilities: each start's k-means assignment, moments centred on its centres.
+    rows = _moments(z, cols, k, centres, [_hard(c) for c in centres])
+    params = [_m_step(rows[r], k, d, centres[r], reg_covar) for r in range(r_n)]
+    prev = [-math.inf] * r_n
+    done = [False] * r_n
+    iters = [0] * r_n
+    for _ in range(max_iter):
+        rows = _moments(z, cols, k, np.stack([p[1] for p in params]), [_soft(*p) for p in params])
+        for r in range(r_n):
+            if done[r]:
+                continue
+            ll = float(rows[r][-1])
+            params[r] = _m_step(rows[r], k, d, params[r][1], reg_covar)
+            iters[r] += 1
+            if prev[r] > -math.inf and abs(ll - prev[r]) / n < tol:
+                done[r] = True
+            prev[r] = ll
+        if all(done):
             break
-        prev = ll
-    # The likelihood of the final parameters.
-    ll = float(_moments(z, cols, k, means, _soft(weights, means, covs, alive))[-1])
-    return MixtureFit(weights, means, covs, ll, n, it, converged, alive)
+    # The likelihood of each start's final parameters; the best start wins (ties to the first).
+    final = _moments(z, cols, k, np.stack([p[1] for p in params]), [_soft(*p) for p in params])
+    lls = [float(final[r][-1]) for r in range(r_n)]
+    best = int(np.argmax(lls))
+    weights, means, covs, alive = params[best]
+    return MixtureFit(weights, means, covs, lls[best], n, iters[best], done[best], alive)
 
 
 def _density_params(weights, means, covs, alive) -> dict[str, float]:
