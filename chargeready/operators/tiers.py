@@ -287,7 +287,15 @@ def fit_mixture(
     there are distinct feature vectors. ``z`` should be materialised
     (checkpointed or cached): it is scanned once per iteration.
     """
-    z = z.select(*cols)
+    # Kept in memory for the passes; a lost block is re-read from the checkpoint behind it.
+    z = z.select(*cols).persist()
+    try:
+        return _fit(z, cols, k, reg_covar, tol, max_iter)
+    finally:
+        z.unpersist()
+
+
+def _fit(z: DataFrame, cols, k: int, reg_covar: float, tol: float, max_iter: int) -> MixtureFit:
     n = z.count()
     if n == 0:
         raise ValueError("cannot fit a mixture to no rows")
