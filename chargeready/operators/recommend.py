@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeready.functions import scoring
@@ -38,6 +38,8 @@ from chargeready.session import reliable_checkpoint
 BROADCAST_ROW_LIMIT = 200_000
 # Rows of the request x catalog product that one task should emit.
 PRODUCT_ROWS_PER_TASK = 2_000_000
+# Most cities, in rows, whose scores are broadcast to the request join.
+CITY_BROADCAST_LIMIT = 1_000_000
 
 
 
@@ -138,8 +140,8 @@ def unmatched_requests(requests: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def _checked_rows(df: DataFrame, limit: int) -> int:
-    # Row count of a side about to be broadcast; callers compare it to ``limit``.
+def _row_count(df: DataFrame) -> int:
+    # The proven size of a side that may be broadcast; callers compare it with their limit.
     return df.count()
 
 
@@ -162,7 +164,7 @@ def ranked_catalog(
         if top_k <= broadcast_row_limit:
             head = cols.orderBy(*catalog_order()).limit(top_k)
             return head.withColumn("rank", F.row_number().over(order)), True, top_k
-    n = _checked_rows(cols, broadcast_row_limit)
+    n = _row_count(cols)
     if n <= broadcast_row_limit:
         ranked = cols.withColumn("rank", F.row_number().over(order))
         if top_k is not None:
@@ -174,13 +176,11 @@ def ranked_catalog(
     return ranked, False, n
 
 
-# Most cities, in rows, whose scores are broadcast to the request join.
-CITY_BROADCAST_LIMIT = 1_000_000
-
-
-def _small(scores: DataFrame) -> bool:
-    # City scores are one row per city; broadcast them when their count is within bounds.
-    return scores.isStreaming is False and _checked_rows(scores, CITY_BROADCAST_LIMIT) <= CITY_BROADCAST_LIMIT
+def _scores_side(scores: DataFrame, *cols: str) -> DataFrame:
+    # City scores are one row per city: broadcast them when their count is within bounds,
+    # else leave the join to a shuffle.
+    side = scores.select("city", *cols)
+    return F.broadcast(side) if _row_count(scores) <= CITY_BROADCAST_LIMIT else side
 
 
 def _pair(requests: DataFrame, ranked: DataFrame, can_broadcast: bool) -> DataFrame:
@@ -204,8 +204,7 @@ def recommend(
     scoring.check_score_params(beta=beta, decay=decay)
     ranked, can_broadcast, per_request = ranked_catalog(catalog, top_k, broadcast_row_limit)
     matched = spread_requests(requests, per_request).select("request_id", "city", "budget").join(
-        F.broadcast(scores.select("city", "readiness_score")) if _small(scores) else scores.select("city", "readiness_score"),
-        "city",
+        _scores_side(scores, "readiness_score"), "city"
     )
     pairs = _pair(matched, ranked, can_broadcast)
     budget_score = scoring.budget_score(F.col("price"), F.col("budget"), decay)
@@ -245,9 +244,7 @@ def feasibility(
     scoring.check_score_params(beta=beta, decay=decay)
     ranked, can_broadcast, _ = ranked_catalog(catalog, 1, broadcast_row_limit)
     matched = spread_requests(requests, 1).select("request_id", "city", "budget").join(
-        F.broadcast(scores.select("city", "infra_score", "readiness_score")) if _small(scores) else
-        scores.select("city", "infra_score", "readiness_score"),
-        "city",
+        _scores_side(scores, "infra_score", "readiness_score"), "city"
     )
     final = scoring.blend(
         F.col("readiness_score"), scoring.budget_score(F.col("price"), F.col("budget"), decay), beta
@@ -288,7 +285,7 @@ def best_model_share(best: DataFrame) -> DataFrame:
     return winners.withColumn("share", F.col("requests") / total)
 
 
-def form_budgets() -> object:
+def form_budgets() -> Column:
     """The request form's budgets as an array column, 150 to 900 in steps of 10."""
     return F.sequence(
         F.lit(scoring.FORM_BUDGET_MIN), F.lit(scoring.FORM_BUDGET_MAX), F.lit(scoring.FORM_BUDGET_STEP)
@@ -341,7 +338,7 @@ def affordable_model_counts(
     prices = catalog.where(F.col("price").isNotNull()).select("price")
     cheapest = prices.select(F.min("price")).scalar()
     valid = F.col("budget").isNotNull() & (F.col("budget") > 0)
-    if _checked_rows(prices, broadcast_row_limit) <= broadcast_row_limit:
+    if _row_count(prices) <= broadcast_row_limit:
         # One row holding the sorted prices; its size is bounded by the check above.
         arr = prices.agg(F.sort_array(F.collect_list("price")).alias("prices"))
         affordable = F.size(F.filter(F.col("prices"), lambda p: p <= F.col("budget"))).cast("long")
@@ -367,7 +364,7 @@ def budget_scores(
     scoring.check_score_params(decay=decay)
     budgets = requests.where(F.col("budget").isNotNull()).select("budget").distinct()
     prices = catalog.where(F.col("price").isNotNull()).select("price").distinct()
-    n = _checked_rows(prices, broadcast_row_limit)
+    n = _row_count(prices)
     pairs = budgets.crossJoin(F.broadcast(prices) if n <= broadcast_row_limit else prices)
     return pairs.select("budget", "price", scoring.budget_score(F.col("price"), F.col("budget"), decay).alias("budget_score"))
 

@@ -28,3 +28,12 @@ def test_recommend_product_is_not_shuffled(spark, sf001):
 def test_feasibility_pairs_with_one_catalog_row(spark, sf001):
     plan = plan_of(jobs.feasibility(spark, sf001))
     assert "TakeOrderedAndProject" in plan or "limit" in plan.lower()
+
+
+def test_city_aggregate_combines_before_the_shuffle(spark, sf001):
+    from chargeready.operators import cities
+
+    plan = plan_of(cities.city_aggregates(jobs.enrich_stations(spark, sf001)))
+    exchange = plan.index("Exchange hashpartitioning(city")
+    # The partial aggregate sits below (after, in the printed tree) the exchange: one row per city and task is shuffled.
+    assert "partial_count" in plan[exchange:]
