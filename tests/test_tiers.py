@@ -105,3 +105,11 @@ def test_tier_laws_on_register_tables(spark, sf01):
     means = {r.tier: r.mean_station_count for r in tiers.cluster_mean_stations(tiered).collect()}
     order = [t for t in tiers.TIER_NAMES if t in means]
     assert [means[t] for t in order] == sorted(means[t] for t in order)
+
+
+def test_two_distinct_profiles_use_the_two_lowest_tiers(spark):
+    rows = [(f"a{i}", 5, 22.0, 1, 0.0, 25.0, 10.0) for i in range(4)] + \
+           [(f"b{i}", 50, 60.0, 9, 0.0, 25.0, 10.0) for i in range(3)]
+    got = tier_of(tiers.city_tiers(spark.createDataFrame(rows, SCORE_SCHEMA)))
+    assert {got[f"a{i}"] for i in range(4)} == {"Belum Layak"}
+    assert {got[f"b{i}"] for i in range(3)} == {"Bersyarat"}
