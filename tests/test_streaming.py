@@ -104,3 +104,21 @@ def test_feasibility_stream_answers_each_request_once(spark, odd_dir):
     want = {tuple(r) for r in recommend.feasibility(read_requests(spark, req_path), scores, catalog).collect()}
     assert len(got) == len(set(got)) == len(want)
     assert set(got) == want
+
+
+def test_register_merge_replay_and_stale_version(spark):
+    import datetime as dt
+
+    from chargeready.streaming.register_merge import merge_register_batch
+    from helpers import register_rows
+
+    # Workbook rows below are made up for the test.
+    t1, t2 = dt.datetime(2026, 1, 5), dt.datetime(2026, 2, 5)
+    old = [("w.xlsx", 2, "A", "Fast", "Kota X", None, None, None, t1), ("w.xlsx", 3, "B", "Fast", "Kota X", None, None, None, t1)]
+    new = [("w.xlsx", 2, "A2", "Medium", "Kota X", None, None, None, t2)]
+    table = os.path.join(tempfile.mkdtemp(prefix="merge-", dir="/tmp"), "stations")
+    merge_register_batch(register_rows(spark, new), 0, table)
+    merge_register_batch(register_rows(spark, new), 0, table)  # replayed batch
+    merge_register_batch(register_rows(spark, old), 1, table)  # an older version arriving late
+    got = [tuple(r) for r in read_stations(spark, table).collect()]
+    assert got == [("w.xlsx", 2, "A2", "Medium", "Kota X", None, None, None, t2)]
