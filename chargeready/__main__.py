@@ -1,6 +1,6 @@
 """Run one job over a table folder and write its result.
 
-    spark-submit --py-files chargeready.zip -m chargeready JOB TABLES_DIR OUTPUT [--format parquet]
+    spark-submit --py-files chargeready.zip chargeready/__main__.py JOB TABLES_DIR OUTPUT [--format parquet]
     python -m chargeready city_scores hdfs:///data/ev hdfs:///out/city_scores
 
 ``JOB`` is any job of :mod:`chargeready.plans.jobs` (``python -m chargeready
