@@ -316,13 +316,20 @@ def city_budget_grid(
     )
 
 
-def min_viable_budget(grid: DataFrame) -> DataFrame:
-    """Per city, the least form budget with a viable verdict, and with the best verdict."""
+def min_viable_budget(grid: DataFrame, scores: DataFrame | None = None) -> DataFrame:
+    """Per city, the least form budget with a viable verdict, and with the best verdict.
+
+    With ``scores``, every scored city gets a row, with null budgets where the
+    grid has none (an empty catalog gives an empty grid).
+    """
     high, mid = (label for _, label in scoring.VERDICT_BANDS)
-    return grid.groupBy("city").agg(
+    found = grid.groupBy("city").agg(
         F.min(F.when(F.col("verdict").isin(high, mid), F.col("budget"))).alias("viable_budget"),
         F.min(F.when(F.col("verdict") == F.lit(high), F.col("budget"))).alias("very_viable_budget"),
     )
+    if scores is None:
+        return found
+    return scores.select("city").join(found, "city", "left")
 
 
 def affordable_model_counts(

@@ -268,7 +268,8 @@ def city_budget_grid(spark, tables_dir):
 
 
 def min_viable_budget(spark, tables_dir):
-    return recommend.min_viable_budget(city_budget_grid(spark, tables_dir))
+    scores = load_scores(spark, tables_dir)
+    return recommend.min_viable_budget(recommend.city_budget_grid(scores, load_catalog(spark, tables_dir)), scores)
 
 
 # --- tiers --------------------------------------------------------------------

@@ -157,3 +157,15 @@ def test_median_of_a_hot_city_spread_over_ranges(spark, scores):
 
     for city in ("Jakarta", "Bandung", None, "Kota Bogor"):
         assert got[city] == lower_median([b for _, c, b in rows if c == city])
+
+
+def test_min_viable_budget_covers_every_city(spark, scores):
+    empty = catalog(spark, [])
+    got = recommend.min_viable_budget(recommend.city_budget_grid(scores, empty), scores).collect()
+    assert len(got) == 4 and all(r.viable_budget is None and r.very_viable_budget is None for r in got)
+    builtin = catalog(spark, list(DEFAULT_CATALOG))
+    got = {r.city: (r.viable_budget, r.very_viable_budget)
+           for r in recommend.min_viable_budget(recommend.city_budget_grid(scores, builtin), scores).collect()}
+    # Jakarta (readiness 87.5): 58.2 at 150, 76.3 at 200. Kota Bogor (5.0): at most 52.5, from 250 on.
+    assert got["Jakarta"] == (150.0, 200.0)
+    assert got["Kota Bogor"] == (250.0, None)
