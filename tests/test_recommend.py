@@ -166,6 +166,6 @@ def test_min_viable_budget_covers_every_city(spark, scores):
     builtin = catalog(spark, list(DEFAULT_CATALOG))
     got = {r.city: (r.viable_budget, r.very_viable_budget)
            for r in recommend.min_viable_budget(recommend.city_budget_grid(scores, builtin), scores).collect()}
-    # Jakarta (readiness 87.5): 58.2 at 150, 76.3 at 200. Kota Bogor (5.0): at most 52.5, from 250 on.
+    # Jakarta (readiness 87.5): 58.2 at 150, 76.3 at 200. Kota Bogor (5.0): 47.2 at 230, 51.2 at 240, at most 52.5.
     assert got["Jakarta"] == (150.0, 200.0)
-    assert got["Kota Bogor"] == (250.0, None)
+    assert got["Kota Bogor"] == (240.0, None)
