@@ -214,3 +214,18 @@ def dataset_summary(stations: DataFrame, profile: DataFrame, catalog: DataFrame)
         profile.select(F.count(F.lit(1))).scalar().alias("city_count"),
         catalog.select(F.count(F.lit(1))).scalar().alias("model_count"),
     )
+
+
+def city_station_names(enriched: DataFrame) -> DataFrame:
+    """Per city with a named station: named rows, distinct station names, and how many
+    named rows repeat a name already counted (copies, re-issued versions, reused names).
+
+    The distinct count runs in two aggregation phases (per city and name, then per
+    city), both combined map-side, so a city holding most rows is no hot task.
+    """
+    return (
+        enriched.where(F.col("station_name").isNotNull())
+        .groupBy("city")
+        .agg(F.count(F.lit(1)).alias("station_count"), F.count_distinct("station_name").alias("distinct_names"))
+        .withColumn("repeated_rows", F.col("station_count") - F.col("distinct_names"))
+    )

@@ -156,6 +156,10 @@ def city_scores_current(spark, tables_dir):
     return cities.city_scores(stations.enrich_stations(current))
 
 
+def city_station_names(spark, tables_dir):
+    return cities.city_station_names(load_enriched(spark, tables_dir))
+
+
 def dropped_cities(spark, tables_dir):
     return cities.dropped_cities(load_enriched(spark, tables_dir))
 
