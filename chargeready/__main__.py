@@ -20,6 +20,7 @@ _HELPERS = {"table_path"}
 
 
 def available_jobs() -> dict:
+    """The runnable jobs of :mod:`chargeready.plans.jobs`, by name."""
     return {
         name: fn
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -28,6 +29,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="chargeready", description="Run an EV charging-readiness job.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
