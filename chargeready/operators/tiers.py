@@ -96,20 +96,23 @@ def _dist2(cols: tuple[str, ...], centre) -> Column:
     return sum(((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, centre)), F.lit(0.0))
 
 
-def _farthest_first(z: DataFrame, cols: tuple[str, ...], k: int, from_extreme: bool = False) -> np.ndarray:
-    # Deterministic seeding: the city nearest the mean (or, with ``from_extreme``,
-    # farthest from it), then repeatedly the city farthest from the chosen centres.
-    # Ties are broken by the feature values themselves.
-    centres = []
+def _farthest_first(z: DataFrame, cols: tuple[str, ...], k: int) -> np.ndarray:
+    """Two deterministic farthest-first seedings, advanced in shared passes: one
+    starts from the city nearest the mean, the other from the city farthest from
+    it; each then adds the city farthest from its chosen centres. Ties are
+    broken by the feature values themselves. Returns shape (2, k, d)."""
     d0 = _dist2(cols, [0.0] * len(cols)).alias("d")
-    pick = F.max if from_extreme else F.min
-    first = z.agg(pick(F.struct(d0, *cols))).first()[0]
-    centres.append([first[c] for c in cols])
-    while len(centres) < k:
-        nearest = F.least(*[_dist2(cols, c) for c in centres]) if len(centres) > 1 else _dist2(cols, centres[0])
-        row = z.agg(F.max(F.struct(nearest.alias("d"), *cols))).first()[0]
-        centres.append([row[c] for c in cols])
-    return np.array(centres, dtype=float)
+    row = z.agg(F.min(F.struct(d0, *cols)), F.max(F.struct(d0, *cols))).first()
+    starts = [[[row[0][c] for c in cols]], [[row[1][c] for c in cols]]]
+    while len(starts[0]) < k:
+        picks = []
+        for centres in starts:
+            nearest = F.least(*[_dist2(cols, c) for c in centres]) if len(centres) > 1 else _dist2(cols, centres[0])
+            picks.append(F.max(F.struct(nearest.alias("d"), *cols)))
+        row = z.agg(*picks).first()
+        for centres, pick in zip(starts, row):
+            centres.append([pick[c] for c in cols])
+    return np.array(starts, dtype=float)
 
 
 def _quantile_seeds(z: DataFrame, cols: tuple[str, ...], k: int) -> np.ndarray:
@@ -277,6 +280,7 @@ def fit_mixture(
     reg_covar: float = 1e-6,
     tol: float = 1e-3,
     max_iter: int = 100,
+    n: int | None = None,
 ) -> MixtureFit:
     """Fit a ``k``-component full-covariance Gaussian mixture by EM over distributed partial sums.
 
@@ -285,27 +289,24 @@ def fit_mixture(
     feature), each refined by k-means, run side by side in the same passes; the
     fit with the highest log-likelihood wins. Uses at most as many components as
     there are distinct feature vectors. ``z`` should be materialised
-    (checkpointed or cached): it is scanned once per iteration.
+    (checkpointed or cached): it is scanned once per iteration. ``n``, its row
+    count, is taken when given.
     """
     # Kept in memory for the passes; a lost block is re-read from the checkpoint behind it.
     z = z.select(*cols).persist()
     try:
-        return _fit(z, cols, k, reg_covar, tol, max_iter)
+        return _fit(z, cols, k, reg_covar, tol, max_iter, n)
     finally:
         z.unpersist()
 
 
-def _fit(z: DataFrame, cols, k: int, reg_covar: float, tol: float, max_iter: int) -> MixtureFit:
-    n = z.count()
+def _fit(z: DataFrame, cols, k: int, reg_covar: float, tol: float, max_iter: int, n: int | None) -> MixtureFit:
+    n = z.count() if n is None else n
     if n == 0:
         raise ValueError("cannot fit a mixture to no rows")
     k = min(k, z.distinct().limit(k).count())
     d = len(cols)
-    starts = np.stack([
-        _farthest_first(z, cols, k),
-        _farthest_first(z, cols, k, from_extreme=True),
-        _quantile_seeds(z, cols, k),
-    ])
+    starts = np.concatenate([_farthest_first(z, cols, k), _quantile_seeds(z, cols, k)[None]])
     centres = _kmeans(z, cols, starts)
     r_n = len(centres)
     # First responsibilities: each start's k-means assignment, moments centred on its centres.
@@ -327,12 +328,12 @@ def _fit(z: DataFrame, cols, k: int, reg_covar: float, tol: float, max_iter: int
             prev[r] = ll
         if all(done):
             break
-    # The likelihood of each start's final parameters; the best start wins (ties to the first).
-    final = _moments(z, cols, k, np.stack([p[1] for p in params]), [_soft(*p) for p in params])
-    lls = [float(final[r][-1]) for r in range(r_n)]
+    # Each start's likelihood from its last E-step (the usual EM report); the best
+    # start wins, ties to the first.
+    lls = prev
     best = int(np.argmax(lls))
     weights, means, covs, alive = params[best]
-    return MixtureFit(weights, means, covs, lls[best], n, iters[best], done[best], alive)
+    return MixtureFit(weights, means, covs, float(lls[best]), n, iters[best], done[best], alive)
 
 
 def _density_params(weights, means, covs, alive) -> dict[str, float]:
@@ -395,11 +396,13 @@ class TierFit:
     fit: MixtureFit | None
 
 
-def _standardized(features: DataFrame) -> DataFrame:
-    # Means and population deviations of a materialised feature table, as literals.
+def _standardized(features: DataFrame) -> tuple[DataFrame, int]:
+    # Means and population deviations of a materialised feature table, as literals,
+    # and its row count, all from one pass.
     stats = features.agg(
         *[F.avg(f).alias(f"m{i}") for i, f in enumerate(F_COLS)],
         *[F.stddev_pop(f).alias(f"s{i}") for i, f in enumerate(F_COLS)],
+        F.count(F.lit(1)).alias("n"),
     ).first()
     out = []
     for i, (f, z) in enumerate(zip(F_COLS, Z_COLS)):
@@ -407,16 +410,16 @@ def _standardized(features: DataFrame) -> DataFrame:
         out.append(
             F.lit(0.0).alias(z) if not s else ((F.col(f) - F.lit(float(m))) / F.lit(float(s))).alias(z)
         )
-    return features.select("*", *out)
+    return features.select("*", *out), int(stats["n"])
 
 
 def _fit_tiers(scores: DataFrame, k: int = 3, **fit_kw) -> TierFit:
     base = reliable_checkpoint(scores)
     feats = base.select("*", *_feature_columns())
-    table = _standardized(feats)
-    if table.limit(3).count() < 3:
+    table, n = _standardized(feats)
+    if n < 3:
         return TierFit(table, None)
-    return TierFit(table, fit_mixture(table, Z_COLS, k, **fit_kw))
+    return TierFit(table, fit_mixture(table, Z_COLS, k, n=n, **fit_kw))
 
 
 def city_tiers(scores: DataFrame, k: int = 3, names: tuple[str, ...] = TIER_NAMES, **fit_kw) -> DataFrame:
