@@ -102,3 +102,13 @@ def test_coordinate_issues(spark):
     ]
     got = stations.coordinate_issues(register_rows(spark, rows)).first()
     assert (got.rows, got.missing_position, got.zero_position, got.swapped_position, got.out_of_range) == (6, 2, 1, 1, 1)
+
+
+def test_approx_count_within_five_percent_when_large(spark):
+    # 20,000 made-up city names, each with a few named rows.
+    df = spark.range(60_000).select(
+        F.concat(F.lit("Kota "), (F.col("id") % 20_000).cast("string")).alias("city"),
+        F.lit("S").alias("station_name"),
+    )
+    est = cities.approx_distinct_city_count(df).first().city_count_estimate
+    assert abs(est - 20_000) / 20_000 < 0.05
