@@ -13,13 +13,15 @@ sorted, and a top-k only needs the catalog's first k rows (a distributed
 top-k) before pairing. :func:`chargeready.functions.scoring.check_score_params`
 guards the parameter ranges this rests on.
 
-Broadcasts
-----------
-Only the ranked catalog (or its top k rows) and one-row scalars are broadcast,
-and only after their row count is checked against ``broadcast_row_limit``.
-A larger catalog is paired by Spark's partitioned Cartesian product instead.
-City scores join requests by an ordinary equi-join, which AQE turns into a
-broadcast join from the measured size of the city table.
+Broadcasts and scalars
+----------------------
+The best catalog row (for verdicts, best models and the budget grid) is the
+same for every request and is attached as a scalar subquery, with no join.
+Only the full ranking pairs requests with the ranked catalog (or its top k
+rows); that side is broadcast only after its row count is checked against
+``broadcast_row_limit``, and a larger catalog is paired by Spark's partitioned
+Cartesian product instead. City scores are broadcast to the request join after
+a count check against ``CITY_BROADCAST_LIMIT``, else joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -183,6 +185,14 @@ def _scores_side(scores: DataFrame, *cols: str) -> DataFrame:
     return F.broadcast(side) if _row_count(scores) <= CITY_BROADCAST_LIMIT else side
 
 
+def best_catalog_row(catalog: DataFrame) -> Column:
+    """The first catalog row in recommendation order, as a struct (model, price,
+    source); null for an empty catalog. A scalar subquery: computed once by a
+    distributed top-1 and inlined, so no join is needed to attach it."""
+    top = catalog.select("model", "price", "source").orderBy(*catalog_order()).limit(1)
+    return top.select(F.struct("model", "price", "source")).scalar()
+
+
 def _pair(requests: DataFrame, ranked: DataFrame, can_broadcast: bool) -> DataFrame:
     return requests.crossJoin(F.broadcast(ranked) if can_broadcast else ranked)
 
@@ -225,10 +235,26 @@ def recommendation_report(recommendations: DataFrame) -> DataFrame:
     return recommendations.select("request_id", "rank", "model", "price", "budget_score", "final_score", "source")
 
 
-def best_model(requests: DataFrame, scores: DataFrame, catalog: DataFrame, **kw) -> DataFrame:
-    """The rank-1 catalog row of every answerable request."""
-    return recommend(requests, scores, catalog, top_k=1, **kw).select(
-        "request_id", "model", "price", "source", "final_score"
+def best_model(
+    requests: DataFrame, scores: DataFrame, catalog: DataFrame, beta: float = scoring.BETA, decay: float = scoring.DECAY
+) -> DataFrame:
+    """The rank-1 catalog row of every answerable request, with its final score.
+
+    The rank-1 row is the same for every request, so it is attached as a scalar.
+    """
+    scoring.check_score_params(beta=beta, decay=decay)
+    matched = spread_requests(requests, 1).select("request_id", "city", "budget").join(
+        _scores_side(scores, "readiness_score"), "city"
+    )
+    final = scoring.blend(
+        F.col("readiness_score"), scoring.budget_score(F.col("price"), F.col("budget"), decay), beta
+    )
+    return (
+        matched.withColumn("best", best_catalog_row(catalog))
+        .where(F.col("best").isNotNull())
+        .select("request_id", "budget", "readiness_score", "best.model", "best.price", "best.source")
+        .withColumn("final_score", final)
+        .select("request_id", "model", "price", "source", "final_score")
     )
 
 
@@ -238,19 +264,24 @@ def feasibility(
     catalog: DataFrame,
     beta: float = scoring.BETA,
     decay: float = scoring.DECAY,
-    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Per answerable request: the best model, its final score, the city's scores and a verdict."""
+    """Per answerable request: the best model, its final score, the city's scores and a verdict.
+
+    The best catalog row is the same for every request, so it is attached as a
+    scalar (no join); an empty catalog gives no rows.
+    """
     scoring.check_score_params(beta=beta, decay=decay)
-    ranked, can_broadcast, _ = ranked_catalog(catalog, 1, broadcast_row_limit)
     matched = spread_requests(requests, 1).select("request_id", "city", "budget").join(
         _scores_side(scores, "infra_score", "readiness_score"), "city"
     )
+    best = best_catalog_row(catalog)
     final = scoring.blend(
         F.col("readiness_score"), scoring.budget_score(F.col("price"), F.col("budget"), decay), beta
     )
     return (
-        _pair(matched, ranked.drop("rank"), can_broadcast)
+        matched.withColumn("best", best)
+        .where(F.col("best").isNotNull())
+        .select("request_id", "city", "budget", "best.model", "best.price", "infra_score", "readiness_score")
         .withColumn("final_score", final)
         .withColumn("verdict", scoring.verdict(F.col("final_score")))
         .select(*FEASIBILITY_COLUMNS)
@@ -297,21 +328,25 @@ def city_budget_grid(
     catalog: DataFrame,
     beta: float = scoring.BETA,
     decay: float = scoring.DECAY,
-    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """For every scored city and form budget: the best model, its final score and the verdict."""
+    """For every scored city and form budget: the best model, its final score and the verdict.
+
+    Each city row is exploded into the 76 form budgets; the best catalog row is
+    attached as a scalar. An empty catalog gives no rows.
+    """
     scoring.check_score_params(beta=beta, decay=decay)
-    best, can_broadcast, _ = ranked_catalog(catalog, 1, broadcast_row_limit)
     grid = (
         scores.select("city", "readiness_score", F.explode(form_budgets()).alias("budget"))
         .withColumn("budget", F.col("budget").cast("double"))
+        .withColumn("best", best_catalog_row(catalog))
+        .where(F.col("best").isNotNull())
+        .select("city", "readiness_score", "budget", "best.model", "best.price")
     )
     final = scoring.blend(
         F.col("readiness_score"), scoring.budget_score(F.col("price"), F.col("budget"), decay), beta
     )
     return (
-        _pair(grid, best.drop("rank"), can_broadcast)
-        .withColumn("final_score", final)
+        grid.withColumn("final_score", final)
         .select("city", "budget", "model", "price", "final_score", scoring.verdict(F.col("final_score")).alias("verdict"))
     )
 
