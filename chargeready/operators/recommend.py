@@ -381,10 +381,10 @@ def affordable_model_counts(
     cheapest = prices.select(F.min("price")).scalar()
     valid = F.col("budget").isNotNull() & (F.col("budget") > 0)
     if _row_count(prices) <= broadcast_row_limit:
-        # One row holding the sorted prices; its size is bounded by the check above.
-        arr = prices.agg(F.sort_array(F.collect_list("price")).alias("prices"))
+        # The sorted prices as one scalar; its size is bounded by the check above.
+        arr = prices.select(F.sort_array(F.collect_list("price"))).scalar()
         affordable = F.size(F.filter(F.col("prices"), lambda p: p <= F.col("budget"))).cast("long")
-        return reqs.crossJoin(F.broadcast(arr)).select(
+        return reqs.withColumn("prices", arr).select(
             "request_id", "budget", F.when(valid, affordable).alias("affordable"), cheapest.alias("cheapest_price")
         )
     budgets = reqs.where(valid).select("budget").distinct()
