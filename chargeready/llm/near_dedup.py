@@ -1,6 +1,7 @@
 """Near-duplicate documents by weighted MinHash.
 
-A document is the multiset of its five-word shingles. BagMinHash signatures give an
+A document is the weighted set of its five-word shingles. A shingle found n times weighs as much as
+n has binary digits, so that a phrase repeated all over a text doesn't outweigh the rest of it. BagMinHash signatures give an
 unbiased estimate of the weighted Jaccard similarity of two multisets: each shingle
 owns Poisson processes over dyadic ranges of weight, a point counts while it lies
 below the shingle's weight, and every signature component keeps its earliest point.
@@ -19,13 +20,16 @@ from pyspark.sql import functions as F
 
 from chargeready.llm.components import connected_components
 from chargeready.llm.frames import broadcast_if_small, without
-from chargeready.llm.texts import ALNUM, NOT_SPACE, U64, groups, mix, salt, shingle_hashes, span_hashes, text_chunks, word_spans
+from chargeready.llm.texts import ALNUM, CHUNK_BYTES, NOT_SPACE, U64, groups, mix, salt, shingle_hashes, span_hashes, text_chunks, word_spans
 from chargeready.session import reliable_checkpoint, ship_by_value
 
 SHINGLE = 5
 SIMILARITY = 0.8
 # 24 bands of 5 components find a pair of similarity 0.8 with probability 0.99993.
 BANDS, ROWS = 24, 5
+HUBS = 16
+# 64-bit words of a text's shingle sketch, a bit for each hash bucket in use.
+SKETCH_LONGS = 16
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +46,11 @@ def shingles(data: np.ndarray, bounds: np.ndarray, size: int = SHINGLE) -> tuple
     return found, text
 
 
+def weigh(count: np.ndarray) -> np.ndarray:
+    """Binary digits of each count."""
+    return np.frexp(count.astype(np.float64))[1].astype(np.int64)
+
+
 def bag_minhash(items: np.ndarray, text: np.ndarray, weight: np.ndarray, n_texts: int, size: int) -> np.ndarray:
     """Signatures, ``n_texts`` by ``size``, of weighted sets: ``items[i]`` has integer ``weight[i] > 0`` in set ``text[i]``.
 
@@ -84,7 +93,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = len(bounds) - 1
             found, text = shingles(data, bounds)
             order, begin = groups(text, found)
-            items, of, weight = found[order][begin], text[order][begin], np.diff(np.append(begin, len(order)))
+            items, of, weight = found[order][begin], text[order][begin], weigh(np.diff(np.append(begin, len(order))))
             signature = bag_minhash(items, of, weight, n, BANDS * ROWS).reshape(n, BANDS, ROWS).view(U64)
             bands = np.broadcast_to(mix(np.arange(1, BANDS + 1, dtype=U64)), (n, BANDS))
             for k in range(ROWS):
@@ -96,34 +105,34 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.add.at(s, of, mix(items + salt(k)) * weight.astype(U64))
                 sums.append(pa.array(s.view(np.int64)))
             size = np.bincount(of, weight, n).astype(np.int64)
+            present = np.zeros((n, SKETCH_LONGS * 64), bool)
+            present[of, (items % U64(SKETCH_LONGS * 64)).astype(np.int64)] = True
+            sketch = pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(present, axis=1).reshape(-1).view(np.int64)), SKETCH_LONGS).cast(pa.list_(pa.int64()))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(bands.astype(U64).reshape(-1).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch["id"].slice(first, n), *sums, pa.array(size), lists], ["id", "a", "b", "size", "bands"])
+            yield pa.RecordBatch.from_arrays([batch["id"].slice(first, n), *sums, pa.array(size), lists, sketch], ["id", "a", "b", "size", "bands", "sketch"])
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose multisets are similar enough."""
     for batch in batches:
         pairs = [np.zeros(0, np.int64)]
-        both = pa.concat_arrays([batch["text_a"], batch["text_b"]])
-        # Interleave, so that the two texts of a pair are neighbours.
-        n = len(batch)
-        both = both.take(pa.array(np.arange(2 * n).reshape(2, n).T.reshape(-1)))
-        step = max(2, 2 * int(n * (1 << 21) / max(both.nbytes, 1)))
-        for first in range(0, 2 * n, step):
-            sides = both.slice(first, step)
-            found, text = [], []
-            for at, data, bounds in text_chunks(sides):
-                f, t = shingles(data, bounds)
-                found.append(f)
-                text.append(t + at)
-            f, t = np.concatenate(found), np.concatenate(text)
-            order, begin = groups(t // 2, f)
-            pair = (t // 2)[order][begin]
-            right = np.add.reduceat(t[order] % 2, begin) if len(begin) else begin
-            count = np.diff(np.append(begin, len(order)))
-            m = len(sides) // 2
-            least, most = np.bincount(pair, np.minimum(right, count - right), m), np.bincount(pair, np.maximum(right, count - right), m)
-            pairs.append(np.flatnonzero((most > 0) & (least >= SIMILARITY * most - 1e-9)) + first // 2)
+        step = max(1, int(len(batch) * CHUNK_BYTES / max(batch.nbytes, 1)))
+        for first in range(0, len(batch), step):
+            part = batch.slice(first, step)
+            pair, item, side = [], [], []
+            for k, column in enumerate(("text_a", "text_b")):
+                for at, data, bounds in text_chunks(part[column]):
+                    found, text = shingles(data, bounds)
+                    pair.append(text + at)
+                    item.append(found)
+                    side.append(np.full(len(found), k))
+            pair, item, side = np.concatenate(pair), np.concatenate(item), np.concatenate(side)
+            order, begin = groups(pair, item)
+            if len(begin):
+                of, right = pair[order][begin], np.add.reduceat(side[order], begin)
+                left, right = weigh(np.diff(np.append(begin, len(order))) - right), weigh(right)
+                least, most = np.bincount(of, np.minimum(left, right)), np.bincount(of, np.maximum(left, right))
+                pairs.append(np.flatnonzero((most > 0) & (least >= SIMILARITY * most - 1e-9)) + first)
         yield batch.select(["x", "y"]).take(pa.array(np.concatenate(pairs)))
 
 
@@ -132,8 +141,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     ``class_id`` is the smallest id of the class. Texts with the same shingles are one
     node from the start, so copies cost nothing further. In each band bucket all nodes are
-    compared with the bucket's smallest id; then nodes that share a bucket but are still in
-    different classes are compared with each other, so no link between classes is missed while
+    compared with the smallest one. Nodes outside the bucket's largest class are then compared with
+    about ``HUBS`` others, and those still outside it with all. So no link between classes is missed, while
     a large group of near copies is never expanded into all pairs.
 
     A null text and a row without an id are alone in their class (``class_id`` is the own id).
@@ -141,42 +150,51 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = reliable_checkpoint(
-        rows.where("id is not null and text is not null").mapInArrow(_sign, "id long, a long, b long, size long, bands array<long>")
+        rows.where("id is not null and text is not null").mapInArrow(_sign, "id long, a long, b long, size long, bands array<long>, sketch array<long>")
     )
-    sets = signed.groupBy("a", "b").agg(F.min(F.struct("id", "size", "bands")).alias("s")).select("a", "b", "s.*")
+    sets = reliable_checkpoint(signed.groupBy("a", "b").agg(F.min(F.struct("id", "size", "bands", "sketch")).alias("s")).select("a", "b", "s.*"))
     members = sets.where("size > 0").select("id", "size", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min(F.struct("id", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = reliable_checkpoint(members.join(shared, "band").select("band", "id", "size", F.col("hub.id").alias("hub"), F.col("hub.size").alias("hub_size")))
+    shared = members.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct("id", "size")).alias("hub")).where("n > 1")
+    members = reliable_checkpoint(members.join(shared, "band"))
 
-    spokes = members.where((F.col("id") != F.col("hub")) & _comparable("size", "hub_size")).select(F.col("id").alias("x"), F.col("hub").alias("y"))
+    spokes = members.where((F.col("id") != F.col("hub.id")) & _comparable("size", "hub.size")).select(F.col("id").alias("x"), F.col("hub.id").alias("y"))
     links = similar_pairs(spokes.distinct(), rows)
+    for hubs in (HUBS, None):
+        links = reliable_checkpoint(links.union(similar_pairs(_across(members, connected_components(links), sets, hubs), rows)))
     classes = connected_components(links)
 
-    labelled = members.join(classes, F.col("id") == F.col("node"), "left").select("band", "id", "size", F.coalesce("component", "id").alias("class"))
-    counts = labelled.groupBy("band", "class").agg(F.count("*").alias("n"))
-    mixed = counts.groupBy("band").agg(F.max(F.struct("n", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1").select("band", F.col("main.class").alias("main"))
-    labelled = labelled.join(mixed, "band")
-    few = labelled.where(F.col("class") != F.col("main")).select("band", F.col("id").alias("i"), F.col("size").alias("s"), F.col("class").alias("c"))
-    across = (
-        few.join(labelled, "band").where((F.col("c") != F.col("class")) & _comparable("size", "s"))
-        .select(F.greatest("i", "id").alias("x"), F.least("i", "id").alias("y")).distinct()
-    )
-    more = similar_pairs(across.join(spokes.distinct(), ["x", "y"], "left_anti"), rows)
-    classes = connected_components(links.union(more))
-
     nodes = sets.select("a", "b", F.col("id").alias("node")).join(classes, "node", "left").select("a", "b", F.coalesce("component", "node").alias("class_id"))
     found = signed.select("id", "a", "b", "size").join(nodes, ["a", "b"]).select(F.col("id").alias("doc_id"), "class_id", F.col("size").alias("n_shingles"))
     rest = rows.where("id is null or text is null").select(F.col("id").alias("doc_id"), F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_shingles"))
     return found.union(rest)
 
 
+def _across(members: DataFrame, classes: DataFrame, sets: DataFrame, hubs: int | None) -> DataFrame:
+    """Pairs from one bucket but two classes: nodes outside the bucket's largest class with all others, or with some ``hubs`` of them."""
+    labelled = members.join(classes, F.col("id") == F.col("node"), "left").select("band", "n", "id", "size", F.coalesce("component", "id").alias("class"))
+    counts = labelled.groupBy("band", "class").agg(F.count("*").alias("m"))
+    mixed = counts.groupBy("band").agg(F.max(F.struct("m", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1").select("band", F.col("main.class").alias("main"))
+    labelled = reliable_checkpoint(labelled.join(mixed, "band").join(sets.select("id", "sketch"), "id"))
+    few = labelled.where(F.col("class") != F.col("main")).select("band", F.col("id").alias("i"), F.col("size").alias("s"), F.col("class").alias("c"), F.col("sketch").alias("k"))
+    others = labelled.where(F.pmod(F.xxhash64("id"), F.col("n")) < hubs) if hubs else labelled
+    pairs = few.join(others, "band").where((F.col("c") != F.col("class")) & _comparable("size", "s") & _overlapping())
+    return pairs.select(F.greatest("i", "id").alias("x"), F.least("i", "id").alias("y")).distinct()
+
+
 def _comparable(a: str, b: str):
     """Multisets of more different sizes than this can't be similar enough."""
     return F.least(a, b) >= SIMILARITY * F.greatest(a, b) - 1e-9
 
 
+def _overlapping():
+    """Each bit that differs between two sketches stands for a shingle that only one text has; this bounds the similarity from above."""
+    apart = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("k", F.lit(i)))) for i in range(SKETCH_LONGS)), F.lit(0))
+    both = F.col("size") + F.col("s")
+    return both - apart >= SIMILARITY * (both + apart) - 1e-9
+
+
 def similar_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Those of the id pairs ``(x, y)`` whose texts have a multiset Jaccard similarity of at least 0.8."""
+    """Those of the id pairs ``(x, y)`` whose texts have a weighted Jaccard similarity of at least 0.8."""
     pairs = reliable_checkpoint(pairs)
     ids = reliable_checkpoint(pairs.select("x").union(pairs.select("y")).distinct().toDF("id"))
     texts = reliable_checkpoint(rows.join(broadcast_if_small(ids), "id").dropDuplicates(["id"]))
