@@ -18,18 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeready.llm.components import connected_components
+from chargeready.llm.buckets import SIMILARITY, linked_classes, similar_sizes, sketches
 from chargeready.llm.frames import broadcast_if_small, without
 from chargeready.llm.texts import ALNUM, CHUNK_BYTES, NOT_SPACE, U64, groups, mix, salt, shingle_hashes, span_hashes, text_chunks, word_spans
 from chargeready.session import reliable_checkpoint, ship_by_value
 
 SHINGLE = 5
-SIMILARITY = 0.8
 # 24 bands of 5 components find a pair of similarity 0.8 with probability 0.99993.
 BANDS, ROWS = 24, 5
-HUBS = 16
-# 64-bit words of a text's shingle sketch, a bit for each hash bucket in use.
-SKETCH_LONGS = 16
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -105,11 +101,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.add.at(s, of, mix(items + salt(k)) * weight.astype(U64))
                 sums.append(pa.array(s.view(np.int64)))
             size = np.bincount(of, weight, n).astype(np.int64)
-            present = np.zeros((n, SKETCH_LONGS * 64), bool)
-            present[of, (items % U64(SKETCH_LONGS * 64)).astype(np.int64)] = True
-            sketch = pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(present, axis=1).reshape(-1).view(np.int64)), SKETCH_LONGS).cast(pa.list_(pa.int64()))
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(bands.astype(U64).reshape(-1).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch["id"].slice(first, n), *sums, pa.array(size), lists, sketch], ["id", "a", "b", "size", "bands", "sketch"])
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(bands.reshape(-1).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch["id"].slice(first, n), *sums, pa.array(size), lists, sketches(items, of, n)], ["id", "a", "b", "size", "bands", "sketch"])
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +135,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``class_id`` is the smallest id of the class. Texts with the same shingles are one
     node from the start, so copies cost nothing further. In each band bucket all nodes are
     compared with the smallest one. Nodes outside the bucket's largest class are then compared with
-    about ``HUBS`` others, and those still outside it with all. So no link between classes is missed, while
+    about 16 others, and those still outside it with all. So no link between classes is missed, while
     a large group of near copies is never expanded into all pairs.
 
     A null text and a row without an id are alone in their class (``class_id`` is the own id).
@@ -153,15 +146,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         rows.where("id is not null and text is not null").mapInArrow(_sign, "id long, a long, b long, size long, bands array<long>, sketch array<long>")
     )
     sets = reliable_checkpoint(signed.groupBy("a", "b").agg(F.min(F.struct("id", "size", "bands", "sketch")).alias("s")).select("a", "b", "s.*"))
-    members = sets.where("size > 0").select("id", "size", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct("id", "size")).alias("hub")).where("n > 1")
-    members = reliable_checkpoint(members.join(shared, "band"))
-
-    spokes = members.where((F.col("id") != F.col("hub.id")) & _comparable("size", "hub.size")).select(F.col("id").alias("x"), F.col("hub.id").alias("y"))
-    links = similar_pairs(spokes.distinct(), rows)
-    for hubs in (HUBS, None):
-        links = reliable_checkpoint(links.union(similar_pairs(_across(members, connected_components(links), sets, hubs), rows)))
-    classes = connected_components(links)
+    buckets = sets.where("size > 0").select("id", "size", F.lit(0).alias("place"), F.explode("bands").alias("band"))
+    classes = linked_classes(buckets, sets.select("id", "sketch"), lambda pairs: similar_pairs(pairs, rows), similar_sizes)
 
     nodes = sets.select("a", "b", F.col("id").alias("node")).join(classes, "node", "left").select("a", "b", F.coalesce("component", "node").alias("class_id"))
     found = signed.select("id", "a", "b", "size").join(nodes, ["a", "b"]).select(F.col("id").alias("doc_id"), "class_id", F.col("size").alias("n_shingles"))
@@ -169,39 +155,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return found.union(rest)
 
 
-def _across(members: DataFrame, classes: DataFrame, sets: DataFrame, hubs: int | None) -> DataFrame:
-    """Pairs from one bucket but two classes: nodes outside the bucket's largest class with all others, or with some ``hubs`` of them."""
-    labelled = members.join(classes, F.col("id") == F.col("node"), "left").select("band", "n", "id", "size", F.coalesce("component", "id").alias("class"))
-    counts = labelled.groupBy("band", "class").agg(F.count("*").alias("m"))
-    mixed = counts.groupBy("band").agg(F.max(F.struct("m", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1").select("band", F.col("main.class").alias("main"))
-    labelled = reliable_checkpoint(labelled.join(mixed, "band").join(sets.select("id", "sketch"), "id"))
-    few = labelled.where(F.col("class") != F.col("main")).select("band", F.col("id").alias("i"), F.col("size").alias("s"), F.col("class").alias("c"), F.col("sketch").alias("k"))
-    others = labelled.where(F.pmod(F.xxhash64("id"), F.col("n")) < hubs) if hubs else labelled
-    pairs = few.join(others, "band").where((F.col("c") != F.col("class")) & _comparable("size", "s") & _overlapping())
-    return pairs.select(F.greatest("i", "id").alias("x"), F.least("i", "id").alias("y")).distinct()
-
-
-def _comparable(a: str, b: str):
-    """Multisets of more different sizes than this can't be similar enough."""
-    return F.least(a, b) >= SIMILARITY * F.greatest(a, b) - 1e-9
-
-
-def _overlapping():
-    """Each bit that differs between two sketches stands for a shingle that only one text has; this bounds the similarity from above."""
-    apart = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("k", F.lit(i)))) for i in range(SKETCH_LONGS)), F.lit(0))
-    both = F.col("size") + F.col("s")
-    return both - apart >= SIMILARITY * (both + apart) - 1e-9
-
-
 def similar_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """Those of the id pairs ``(x, y)`` whose texts have a weighted Jaccard similarity of at least 0.8."""
-    pairs = reliable_checkpoint(pairs)
-    ids = reliable_checkpoint(pairs.select("x").union(pairs.select("y")).distinct().toDF("id"))
-    texts = reliable_checkpoint(rows.join(broadcast_if_small(ids), "id").dropDuplicates(["id"]))
+    texts = wanted_texts(pairs, rows)
     full = pairs.join(texts.toDF("x", "text_a"), "x").join(texts.toDF("y", "text_b"), "y")
     return reliable_checkpoint(full.mapInArrow(_overlaps, "x long, y long"))
 
 
+def wanted_texts(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Id and text, once each, of the rows in any pair."""
+    ids = reliable_checkpoint(pairs.select("x").union(pairs.select("y")).distinct().toDF("id"))
+    return reliable_checkpoint(rows.join(broadcast_if_small(ids), "id").dropDuplicates(["id"]))
+
+
 def keep_first_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near duplicates: of each class the one with the smallest id stays, with all its columns.
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeready.llm import decontaminate, language_id, mixing, near_dedup, sharding
+from chargeready.llm import decontaminate, language_id, line_dedup, lm_scoring, mixing, near_dedup, quality, sharding, surrogates, warc
 from chargeready.llm.frames import broadcast_if_small, read_table
+from chargeready.session import job_folder
 
 # Wanted token shares by the domains of the label table.
 MIX = {"good": 0.95, "rough": 0.045, "toxic": 0.005}
@@ -56,3 +57,36 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         sharding.shard_of(F.col("doc_id"), sharding.shard_tree(added=1)).alias("grown_shard"),
     )
     return sharding.assign_shards(rows, sharding.shard_tree()).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality measures and whether it is kept."""
+    found = quality.judge(read_table(spark, folder, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return found.select(*first, "class_distance", "word_distance")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document under a model learned from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    docs = read_table(spark, folder, "documents")
+    found = lm_scoring.score_texts(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record as read back from the bundles it was archived in."""
+    index = warc.write_bundles(read_table(spark, folder, "pages"), job_folder(spark, "warc"))
+    found = warc.read_bundles(index)
+    return found.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to")
+
+
+def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced. The secret comes from the session's ``spark.chargeready.surrogateKey``."""
+    key = spark.conf.get("spark.chargeready.surrogateKey", "not secret")
+    return surrogates.replace_personal_data(read_table(spark, folder, "documents"), key)
