@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == seen:
             break
         seen = now
-    return edges.toDF("node", "component")
+    return edges.union(edges.select("v", "v").distinct()).toDF("node", "component")
 
 
 def _checksum(edges: DataFrame) -> tuple:

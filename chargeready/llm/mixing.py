@@ -46,9 +46,9 @@ def domain_weights(labelled: DataFrame, domains: list[str], text_col: str = "tex
     for k, m in enumerate(sizes):
         # Documents with the bucket inside the domain and outside it.
         inside, outside = (F.col(f"n{k}") + 0.5) / (m + 1), (n - F.col(f"n{k}") + 0.5) / (total - m + 1)
-        spread = F.sqrt(1 / (F.col(f"n{k}") + 0.5) + 1 / (n - F.col(f"n{k}") + 0.5))
-        odds = F.log(inside / outside)
-        logs.append(F.when(F.abs(odds) > SIGNIFICANCE * spread, odds).otherwise(0.0).alias(f"w{k}"))
+        pooled = (n + 0.5) / (total + 1)
+        error = F.sqrt(pooled * (1 - pooled) * (1 / (m + 1) + 1 / (total - m + 1)))
+        logs.append(F.when(F.abs(inside - outside) > SIGNIFICANCE * error, F.log(inside / outside)).otherwise(0.0).alias(f"w{k}"))
     telling = seen.where("b is not null").select("b", *logs).where(" or ".join(f"w{k} != 0" for k in range(len(domains))))
     prior = [F.lit(math.log((m + 1) / (total + len(domains)))).alias(f"w{k}") for k, m in enumerate(sizes)]
     return telling.union(labelled.sparkSession.range(1).select(F.lit(None).cast("int").alias("b"), *prior))
