@@ -21,6 +21,7 @@ from chargeready.llm.texts import ALNUM, U64, groups, mix, salt, shingle_hashes,
 from chargeready.session import reliable_checkpoint, ship_by_value
 
 SHINGLE = 5
+SKETCH_LONGS = 4
 # Shingles are counted by this many hash buckets; the counts only order them, so shared buckets cost no match.
 RARITY_BUCKETS = 1 << 16
 
@@ -97,10 +98,10 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 ends = np.concatenate([[0], np.cumsum(np.bincount(line[own], minlength=n))]).astype(np.int32)
                 # 32 bits do: a chance match only adds a pair to compare.
                 prefix = pa.ListArray.from_arrays(pa.array(ends), pa.array((items[order][own] >> U64(32)).astype(np.uint32).view(np.int32)))
-                columns = [batch["id"].take(pa.array(text + first)), pa.array(number.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(size.astype(np.int32)), prefix, sketches(items, line, n)]
+                columns = [batch["id"].take(pa.array(text + first)), pa.array(number.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(size.astype(np.int32)), prefix, sketches(items, line, n, SKETCH_LONGS)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "id", "size", "prefix", "sketch"]).filter(pa.array(size > 0))
 
-    lines = rows.mapInArrow(prefixes, "doc_id long, line int, id long, size int, prefix array<int>, sketch array<long>")
+    lines = reliable_checkpoint(rows.mapInArrow(prefixes, "doc_id long, line int, id long, size int, prefix array<int>, sketch array<long>"))
     # Equal sets are one node; its first line stands for it.
     sets = reliable_checkpoint(lines.groupBy("id").agg(F.min(F.struct("doc_id", "line", "size", "prefix", "sketch")).alias("s")).select("id", "s.*"))
     buckets = sets.select("id", "size", F.posexplode("prefix").alias("place", "band"))
@@ -114,7 +115,7 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         texts = wanted_texts(pairs, texts)
         return reliable_checkpoint(pairs.join(texts.toDF("x", "text_a"), "x").join(texts.toDF("y", "text_b"), "y").mapInArrow(_similar, "x long, y long"))
 
-    classes = linked_classes(buckets, sets.select("id", "sketch"), verify, places_match)
+    classes = linked_classes(buckets, sets.select("id", "sketch"), verify, places_match, SKETCH_LONGS)
     named = sets.select("id").join(classes, F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("class"))
     return lines.select("doc_id", "line", "id").join(named, "id").select("doc_id", "line", "class")
 

@@ -26,6 +26,7 @@ from chargeready.session import reliable_checkpoint, ship_by_value
 SHINGLE = 5
 # 24 bands of 5 components find a pair of similarity 0.8 with probability 0.99993.
 BANDS, ROWS = 24, 5
+SKETCH_LONGS = 16
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +103,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sums.append(pa.array(s.view(np.int64)))
             size = np.bincount(of, weight, n).astype(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(bands.reshape(-1).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch["id"].slice(first, n), *sums, pa.array(size), lists, sketches(items, of, n)], ["id", "a", "b", "size", "bands", "sketch"])
+            yield pa.RecordBatch.from_arrays([batch["id"].slice(first, n), *sums, pa.array(size), lists, sketches(items, of, n, SKETCH_LONGS)], ["id", "a", "b", "size", "bands", "sketch"])
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +148,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     sets = reliable_checkpoint(signed.groupBy("a", "b").agg(F.min(F.struct("id", "size", "bands", "sketch")).alias("s")).select("a", "b", "s.*"))
     buckets = sets.where("size > 0").select("id", "size", F.lit(0).alias("place"), F.explode("bands").alias("band"))
-    classes = linked_classes(buckets, sets.select("id", "sketch"), lambda pairs: similar_pairs(pairs, rows), similar_sizes)
+    classes = linked_classes(buckets, sets.select("id", "sketch"), lambda pairs: similar_pairs(pairs, rows), similar_sizes, SKETCH_LONGS)
 
     nodes = sets.select("a", "b", F.col("id").alias("node")).join(classes, "node", "left").select("a", "b", F.coalesce("component", "node").alias("class_id"))
     found = signed.select("id", "a", "b", "size").join(nodes, ["a", "b"]).select(F.col("id").alias("doc_id"), "class_id", F.col("size").alias("n_shingles"))
