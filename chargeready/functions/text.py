@@ -111,7 +111,7 @@ def title_case(text: Column) -> Column:
         pieces,
         lambda p: F.when(
             p.rlike(_STARTS_CASED),
-            F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
+            F.initcap(p),
         ).otherwise(p),
     )
     # On text of lower-case ASCII letters and spaces only, Spark's initcap gives the

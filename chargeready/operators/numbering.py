@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from chargeready.session import reliable_checkpoint
 
 
+def _in_ranges(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` dealt into ranges of ``order``, with the number of each row's range in ``_part``.
+
+    Range bounds come from a sample, so two shuffles may set them differently. The rows are
+    written with their range after one shuffle, and every later pass reads these. The input
+    is checkpointed before, so that sampling doesn't compute it again.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = reliable_checkpoint(df).repartitionByRange(parts, *order)
+    return reliable_checkpoint(ranged.withColumn("_part", F.spark_partition_id()))
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add the 1-based position of each row in the total order ``order``.
 
@@ -16,13 +28,8 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     (one row per partition). Rows tied on the whole order take their places in
     either order. No task holds more than one range.
 
-    The input is checkpointed first: the range sampler, the numbering and the
-    counts then read it without recomputing what produced it. The range shuffle
-    gets an explicit partition count: adaptive execution does not coalesce such a
-    shuffle, so both uses of it see the same partition ids.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = reliable_checkpoint(df).repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    ranged = _in_ranges(df, order)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )
@@ -48,10 +55,7 @@ def running_totals(df: DataFrame, group: str, order: str, value: str) -> DataFra
     small table with at most one row per range and group. Null groups count as
     one group.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = reliable_checkpoint(df).repartitionByRange(parts, F.col(group), F.col(order)).withColumn(
-        "_part", F.spark_partition_id()
-    )
+    ranged = _in_ranges(df, [F.col(group), F.col(order)])
     local = ranged.withColumn(
         "_local",
         F.sum(value).over(

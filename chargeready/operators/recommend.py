@@ -77,7 +77,8 @@ def spread_requests(requests: DataFrame, rows_per_request: int) -> DataFrame:
 
     The product is many times larger than the request table, so the partition
     count follows the product, not the requests (which adaptive execution would
-    coalesce into a few partitions). The de-duplication reuses this shuffle. The
+    coalesce into a few partitions). Copies are folded before any shuffle, so a request
+    retried without end doesn't fill one task. The
     row count comes from the input table (Parquet answers it from file footers).
     Streams keep their own partitioning.
     """
@@ -86,7 +87,7 @@ def spread_requests(requests: DataFrame, rows_per_request: int) -> DataFrame:
     spark = requests.sparkSession
     n = requests.count()
     parts = max(spark.sparkContext.defaultParallelism, math.ceil(n * max(rows_per_request, 1) / PRODUCT_ROWS_PER_TASK))
-    return dedupe_requests(requests.repartition(parts, "request_id"))
+    return dedupe_requests(requests).repartition(parts, "request_id")
 
 
 def request_intake(requests: DataFrame) -> DataFrame:
@@ -126,7 +127,9 @@ def unmatched_requests(requests: DataFrame, scores: DataFrame) -> DataFrame:
     scored city after trimming white space and folding case; else ``unknown_city``.
     """
     def norm(c):
-        return F.lower(strip_space(c))
+        # Upper case first: letters such as the sharp s fold with their capital form. Without the
+        # empty text between the two, the optimizer would drop the inner one.
+        return F.lower(F.concat(F.upper(strip_space(c)), F.lit("")))
 
     unmatched = dedupe_requests(requests).join(scores.select("city"), "city", "left_anti")
     folded = scores.select(norm(F.col("city")).alias("folded")).distinct().withColumn("hit", F.lit(True))
@@ -367,34 +370,25 @@ def min_viable_budget(grid: DataFrame, scores: DataFrame | None = None) -> DataF
     return scores.select("city").join(found, "city", "left")
 
 
-def affordable_model_counts(
-    requests: DataFrame, catalog: DataFrame, broadcast_row_limit: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def affordable_model_counts(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per distinct request: catalog rows priced within budget, and the cheapest catalog price.
 
-    A checked-size catalog becomes one sorted price array, inlined as a scalar;
-    each request then counts within it, with no join. A larger catalog is
-    counted per distinct budget by a non-equi join instead.
+    Distinct budgets and prices are put into one order, prices first where equal, and
+    a running count of catalog rows over it gives each budget its number. No pairs are made.
     """
     reqs = dedupe_requests(requests).select("request_id", "budget")
-    prices = catalog.where(F.col("price").isNotNull()).select("price")
+    prices = catalog.where(F.col("price").isNotNull()).groupBy("price").agg(F.count(F.lit(1)).alias("rows"))
     cheapest = prices.select(F.min("price")).scalar()
     valid = F.col("budget").isNotNull() & (F.col("budget") > 0)
-    if _row_count(prices) <= broadcast_row_limit:
-        # The sorted prices as one scalar; its size is bounded by the check above.
-        arr = prices.select(F.sort_array(F.collect_list("price"))).scalar()
-        affordable = F.size(F.filter(F.col("prices"), lambda p: p <= F.col("budget"))).cast("long")
-        return reqs.withColumn("prices", arr).select(
-            "request_id", "budget", F.when(valid, affordable).alias("affordable"), cheapest.alias("cheapest_price")
-        )
     budgets = reqs.where(valid).select("budget").distinct()
-    counts = budgets.join(prices, F.col("price") <= F.col("budget")).groupBy("budget").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+
+    def point(value: str, is_budget: int, rows: Column) -> list[Column]:
+        return [F.struct(F.col(value).alias("value"), F.lit(is_budget).alias("is_budget")).alias("at"), rows.cast("long").alias("rows"), F.lit(0).alias("all")]
+
+    points = prices.select(*point("price", 0, F.col("rows"))).union(budgets.select(*point("budget", 1, F.lit(0))))
+    counts = running_totals(points, "all", "at", "rows").where("at.is_budget = 1").select(F.col("at.value").alias("budget"), F.col("cum").alias("n"))
     return reqs.join(counts, "budget", "left").select(
-        "request_id", "budget",
-        F.when(valid, F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("affordable"),
-        cheapest.alias("cheapest_price"),
+        "request_id", "budget", F.when(valid, F.col("n")).cast("long").alias("affordable"), cheapest.alias("cheapest_price")
     )
 
 
@@ -421,10 +415,10 @@ def request_demand_by_city(requests: DataFrame, scores: DataFrame) -> DataFrame:
     over many tasks.
     """
     reqs = dedupe_requests(requests)
-    per_city = reqs.groupBy("city").agg(F.count(F.lit(1)).alias("requests"))
-    counts = reqs.where(F.col("budget").isNotNull()).groupBy("city", "budget").agg(F.count(F.lit(1)).alias("c"))
+    counts = reliable_checkpoint(reqs.groupBy("city", "budget").agg(F.count(F.lit(1)).alias("c")))
+    per_city = counts.groupBy("city").agg(F.sum("c").alias("requests"))
     medians = (
-        running_totals(counts, "city", "budget", "c")
+        running_totals(counts.where(F.col("budget").isNotNull()), "city", "budget", "c")
         .where(F.col("cum") * 2 >= F.col("total"))
         .groupBy("city")
         .agg(F.min("budget").alias("median_budget"))

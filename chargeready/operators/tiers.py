@@ -328,9 +328,9 @@ def _fit(z: DataFrame, cols, k: int, reg_covar: float, tol: float, max_iter: int
             prev[r] = ll
         if all(done):
             break
-    # Each start's likelihood from its last E-step (the usual EM report); the best
-    # start wins, ties to the first.
-    lls = prev
+    # The last step moved the parameters once more, so the starts are compared, and the best one
+    # reported, by the likelihood of what is returned. Ties go to the first.
+    lls = [float(r[-1]) for r in _moments(z, cols, k, np.stack([p[1] for p in params]), [_soft(*p) for p in params])]
     best = int(np.argmax(lls))
     weights, means, covs, alive = params[best]
     return MixtureFit(weights, means, covs, float(lls[best]), n, iters[best], done[best], alive)

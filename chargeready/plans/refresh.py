@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chargeready.operators import cities, recommend, stations, tiers
 from chargeready.plans import publish
 from chargeready.sources.catalog import read_catalog
-from chargeready.sources.register import read_register
+from chargeready.sources.register import apply_missing_cells, read_register, read_register_workbooks
 from chargeready.sources.requests import read_requests
 
 TABLES = ("stations", "stations_enriched", "city_scores", "city_tiers", "recommendations", "verdicts")
@@ -35,19 +35,24 @@ def readiness_refresh(
     requests_path: str,
     out_root: str,
     run_id: str | None = None,
+    register_format: str = "parquet",
 ) -> DataFrame:
     """Run every stage over the inputs, publish the six tables together, return the verdicts.
 
     The catalog falls back to the built-in rows only when ``catalog_path`` does
     not exist. Rerunning over unchanged inputs publishes equal tables (tiers
-    aside, which may settle in another local optimum).
+    aside, which may settle in another local optimum). With ``register_format`` ``"xlsx"``,
+    ``register_path`` is a folder of workbooks.
     """
     run_id = run_id or publish.new_run_id()
 
     def stage(df: DataFrame, name: str) -> DataFrame:
         return spark.read.parquet(publish.write_table(df, out_root, run_id, name))
 
-    station_rows = stage(read_register(spark, register_path), "stations")
+    if register_format not in ("parquet", "xlsx"):
+        raise ValueError(f"unknown register format {register_format!r}; it is parquet or xlsx")
+    read = read_register_workbooks if register_format == "xlsx" else read_register
+    station_rows = stage(apply_missing_cells(read(spark, register_path)), "stations")
     enriched = stage(stations.enrich_stations(station_rows), "stations_enriched")
     scores = stage(cities.city_scores(enriched), "city_scores")
     stage(tiers.city_tiers(scores), "city_tiers")

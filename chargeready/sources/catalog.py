@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargeready.functions.text import missing_cell
+
 CATALOG_SCHEMA = T.StructType([
     T.StructField("model", T.StringType(), False),
     T.StructField("price", T.DoubleType()),
@@ -71,4 +73,7 @@ def read_catalog(spark: SparkSession, path: str, fmt: str | None = None) -> Data
         if exc.getCondition() == "PATH_NOT_FOUND":
             return default_catalog(spark)
         raise
+    if fmt == "csv":
+        # Cells of a CSV file are text as typed, placeholders included.
+        raw = raw.select(*(missing_cell(F.col(f"`{c}`")).alias(c) for c in raw.columns))
     return bind_catalog(raw)

@@ -116,10 +116,8 @@ def test_lower_median_budget(spark, scores):
 def test_affordable_counts(spark):
     cat = catalog(spark, [("A", 100.0, None), ("A", 100.0, None), ("B", 200.0, None), ("C", None, None)])
     reqs = requests(spark, [(1, "X", 150.0), (2, "X", 0.0), (3, "X", 200.0)])
-    for limit in (100, 1):
-        got = {r.request_id: (r.affordable, r.cheapest_price)
-               for r in recommend.affordable_model_counts(reqs, cat, broadcast_row_limit=limit).collect()}
-        assert got == {1: (2, 100.0), 2: (None, 100.0), 3: (3, 100.0)}
+    got = {r.request_id: (r.affordable, r.cheapest_price) for r in recommend.affordable_model_counts(reqs, cat).collect()}
+    assert got == {1: (2, 100.0), 2: (None, 100.0), 3: (3, 100.0)}
 
 
 def test_grid_is_monotone(spark, scores, builtin):
@@ -169,3 +167,11 @@ def test_min_viable_budget_covers_every_city(spark, scores):
     # Jakarta (readiness 87.5): 58.2 at 150, 76.3 at 200. Kota Bogor (5.0): 47.2 at 230, 51.2 at 240, at most 52.5.
     assert got["Jakarta"] == (150.0, 200.0)
     assert got["Kota Bogor"] == (240.0, None)
+
+
+def test_unmatched_city_folds_the_sharp_s(spark):
+    from helpers import requests as request_table
+
+    scores = spark.createDataFrame([("Straße",)], "city string")
+    found = recommend.unmatched_requests(request_table(spark, [(1, "STRASSE ", 300.0)]), scores)
+    assert [r.reason for r in found.collect()] == ["case_or_space"]

@@ -113,3 +113,10 @@ def test_catalog_parquet(spark, sf001):
     cat = read_catalog(spark, os.path.join(sf001, "ev_catalog.parquet"))
     assert cat.columns == ["model", "price", "source"]
     assert cat.count() == 468
+
+
+def test_catalog_csv_placeholders_are_missing(spark, folder):
+    path = os.path.join(folder, "placeholders.csv")
+    with open(path, "w") as f:
+        f.write("model,harga_juta,sumber\nA,N/A,NA\nB,100,-\n")
+    assert [tuple(r) for r in read_catalog(spark, path).collect()] == [("A", None, None), ("B", 100.0, "-")]

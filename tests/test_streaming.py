@@ -117,8 +117,25 @@ def test_register_merge_replay_and_stale_version(spark):
     old = [("w.xlsx", 2, "A", "Fast", "Kota X", None, None, None, t1), ("w.xlsx", 3, "B", "Fast", "Kota X", None, None, None, t1)]
     new = [("w.xlsx", 2, "A2", "Medium", "Kota X", None, None, None, t2)]
     table = os.path.join(tempfile.mkdtemp(prefix="merge-", dir="/tmp"), "stations")
-    merge_register_batch(register_rows(spark, new), 0, table)
-    merge_register_batch(register_rows(spark, new), 0, table)  # replayed batch
-    merge_register_batch(register_rows(spark, old), 1, table)  # an older version arriving late
+    merge_register_batch(register_rows(spark, new), table)
+    merge_register_batch(register_rows(spark, new), table)  # replayed batch
+    merge_register_batch(register_rows(spark, old), table)  # an older version arriving late
     got = [tuple(r) for r in read_stations(spark, table).collect()]
     assert got == [("w.xlsx", 2, "A2", "Medium", "Kota X", None, None, None, t2)]
+
+
+def test_register_merge_survives_parts_and_half_written_appends(spark):
+    import datetime as dt
+
+    from chargeready.streaming.register_merge import compact_stations, merge_register_batch
+    from helpers import register_rows
+
+    # Workbook rows below are made up for the test.
+    rows = [("w.xlsx", n, f"S{n}", "Fast", "Kota X", None, None, None, dt.datetime(2026, 1, 5)) for n in range(2, 6)]
+    root = tempfile.mkdtemp(prefix="merge-", dir="/tmp")
+    table = os.path.join(root, "stations")
+    merge_register_batch(register_rows(spark, rows[:2]), table)  # what a failed append had written
+    merge_register_batch(register_rows(spark, rows), table)  # its replay
+    merge_register_batch(register_rows(spark, rows[2:]), table)  # the same version once more, in part
+    assert sorted(tuple(r) for r in read_stations(spark, table).collect()) == rows
+    assert sorted(tuple(r) for r in compact_stations(spark, table, os.path.join(root, "compact")).collect()) == rows

@@ -93,3 +93,12 @@ def test_admin_prefix_and_segment(spark):
         text.city_by_keyword(F.col("a")).alias("k"),
     ).collect()
     assert [(r.p, r.s, r.k) for r in got] == [("Kota Bau", "Kota Bau-Bau", None), (None, None, None), (None, None, None)]
+
+
+def test_title_form_of_special_letters(spark):
+    from pyspark.sql import functions as F
+
+    from chargeready.functions.text import title_case
+
+    for word, expected in (("ßeta", "Sseta"), ("ǆungla", "ǅungla"), ("ﬁn-ﬁn", "Fin-Fin")):
+        assert spark.range(1).select(title_case(F.lit(word))).first()[0] == expected
