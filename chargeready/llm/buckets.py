@@ -38,7 +38,7 @@ def similar_sizes(size: Column, place: Column, other_size: Column, other_place:
 def _sketches_overlap(size: Column, sketch: Column, other_size: Column, other_sketch: Column, longs: int) -> Column:
     """Each bit that differs stands for an item that only one set has; this bounds the similarity from above."""
     apart = sum((F.bit_count(F.get(sketch, F.lit(i)).bitwiseXOR(F.get(other_sketch, F.lit(i)))) for i in range(longs)), F.lit(0))
-    return size + other_size - apart >= SIMILARITY * (size + other_size + apart) - 1e-9
+    return apart <= (1 - SIMILARITY) / (1 + SIMILARITY) * (size + other_size) + 1e-9
 
 
 def linked_classes(

@@ -90,8 +90,8 @@ def fit_rates(posteriors: DataFrame, targets: list[float], tolerance: float = 1e
     """``posteriors`` with a ``rate`` of at least 0 for each document.
 
     Minimises the squared gaps between expected and wanted domain tokens, from a common rate
-    on. The total is the largest for which no domain needs more tokens than it has, so rates are about 1
-    at most. The gradient is scaled by the domains' overlap, so a step closes all gaps but for the rates that it
+    on. The total is set so that the domain with the largest share gives all its tokens; another domain that has fewer
+    than its share then asks for gives all too. So rates are about 1 at most, and a rare domain never shrinks the mix. The gradient is scaled by the domains' overlap, so a step closes all gaps but for the rates that it
     would take below 0; a few steps settle these. Each step sums a few numbers for each pair of
     domains over all documents, and only these sums reach the driver. Without tokens every rate is 1.
     """
@@ -102,16 +102,20 @@ def fit_rates(posteriors: DataFrame, targets: list[float], tolerance: float = 1e
     if not sum(have):
         return table.withColumn("rate", F.lit(1.0))
     share = np.array(targets) / sum(targets)
-    total = min(h / s for h, s in zip(have, share, strict=True) if s > 0)
-    rate, table = F.col("rate"), table.withColumn("rate", F.lit(total / sum(have)))
+    total = have[int(share.argmax())] / share.max()
+    wanted, last = np.minimum(total * share, have), math.inf
+    rate, table = F.col("rate"), table.withColumn("rate", F.lit(float(wanted.sum() / sum(have))))
     movable = F.when(rate > 0, F.col("tokens")).otherwise(0)
     for _ in range(max_steps):
         sums = table.agg(*(F.sum(F.col("tokens") * rate * x) for x in p), *(F.sum(movable * x * y) for x in p for y in p)).first()
-        gaps = np.array(sums[: len(d)]) - total * share
-        if np.abs(gaps).max() < tolerance * total:
+        gaps = np.array(sums[: len(d)]) - wanted
+        worst = float(np.abs(gaps).max())
+        # Gaps that stand still can't be closed: the posteriors don't tell these domains apart.
+        if worst < tolerance * total or worst > 0.99 * last:
             break
+        last = worst
         overlap = np.array(sums[len(d) :]).reshape(len(d), len(d))
-        slope = np.linalg.solve(overlap + 1e-9 * (1 + np.trace(overlap)) * np.eye(len(d)), gaps)
+        slope = np.linalg.pinv(overlap, rcond=1e-5, hermitian=True) @ gaps
         table = reliable_checkpoint(table.withColumn("rate", F.greatest(F.lit(0.0), rate - sum((x * float(s) for x, s in zip(p, slope, strict=True)), F.lit(0.0)))))
     return table
 
