@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeready.llm.components import connected_components
+from chargeready.llm.frames import broadcast_if_small
 from chargeready.llm.texts import U64
 from chargeready.session import reliable_checkpoint, ship_by_value
 
@@ -50,8 +51,8 @@ def linked_classes(
     ``may_match`` tells from two members' sizes and places whether they can be similar, and ``verify`` returns
     those pairs ``(x, y)`` that are.
     """
-    shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = reliable_checkpoint(buckets.join(shared, "band"))
+    shared = reliable_checkpoint(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
+    members = reliable_checkpoint(buckets.join(broadcast_if_small(shared), "band"))
     hubs = members.groupBy("band").agg(F.min(F.struct("id", "size", "place")).alias("hub"))
     c = F.col
     spokes = members.join(hubs, "band").where((c("id") != c("hub.id")) & may_match(c("size"), c("place"), c("hub.size"), c("hub.place")))

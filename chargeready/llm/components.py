@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from chargeready.session import reliable_checkpoint
 
 
+# Links that one task handles: 16 MB. Small graphs then need no shuffles in their many short rounds.
+LINKS_PER_TASK = 1_000_000
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every linked node; the component is its smallest node.
 
@@ -22,17 +26,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     seen = _checksum(edges)
     while seen[0]:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        edges = edges.coalesce(seen[0] // LINKS_PER_TASK + 1)
+        both = _pairs(edges, ("u", "v"), ("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         larger = both.where("v > u").join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        tied = larger.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = reliable_checkpoint(tied.union(least).distinct())
+        edges = reliable_checkpoint(_pairs(larger.join(least, "u"), ("v", "m"), ("u", "m")).where("u != v").distinct())
         now = _checksum(edges)
         if now == seen:
             break
         seen = now
-    return edges.union(edges.select("v", "v").distinct()).toDF("node", "component")
+    return _pairs(edges, ("u", "v"), ("v", "v")).distinct().toDF("node", "component")
+
+
+def _pairs(df: DataFrame, *columns: tuple[str, str]) -> DataFrame:
+    """``(u, v)``: of each row one pair for each two columns named."""
+    return df.select(F.inline(F.array(*(F.struct(F.col(u).alias("u"), F.col(v).alias("v")) for u, v in columns))))
 
 
 def _checksum(edges: DataFrame) -> tuple:

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeready.llm.buckets import SIMILARITY, linked_classes, similar_sizes, sketches
+from chargeready.llm.frames import broadcast_if_small
 from chargeready.llm.near_dedup import wanted_texts
-from chargeready.llm.texts import ALNUM, U64, groups, mix, salt, shingle_hashes, span_hashes, text_chunks, word_spans
+from chargeready.llm.texts import ALNUM, U64, mix, salt, shingle_hashes, span_hashes, text_chunks, word_spans
 from chargeready.session import reliable_checkpoint, ship_by_value
 
 SHINGLE = 5
@@ -26,8 +27,8 @@ SKETCH_LONGS = 4
 RARITY_BUCKETS = 1 << 16
 
 
-def line_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct shingles of each line of a chunk with their line, and the text and number of each line."""
+def line_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each line of a chunk its text, its number there, a key that equal lines share, and how many distinct shingles it has; then all these, line by line, as 32-bit hashes."""
     breaks = np.flatnonzero(data == 10)
     # A line runs from a text's start or a line break to the next one.
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(breaks, bounds)) + 1)
@@ -36,8 +37,12 @@ def line_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     starts, ends, _ = word_spans(data, bounds, ALNUM)
     first = np.searchsorted(starts, np.append(begin, len(data)))
     found, line = shingle_hashes(span_hashes(data, starts, ends), first, SHINGLE)
-    order, at = groups(line, found)
-    return found[order][at], line[order][at], text, number
+    total = np.concatenate([np.zeros(1, U64), np.cumsum(mix(found + salt(3)))])
+    last = np.cumsum(np.bincount(line, minlength=len(text)))
+    key = total[last] - total[np.concatenate([[0], last[:-1]])]
+    packed = np.sort(line.astype(U64) << U64(32) | found >> U64(32))
+    packed = packed[np.diff(packed, prepend=~packed[:1]) != 0]
+    return text, number, key, np.bincount((packed >> U64(32)).astype(np.int64), minlength=len(text)), packed.astype(np.uint32)
 
 
 def prefix_size(size: np.ndarray) -> np.ndarray:
@@ -51,73 +56,62 @@ def places_match(size: Column, place: Column, other_size: Column, other_place: C
     return similar_sizes(size, place, other_size, other_place) & (most >= SIMILARITY / (1 + SIMILARITY) * (size + other_size) - 1e-9)
 
 
+def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values.view(np.int32)))
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, data, bounds in text_chunks(batch["text"]):
+            text, number, key, size, items = line_sets(data, bounds)
+            columns = [batch["id"].take(pa.array(text + first)), pa.array(number.astype(np.int32)), pa.array(key.view(np.int64)), _lists(size, items)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "id", "items"]).filter(pa.array(size > 0))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(RARITY_BUCKETS, np.int64)
     for batch in batches:
-        for _, data, bounds in text_chunks(batch["text"]):
-            total += np.bincount((line_sets(data, bounds)[0] % U64(RARITY_BUCKETS)).astype(np.int64), minlength=RARITY_BUCKETS)
+        total += np.bincount(batch["items"].flatten().to_numpy().view(np.uint32) % RARITY_BUCKETS, minlength=RARITY_BUCKETS)
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sides = []
-        for column in ("text_a", "text_b"):
-            for first, data, bounds in text_chunks(batch[column], 1 << 62):
-                starts, ends, begin = word_spans(data, bounds, ALNUM)
-                found, text = shingle_hashes(span_hashes(data, starts, ends), begin, SHINGLE)
-                order, at = groups(text, found)
-                sides.append((text[order][at], found[order][at]))
-        pair, item = (np.concatenate(x) for x in zip(*sides, strict=True))
-        order, at = groups(pair, item)
-        both = np.bincount(pair[order][at], np.diff(np.append(at, len(order))) == 2, len(batch))
-        every = np.bincount(pair[order][at], minlength=len(batch))
-        yield batch.select(["x", "y"]).filter(pa.array((every > 0) & (both >= SIMILARITY * every - 1e-9)))
-
-
 def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, line, class``: every line with a word, numbered from 0 in its text, and its class of similar lines."""
     rows = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    counts = rows.select("text").mapInArrow(_count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    lines = reliable_checkpoint(rows.mapInArrow(_split, "doc_id long, line int, id long, items array<int>"))
+    counts = lines.select("items").mapInArrow(_count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     rarity = np.zeros(RARITY_BUCKETS, np.int64)
     rarity[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(rarity)
+    rank = np.empty(RARITY_BUCKETS, np.uint16)
+    rank[np.argsort(rarity, kind="stable")] = np.arange(RARITY_BUCKETS)
+    shared = docs.sparkSession.sparkContext.broadcast(rank)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, bounds in text_chunks(batch["text"]):
-                items, line, text, number = line_sets(data, bounds)
-                n = len(text)
-                size = np.bincount(line, minlength=n)
-                key = np.zeros(n, U64)
-                np.add.at(key, line, mix(items + salt(3)))
-                order = np.lexsort((items, shared.value[(items % U64(RARITY_BUCKETS)).astype(np.int64)], line))
-                place = np.arange(len(items)) - np.repeat(np.cumsum(size) - size, size)
-                own = place < prefix_size(size)[line]
-                ends = np.concatenate([[0], np.cumsum(np.bincount(line[own], minlength=n))]).astype(np.int32)
-                # 32 bits do: a chance match only adds a pair to compare.
-                prefix = pa.ListArray.from_arrays(pa.array(ends), pa.array((items[order][own] >> U64(32)).astype(np.uint32).view(np.int32)))
-                columns = [batch["id"].take(pa.array(text + first)), pa.array(number.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(size.astype(np.int32)), prefix, sketches(items, line, n, SKETCH_LONGS)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "id", "size", "prefix", "sketch"]).filter(pa.array(size > 0))
-
-    lines = reliable_checkpoint(rows.mapInArrow(prefixes, "doc_id long, line int, id long, size int, prefix array<int>, sketch array<long>"))
-    # Equal sets are one node; its first line stands for it.
-    sets = reliable_checkpoint(lines.groupBy("id").agg(F.min(F.struct("doc_id", "line", "size", "prefix", "sketch")).alias("s")).select("id", "s.*"))
+        for whole in batches:
+            for first in range(0, len(whole), 1 << 16):
+                batch = whole.slice(first, 1 << 16)
+                size = batch["items"].value_lengths().to_numpy().astype(np.int64)
+                items = batch["items"].flatten().to_numpy().view(np.uint32)
+                # Line, rarity and item in one number: one sort puts each line's rarest items first.
+                line = np.repeat(np.arange(len(size)), size)
+                packed = np.sort(line.astype(U64) << U64(48) | shared.value[items % RARITY_BUCKETS].astype(U64) << U64(32) | items)
+                own = np.arange(len(items)) - np.repeat(np.cumsum(size) - size, size) < prefix_size(size)[line]
+                columns = [batch["id"], pa.array(size.astype(np.int32)), _lists(prefix_size(size), packed[own].astype(np.uint32)), sketches(items.astype(U64), line, len(size), SKETCH_LONGS)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "size", "prefix", "sketch"])
+
+    # Equal lines are one node.
+    sets = reliable_checkpoint(lines.select("id", "items").mapInArrow(prefixes, "id long, size int, prefix array<int>, sketch array<long>").dropDuplicates(["id"]))
     buckets = sets.select("id", "size", F.posexplode("prefix").alias("place", "band"))
-    first = sets.select("id", "doc_id", "line")
 
     def verify(pairs: DataFrame) -> DataFrame:
-        wanted = reliable_checkpoint(first.join(pairs.select(F.col("x").alias("id")).union(pairs.select("y")).distinct(), "id"))
-        found = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("id", "line")).alias("lines"))
-        texts = rows.select(F.col("id").alias("doc_id"), "text").join(found, "doc_id").select(F.split("text", "\n").alias("t"), F.explode("lines").alias("l"))
-        texts = texts.select("l.id", F.get("t", F.col("l.line")).alias("text"))
-        texts = wanted_texts(pairs, texts)
-        return reliable_checkpoint(pairs.join(texts.toDF("x", "text_a"), "x").join(texts.toDF("y", "text_b"), "y").mapInArrow(_similar, "x long, y long"))
+        items = wanted_texts(pairs, lines.select("id", "items"))
+        full = pairs.join(items.toDF("x", "a"), "x").join(items.toDF("y", "b"), "y")
+        both = F.size(F.array_intersect("a", "b"))
+        return reliable_checkpoint(full.where(both >= SIMILARITY * (F.size("a") + F.size("b") - both) - 1e-9).select("x", "y"))
 
     classes = linked_classes(buckets, sets.select("id", "sketch"), verify, places_match, SKETCH_LONGS)
-    named = sets.select("id").join(classes, F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("class"))
-    return lines.select("doc_id", "line", "id").join(named, "id").select("doc_id", "line", "class")
+    return lines.select("doc_id", "line", "id").join(classes, F.col("id") == F.col("node"), "left").select("doc_id", "line", F.coalesce("component", "id").alias("class"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -129,11 +123,17 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     lines = reliable_checkpoint(line_classes(docs, id_col, text_col))
     kept = lines.groupBy("class").agg(F.min(F.struct("doc_id", "line")).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
-    removed = lines.join(kept, "class").where(F.struct("doc_id", "line") != F.col("kept")).groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("t")).join(removed, F.col("id") == F.col("doc_id"), "left")
+    removed = reliable_checkpoint(lines.join(kept, "class").where(F.struct("doc_id", "line") != F.col("kept")).select("doc_id", "line"))
+    gone = broadcast_if_small(removed.groupBy("doc_id").agg(F.collect_set("line").alias("gone")), counted=removed)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("t")).join(gone, F.col("id") == F.col("doc_id"), "left")
     split = F.split("t", "\n")
-    left = F.when(F.col("gone").isNull(), F.col("t")).otherwise(F.array_join(F.filter(split, lambda _, i: ~F.array_contains("gone", i)), "\n"))
-    return rows.select(F.col("id").alias("doc_id"), left.alias("text"), F.coalesce(F.size(split), F.lit(0)).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))
+
+    def left(parts: Column) -> Column:
+        return F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone"), lambda i: F.get(parts, i)), "\n")
+
+    # The one-element array has the text split once, not for each line.
+    text = F.when(F.col("gone").isNull(), F.col("t")).otherwise(F.get(F.transform(F.array(split), left), F.lit(0)))
+    return rows.select(F.col("id").alias("doc_id"), text.alias("text"), F.coalesce(F.size(split), F.lit(0)).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))
 
 
 ship_by_value(__name__)

@@ -63,9 +63,9 @@ BASE = 0xD1342543DE82EF95
 
 
 def _powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, U64)
-    out[:1] = 1
-    return np.cumprod(out)
+    low, high = np.full(1024, base, U64), np.full(count // 1024 + 1, pow(base, 1024, 1 << 64), U64)
+    low[0] = high[0] = 1
+    return np.multiply.outer(np.cumprod(high), np.cumprod(low)).reshape(-1)[:count]
 
 
 def word_spans(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
