@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeready.functions import scoring
-from chargeready.functions.text import strip_space
+from chargeready.functions.text import PY_SPACE, strip_space
 from chargeready.operators.numbering import number_rows, running_totals
 from chargeready.session import reliable_checkpoint
 
@@ -145,6 +145,23 @@ def unmatched_requests(requests: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def city_suggestions(unmatched: DataFrame, scores: DataFrame) -> DataFrame:
+    """For every typed city name without an answer, the scored city with the fewest edits to it.
+
+    Case and white space don't count. Among equally close cities the one with most stations wins, then the first
+    by name. Every distinct name is compared with every city, since the nearest may be any of them; only the best
+    match of a name is kept on the way. Missing and blank names get no row.
+    """
+    def plain(c):
+        return F.regexp_replace(F.lower(strip_space(c)), PY_SPACE + "+", " ")
+
+    typed = unmatched.groupBy("city").agg(F.count("*").alias("requests")).withColumn("typed", plain(F.col("city"))).where("typed != ''")
+    cities = scores.select(F.col("city").alias("suggestion"), "station_count", plain(F.col("city")).alias("plain"))
+    rank = F.struct(F.levenshtein("typed", "plain").alias("distance"), -F.col("station_count"), "suggestion")
+    best = typed.select("typed").distinct().crossJoin(cities).groupBy("typed").agg(F.min(rank).alias("best"))
+    return typed.join(best, "typed").select("city", "requests", "best.suggestion", "best.distance")
+
+
 def _row_count(df: DataFrame) -> int:
     # The proven size of a side that may be broadcast; callers compare it with their limit.
     return df.count()

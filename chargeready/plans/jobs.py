@@ -13,7 +13,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargeready.operators import cities, recommend, stations, tiers
+from chargeready.operators import cities, history, recommend, stations, tiers
 from chargeready.sources.catalog import read_catalog
 from chargeready.sources.register import read_register, select_register_columns
 from chargeready.sources.requests import read_requests
@@ -130,6 +130,16 @@ def workbook_versions(spark, tables_dir):
     return stations.workbook_versions(load_raw_register(spark, tables_dir))
 
 
+def station_history(spark, tables_dir):
+    """Every state of every station row over all versions of its workbook, with its period."""
+    return history.station_history(load_register(spark, tables_dir))
+
+
+def readiness_history(spark, tables_dir):
+    """City scores at the end of every month, from the register as it was known then."""
+    return history.readiness_history(load_register(spark, tables_dir))
+
+
 def coordinate_issues(spark, tables_dir):
     """Per workbook version: rows whose position is missing, zero, swapped or out of range."""
     return stations.coordinate_issues(load_raw_register(spark, tables_dir))
@@ -268,6 +278,12 @@ def unmatched_requests(spark, tables_dir):
     return recommend.unmatched_requests(load_requests(spark, tables_dir), load_scores(spark, tables_dir))
 
 
+def city_suggestions(spark, tables_dir):
+    """The scored city that was probably meant by each typed city name without an answer."""
+    scores = load_scores(spark, tables_dir)
+    return recommend.city_suggestions(recommend.unmatched_requests(load_requests(spark, tables_dir), scores), scores)
+
+
 def budget_scores(spark, tables_dir):
     """Budget score of every requested budget against every catalog price."""
     return recommend.budget_scores(load_requests(spark, tables_dir), load_catalog(spark, tables_dir))
