@@ -1,10 +1,9 @@
-"""Score texts with an n-gram language model held as a weighted backoff automaton.
+"""Score texts with an n-gram language model, a weighted backoff automaton.
 
-The vocabulary is counted exactly and stays in Spark. Frequent words and the strongest
-n-grams over them form the automaton that every task holds: a state is a context, an arc
-carries the log probability of the next word, and a failure arc the backoff weight towards the
-next shorter context. One pass over a text follows the arcs; the unigram terms of
-rarer words come from a join with the vocabulary.
+Its states are the n-grams that words follow. An arc carries the log probability of the next word, and a failure arc
+the backoff weight towards the next shorter context. The weight of a text's path is a sum over
+the n-grams in the text: each adds what it changes against the path that knows only shorter ones. So the automaton
+needs no single place: all of it is a Spark table, its commonest part is held by every task, and the rest comes from a join.
 
 Probabilities use absolute discounting with interpolation, so they sum to one over the
 vocabulary and one unknown word.
@@ -12,22 +11,25 @@ vocabulary and one unknown word.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeready.llm.texts import NOT_SPACE, U64, salt, span_hashes, text_chunks, word_spans
+from chargeready.llm.frames import broadcast_if_small
+from chargeready.llm.texts import BASE, NOT_SPACE, U64, mix, salt, span_hashes, text_chunks, word_spans
 from chargeready.session import reliable_checkpoint, ship_by_value
 
-# Size bounds of what each task holds: words looked up without a join, words that n-grams are made of, and n-grams of each order.
-FREQUENT_WORDS = 1 << 17
-GRAM_WORDS = 1 << 11
-GRAMS_BY_ORDER = {2: 1 << 17, 3: 1 << 16}
+ORDER = 3
 MIN_GRAM_COUNT = 3
 DISCOUNT = 0.75
+# How many words and n-grams each task holds. All others are looked up by a join, with the same result.
+FREQUENT = 1 << 19
+# Bits of the filter that spares n-grams that can't be in the model the shuffle. A full filter spares none and loses none.
+FILTER_BITS = 26
 END = salt(1_000_003).view(np.int64)
 MERGE_AT = 1 << 21
 
@@ -38,23 +40,118 @@ def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.insert(span_hashes(data, starts, ends).view(np.int64), first[1:], END), first + np.arange(len(first))
 
 
-def tally(batches: Iterator[pa.RecordBatch], keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Sum up a task's keys before they are shuffled."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+def joined(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """Keys of n-grams, from the keys of all their words but the last and of all but the first."""
+    return mix(head.view(U64) * U64(BASE) + tail.view(U64)).view(np.int64)
 
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        every, inverse = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-        return every, np.bincount(inverse, np.concatenate([n for _, n in held])).astype(np.int64)
 
-    for batch in batches:
-        for _, data, bounds in text_chunks(batch["text"]):
-            held.append(np.unique(keys(*tokens(data, bounds)), return_counts=True))
-        if sum(len(k) for k, _ in held) > MERGE_AT:
-            held = [merged()]
-            if len(held[0][0]) > MERGE_AT // 2:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in held.pop()], ["key", "n"])
-    if held:
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], ["key", "n"])
+def grams(words: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place, head and tail of every n-gram inside a text. An end token closes its text; no n-gram goes on from it."""
+    keys, whole = words, words != END
+    for _ in range(order - 2):
+        keys, whole = joined(keys[:-1], keys[1:]), whole[:-1] & whole[1:]
+    at = np.flatnonzero(whole[:-1])
+    return at, keys[at], keys[at + 1]
+
+
+def may_have(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key's bit is set in the filter."""
+    bit = keys.view(U64) >> U64(64 - FILTER_BITS)
+    return (bits[bit >> U64(6)] >> (bit & U64(63)) & U64(1)).astype(bool)
+
+
+def filter_of(table: DataFrame) -> np.ndarray:
+    """A filter with the bits of all keys of a table."""
+    bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    rows = table.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toArrow()
+    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
+    return bits.view(U64)
+
+
+def count(docs: DataFrame, text_col: str, order: int, bits: np.ndarray | None = None) -> DataFrame:
+    """``key, head, tail, n`` of the n-grams of one order: all words, or the longer ones seen ``MIN_GRAM_COUNT`` times.
+
+    ``bits`` has the n-grams one word shorter that were seen so often; no other one is part of a longer one that was.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sum up a task's n-grams before they are shuffled."""
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def merged() -> tuple[np.ndarray, ...]:
+            key, head, tail, n = (np.concatenate(x) for x in zip(*held, strict=True))
+            every, first, inverse = np.unique(key, return_index=True, return_inverse=True)
+            return every, head[first], tail[first], np.bincount(inverse, n).astype(np.int64)
+
+        def batch_of(key: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["head", "tail", "n"])
+
+        for batch in batches:
+            for _, data, bounds in text_chunks(batch["text"]):
+                words, _ = tokens(data, bounds)
+                if order == 1:
+                    key = tail = words
+                    head = np.zeros(len(words), np.int64)
+                else:
+                    _, head, tail = grams(words, order)
+                    kept = may_have(shared.value, head) & may_have(shared.value, tail)
+                    head, tail = head[kept], tail[kept]
+                    key = joined(head, tail)
+                every, first, n = np.unique(key, return_index=True, return_counts=True)
+                held.append((every, head[first], tail[first], n))
+            if sum(len(x[0]) for x in held) > MERGE_AT:
+                held = [merged()]
+                if len(held[0][0]) > MERGE_AT // 2:
+                    yield batch_of(*held.pop())
+        if held:
+            yield batch_of(*merged())
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("key", pa.array(joined(batch["head"].to_numpy(), batch["tail"].to_numpy())))
+
+    rows = docs.select(F.col(text_col).alias("text")).mapInArrow(tally, "head long, tail long, n long").groupBy("head", "tail").agg(F.sum("n").alias("n"))
+    if order == 1:
+        return reliable_checkpoint(rows.select(F.col("tail").alias("key"), "n"))
+    return reliable_checkpoint(rows.where(F.col("n") >= MIN_GRAM_COUNT).mapInArrow(keyed, "head long, tail long, n long, key long"))
+
+
+def automaton(vocabulary: DataFrame, longer: list[DataFrame], total: int, discount: float) -> DataFrame:
+    """``key, n, order, arc, fail``: what each word or n-gram adds to the log10 probability of its last word, and of the word after it.
+
+    ``vocabulary`` has ``key, n``; ``longer`` has ``key, head, tail, n`` for each order from 2 on.
+    """
+    level = vocabulary.select("key", "n", ((F.col("n") - discount) / max(total, 1)).alias("p")).withColumn("gain", F.log10("p"))
+    parts = []
+    for order, table in enumerate(longer, 1):
+        # An n-gram is no commoner than its parts.
+        parts_of = broadcast_if_small(reliable_checkpoint(level.where(F.col("n") >= MIN_GRAM_COUNT)))
+        heads, tails = parts_of.select(F.col("key").alias("head"), F.col("n").alias("context")), parts_of.select(F.col("key").alias("tail"), F.col("p").alias("shorter"))
+        found = table.join(heads, "head").join(tails, "tail")
+        # What the known next words leave of a context's probability goes to the next shorter context.
+        left = reliable_checkpoint(found.groupBy("head").agg(((F.max("context") - F.sum(F.col("n") - DISCOUNT)) / F.max("context")).alias("left")))
+        parts.append(level.join(broadcast_if_small(left), F.col("key") == F.col("head"), "left").select(
+            "key", "n", F.lit(order).alias("order"), F.col("gain").alias("arc"), F.coalesce(F.log10("left"), F.lit(0.0)).alias("fail")
+        ))
+        lower = F.col("left") * F.col("shorter")
+        found = found.join(broadcast_if_small(left), "head").select("key", "n", ((F.col("n") - DISCOUNT) / F.col("context") + lower).alias("p"), lower.alias("lower"))
+        level = reliable_checkpoint(found.select("key", "n", "p", F.log10(F.col("p") / F.col("lower")).alias("gain")))
+    parts.append(level.select("key", "n", F.lit(len(longer) + 1).alias("order"), F.col("gain").alias("arc"), F.lit(0.0).alias("fail")))
+    return reduce(DataFrame.union, parts)
+
+
+def commonest(model: DataFrame, most: int) -> DataFrame:
+    """The rows with the highest counts, ``most`` at most; rows of about equal counts are in or out together."""
+    level = F.floor(8 * F.log2("n"))
+    room, least = most, None
+    for at, rows in sorted(model.groupBy(level.alias("level")).count().collect(), reverse=True):
+        room -= rows
+        if room < 0:
+            break
+        least = at
+    return model.where(level >= least) if least is not None else model.where("false")
 
 
 def places(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -65,151 +162,71 @@ def places(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == keys, at, -1)
 
 
-def gram_keys(words: np.ndarray, grams: list[np.ndarray], order: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """Keys of the n-grams of a chunk whose first and last ``order - 1`` words are both among the kept ones.
-
-    The key of an n-gram is the place of its first words among the kept ones times ``GRAM_WORDS``, plus its last word.
-    """
-
-    def keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        word = places(words, hashes)
-        # An end token closes its text; no n-gram goes on from it.
-        last, closed = word, hashes == END
-        for kept in [*grams, None]:
-            before, ended = np.concatenate([[-1], last[:-1]]), np.concatenate([[True], closed[:-1]])
-            found = (before >= 0) & (word >= 0) & (last >= 0) & ~ended
-            key = np.where(found, before * GRAM_WORDS + word, -1)
-            if kept is None:
-                return key[found]
-            last = np.where(found, places(kept, key), -1)
-        return key
-
-    return keys
-
-
-def count(docs: DataFrame, text_col: str, keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    rows = docs.select(F.col(text_col).alias("text")).mapInArrow(lambda batches: tally(batches, keys), "key long, n long")
-    return rows.groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def strongest(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``most`` commonest keys, sorted, with their counts."""
-    rows = counts.orderBy(F.desc("n"), "key").limit(most).toArrow()
-    key, n = rows["key"].to_numpy(), rows["n"].to_numpy()
-    order = np.argsort(key)
-    return key[order], n[order]
-
-
-def automaton(words: np.ndarray, counts: np.ndarray, total: float, discount: float, grams: list[np.ndarray], gram_counts: list[np.ndarray]) -> tuple[dict, list, list]:
-    """Arcs ``{state * GRAM_WORDS + word: (next state, log10 p)}``, failure states and failure weights."""
-    p = (counts - discount) / total
-    arcs = {w: [0, x] for w, x in enumerate(p.tolist())}
-    fail, weight = [0], [0.0]
-    # States of the contexts of the order in hand, by the place of the context, and their counts.
-    state_of: dict[int, int] = {}
-    before_keys, before_counts = np.arange(len(words)), counts
-    path = {k: k for k in range(len(words))}  # the arc that leads to a context
-    for keys, n in zip(grams, gram_counts, strict=True):
-        context, word = keys // GRAM_WORDS, keys % GRAM_WORDS
-        share = (n - DISCOUNT) / before_counts[context]
-        mass = np.bincount(context, share, len(before_keys))
-        next_path = {}
-        for c in np.unique(context).tolist():
-            state = len(fail)
-            arc = arcs[path[c]]
-            # The context less its first word: where the arc led when only shorter contexts had states.
-            fail.append(arc[0])
-            weight.append(max(1 - float(mass[c]), 1e-9))
-            arc[0] = state
-            state_of[c] = state
-        for k, (c, w, s) in enumerate(zip(context.tolist(), word.tolist(), share.tolist(), strict=True)):
-            state = state_of[c]
-            # Interpolate with the next shorter context that knows the word.
-            back, lower = fail[state], weight[state]
-            while back * GRAM_WORDS + w not in arcs:
-                lower *= weight[back]
-                back = fail[back]
-            shorter = arcs[back * GRAM_WORDS + w]
-            arcs[state * GRAM_WORDS + w] = [shorter[0], s + lower * shorter[1]]
-            next_path[k] = state * GRAM_WORDS + w
-        path, before_keys, before_counts, state_of = next_path, keys, n, {}
-    return {k: (s, float(np.log10(x))) for k, (s, x) in arcs.items()}, fail, [0.0, *np.log10(weight[1:]).tolist()]
-
-
-def walk(words: list[int], arcs: dict, fail: list[int], weight: list[float]) -> float:
-    """Log probability of a text from its n-gram words, left to right; a word below 0 adds only what failing down to the root costs."""
-    state, total = 0, 0.0
-    for w in words:
-        while state and (w < 0 or state * GRAM_WORDS + w not in arcs):
-            total += weight[state]
-            state = fail[state]
-        if w >= 0:
-            state, p = arcs[state * GRAM_WORDS + w]
-            total += p
-    return total
-
-
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row of ``docs``: ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
 
-    ``score`` is the log10 probability of the text with its end under the model learned from all texts of ``training``;
+    ``score`` is the log10 probability of the text with its end under the model learned from all texts of ``training``,
+    with every n-gram of up to three words that they have three times or more;
     ``base_score`` that under a unigram model with 0.5 added to each count. ``n_known`` counts tokens that occur in the
     training texts. A null text is an empty one: its end alone is scored. Repeated rows are scored, and learned from, each.
     Without a training row every token is unknown.
     """
-    vocabulary = reliable_checkpoint(count(training, text_col, lambda hashes, bounds: hashes))
+    vocabulary = count(training, text_col, 1)
     n, v, once, twice = vocabulary.agg(F.sum("n"), F.count("*"), F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))).first()
     n = n or 0
     discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-    frequent, counts = strongest(vocabulary, FREQUENT_WORDS)
-    words, word_counts = strongest(vocabulary, GRAM_WORDS)
-    grams: list[np.ndarray] = []
-    gram_counts: list[np.ndarray] = []
-    for order, most in GRAMS_BY_ORDER.items():
-        keys, found = strongest(count(training, text_col, gram_keys(words, list(grams), order)).where(F.col("n") >= MIN_GRAM_COUNT), most)
-        grams.append(keys)
-        gram_counts.append(found)
+    longer: list[DataFrame] = []
+    bits = filter_of(vocabulary.where(F.col("n") >= MIN_GRAM_COUNT))
+    for order in range(2, ORDER + 1):
+        longer.append(count(training, text_col, order, bits))
+        bits = bits | filter_of(longer[-1])
     unknown = float(np.log10(discount * v / n)) if n else 0.0
     base = float(np.log10(n + 0.5 * (v + 1)))
-    model = (frequent, counts, words, *automaton(words, word_counts, n, discount, grams, gram_counts))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    word = F.col("order") == 1
+    model = reliable_checkpoint(automaton(vocabulary, longer, n, discount).select(
+        "key", "n", word.cast("double").alias("known"), F.when(word, F.log10(F.col("n") + 0.5) - base).otherwise(0.0).alias("base"), (F.col("arc") + F.col("fail")).alias("weight")
+    ))
+    sums = ["known", "base", "weight"]
+    held = commonest(model, FREQUENT).toArrow()
+    order = np.argsort(held["key"].to_numpy())
+    shared = docs.sparkSession.sparkContext.broadcast((bits, *(held[c].to_numpy()[order] for c in ["key", *sums])))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, counts, words, arcs, fail, weight = shared.value
-        log_counts = np.log10(counts + 0.5) - base
-        log_p = np.log10((counts - discount) / max(n, 1))
-        log_p[places(frequent, words)] = 0  # the automaton has these
+        bits, frequent, *values = shared.value
         for batch in batches:
             for first, data, bounds in text_chunks(batch["text"]):
-                hashes, begin = tokens(data, bounds)
-                at = places(frequent, hashes)
-                known = at >= 0
+                words, begin = tokens(data, bounds)
                 size = np.diff(begin)
                 text = np.repeat(np.arange(len(size)), size)
-                total = lambda x: np.bincount(text[known], x[at[known]], len(size))
-                gram_words = places(words, hashes).tolist()
-                walked = [walk(gram_words[a:b], arcs, fail, weight) for a, b in zip(begin[:-1].tolist(), begin[1:].tolist(), strict=True)]
-                rare = ~known
-                ends = np.concatenate([[0], np.cumsum(np.bincount(text[rare], minlength=len(size)))]).astype(np.int32)
+                keys, owners = [words], [text]
+                for k in range(2, ORDER + 1):
+                    at, head, tail = grams(words, k)
+                    key = joined(head, tail)
+                    kept = may_have(bits, key)
+                    keys.append(key[kept])
+                    owners.append(text[at[kept]])
+                key, owner = np.concatenate(keys), np.concatenate(owners)
+                at = places(frequent, key)
+                found = at >= 0
+                rare = np.flatnonzero(~found)
+                rare = rare[np.argsort(owner[rare], kind="stable")]
+                ends = np.concatenate([[0], np.cumsum(np.bincount(owner[rare], minlength=len(size)))]).astype(np.int32)
                 columns = [
-                    batch["id"].slice(first, len(size)), pa.array(size.astype(np.int64)), pa.array(np.bincount(text[known], minlength=len(size)).astype(np.int64)),
-                    pa.array(total(log_counts)), pa.array(total(log_p) + walked), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[rare])),
+                    batch["id"].slice(first, len(size)), pa.array(size.astype(np.int64)), *(pa.array(np.bincount(owner[found], x[at[found]], len(size))) for x in values),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(key[rare])),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", *sums, "rare"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     scored = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        score, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+        score, f"doc_id {kind}, n_tokens long, known double, base double, weight double, rare array<long>"
     )
     scored = reliable_checkpoint(scored.withColumn("row", F.monotonically_increasing_id()))
-    rare = scored.select("row", F.explode("rare").alias("key")).join(vocabulary, "key", "left")
-    rare = rare.groupBy("row").agg(
-        F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5) - base).alias("b"),
-        F.sum(F.when(F.col("n").isNull(), unknown).otherwise(F.log10((F.col("n") - discount) / max(n, 1)))).alias("s"),
-    )
+    rare = scored.select("row", F.explode("rare").alias("key")).join(model, "key").groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in sums))
+    known, of_base, weight = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0)) for c in sums)
     return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("b", F.lit(0.0))).alias("base_score"), (F.col("score") + F.coalesce("s", F.lit(0.0))).alias("score"),
+        "doc_id", "n_tokens", known.cast("long").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
+        (of_base + (F.col("n_tokens") - known) * (float(np.log10(0.5)) - base)).alias("base_score"), (weight + (F.col("n_tokens") - known) * unknown).alias("score"),
     )
 
 

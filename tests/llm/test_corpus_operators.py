@@ -166,8 +166,7 @@ def test_model_probabilities_sum_to_one_and_counts_are_exact(spark, monkeypatch)
     training = docs.where("doc_id < 60")
     counts = Counter(w for _, t in rows[:60] for w in [*t.lower().split(), None])
     total, kinds = sum(counts.values()), len(counts)
-    monkeypatch.setattr(lm_scoring, "FREQUENT_WORDS", 8)  # some words take the way of the join
-    monkeypatch.setattr(lm_scoring, "GRAM_WORDS", 8)
+    monkeypatch.setattr(lm_scoring, "FREQUENT", 8)  # most words and n-grams take the way of the join
     for r in lm_scoring.score_texts(docs, training).collect():
         own = [*(rows[r.doc_id][1] or "").lower().split(), None]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), total)
@@ -180,17 +179,48 @@ def test_model_probabilities_sum_to_one_and_counts_are_exact(spark, monkeypatch)
     assert len(scores) == len(openings) * (kinds + 1)
 
 
-def test_backoff_automaton_is_a_distribution():
-    import numpy as np
+def test_model_has_every_ngram_seen_often_enough(spark, monkeypatch):
+    """Against plain Python, with more kinds of words than a small fixed model would hold."""
+    from math import log10
 
-    counts = np.array([50, 30, 20])
-    lm = lm_scoring
-    bigrams = np.array([0 * lm.GRAM_WORDS + 1, 0 * lm.GRAM_WORDS + 2, 1 * lm.GRAM_WORDS + 0])
-    trigrams = np.array([0 * lm.GRAM_WORDS + 0, 2 * lm.GRAM_WORDS + 1])
-    arcs, fail, weight = lm.automaton(np.arange(3), counts, 100, 0.0, [bigrams, trigrams], [np.array([20, 9, 12]), np.array([8, 5])])
+    rng = random.Random(5)
+    phrases = [[f"w{rng.randrange(4000)}" for _ in range(4)] for _ in range(1500)]
+    texts = [" ".join(w for _ in range(20) for w in rng.choice(phrases)) for _ in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    split = [[*t.split(), None] for t in texts]
+    seen = [Counter(tuple(t[i : i + k]) for t in split for i in range(len(t) - k + 1)) for k in (1, 2, 3)]
+    total, kinds = sum(seen[0].values()), Counter(seen[0].values())
+    discount = min(0.95, max(0.05, kinds[1] / (kinds[1] + 2 * kinds[2])))
+    kept = [seen[0], *({g: n for g, n in s.items() if n >= 3} for s in seen[1:])]
+    taken = Counter()
+    for s in kept[1:]:
+        for g, n in s.items():
+            taken[g[:-1]] += n - 0.75
+
+    def p(gram):
+        if len(gram) == 1:
+            return (seen[0][gram] - discount) / total
+        context = kept[len(gram) - 2].get(gram[:-1])
+        if not context:
+            return p(gram[1:])
+        return (max(kept[len(gram) - 1].get(gram, 0) - 0.75, 0) + (context - taken[gram[:-1]]) * p(gram[1:])) / context if taken[gram[:-1]] else p(gram[1:])
+
+    wanted = [sum(log10(p(tuple(t[max(0, i - 2) : i + 1]))) for i in range(len(t))) for t in split]
+    for most in (lm_scoring.FREQUENT, 1000):
+        monkeypatch.setattr(lm_scoring, "FREQUENT", most)
+        found = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, docs).collect()}
+        assert [found[k] for k in range(len(texts))] == pytest.approx(wanted)
+
+
+def test_backoff_automaton_is_a_distribution(spark):
+    vocabulary = spark.createDataFrame([(0, 50), (1, 30), (2, 20)], "key long, n long")
+    bigrams, trigrams = {(0, 1): 20, (0, 2): 9, (1, 0): 12}, {(0, 1, 0): 8, (1, 0, 1): 5}
+    key = {(0,): 0, (1,): 1, (2,): 2} | {g: 10 + k for k, g in enumerate([*bigrams, *trigrams])}
+    longer = [spark.createDataFrame([(key[g], key[g[:-1]], key[g[1:]], n) for g, n in table.items()], "key long, head long, tail long, n long") for table in (bigrams, trigrams)]
+    rows = {r.key: r for r in lm_scoring.automaton(vocabulary, longer, 100, 0.0).collect()}
+    last = lambda t: [rows[key[g]] for k in range(1, len(t) + 1) if (g := tuple(t[-k:])) in key]
     for history in ([], [0], [1], [2], [0, 1], [1, 0], [0, 1, 0]):
-        before = lm.walk(history, arcs, fail, weight)
-        assert sum(10 ** (lm.walk([*history, w], arcs, fail, weight) - before) for w in range(3)) == pytest.approx(1)
+        assert sum(10 ** (sum(r.arc for r in last([*history, w])) + sum(r.fail for r in last(history))) for w in range(3)) == pytest.approx(1)
 
 
 def test_archive_round_trip(spark, tmp_path):
