@@ -1,6 +1,6 @@
 """Remove lines that repeat an earlier line, exactly or nearly.
 
-An exact set-similarity join: a line is the set of its five-word shingles, in the order of their
+An exact set-similarity join: a line is the set of its words, in the order of their
 rarity. Two sets with a Jaccard similarity of at least 0.8 share one of their rarest
 items, so only such prefixes are matched. Sizes and the places of the shared item rule out most
 pairs; the rest are compared in full.
@@ -18,25 +18,24 @@ from pyspark.sql import functions as F
 from chargeready.llm.buckets import SIMILARITY, linked_classes, similar_sizes, sketches
 from chargeready.llm.frames import broadcast_if_small
 from chargeready.llm.near_dedup import wanted_texts
-from chargeready.llm.texts import ALNUM, U64, mix, salt, shingle_hashes, span_hashes, text_chunks, word_spans
+from chargeready.llm.texts import ALNUM, U64, mix, salt, span_hashes, text_chunks, word_spans
 from chargeready.session import reliable_checkpoint, ship_by_value
 
-SHINGLE = 5
 SKETCH_LONGS = 4
-# Shingles are counted by this many hash buckets; the counts only order them, so shared buckets cost no match.
+# Words are counted by this many hash buckets; the counts only order them, so shared buckets cost no match.
 RARITY_BUCKETS = 1 << 16
 
 
 def line_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each line of a chunk its text, its number there, a key that equal lines share, and how many distinct shingles it has; then all these, line by line, as 32-bit hashes."""
+    """Of each line of a chunk its text, its number there, a key that equal lines share, and how many distinct words it has; then all these, line by line, as 32-bit hashes."""
     breaks = np.flatnonzero(data == 10)
     # A line runs from a text's start or a line break to the next one.
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(breaks, bounds)) + 1)
     begin = np.sort(np.concatenate([bounds[:-1], breaks + 1]), kind="stable")
     number = np.arange(len(text)) - np.searchsorted(text, text)
     starts, ends, _ = word_spans(data, bounds, ALNUM)
-    first = np.searchsorted(starts, np.append(begin, len(data)))
-    found, line = shingle_hashes(span_hashes(data, starts, ends), first, SHINGLE)
+    found = span_hashes(data, starts, ends)
+    line = np.repeat(np.arange(len(text)), np.diff(np.searchsorted(starts, np.append(begin, len(data)))))
     total = np.concatenate([np.zeros(1, U64), np.cumsum(mix(found + salt(3)))])
     last = np.cumsum(np.bincount(line, minlength=len(text)))
     key = total[last] - total[np.concatenate([[0], last[:-1]])]
@@ -118,7 +117,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """For every row: ``doc_id, text, n_lines, n_removed``; of each class of similar lines only the first stays.
 
     Lines come in the order of document ids, then of their place. Lines are similar if they are linked by a Jaccard
-    similarity of at least 0.8 of their five-word shingles; a shorter line is one shingle. Lines without a word
+    similarity of at least 0.8 of their sets of words, whatever the case. Lines without a word
     stay, as do all lines of rows without an id. Repeated rows are one document. A null text stays null.
     """
     lines = reliable_checkpoint(line_classes(docs, id_col, text_col))

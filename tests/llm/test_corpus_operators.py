@@ -259,6 +259,13 @@ def test_surrogates_keep_format_and_tell_entities_apart(spark):
     assert len(set(replaced)) == len(many) and not {*replaced} & {*many.values()}
 
 
+def test_a_line_with_one_other_word_in_its_middle_is_a_repeat(spark):
+    line = [f"word{k}" for k in range(27)]
+    other = [*line[:13], "changed", *line[14:]]
+    docs = spark.createDataFrame([(1, " ".join(line)), (2, " ".join(other) + "\nanother line")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == {1: " ".join(line), 2: "another line"}
+
+
 def test_lines_match_brute_force(spark):
     rng = random.Random(9)
     pool = [words(rng, rng.choice([3, 8, 40])) for _ in range(15)]
@@ -271,7 +278,7 @@ def test_lines_match_brute_force(spark):
 
     texts = ["\n".join(rng.choice([line(), line(), "", "--"]) for _ in range(rng.randint(1, 8))) for _ in range(40)] + [None, ""]
     found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
-    lines = [(d, i, {*shingles(x)} if x.strip("-") else set()) for d, t in enumerate(texts) if t is not None for i, x in enumerate(t.split("\n"))]
+    lines = [(d, i, {*x.strip("-").split()}) for d, t in enumerate(texts) if t is not None for i, x in enumerate(t.split("\n"))]
     label = list(range(len(lines)))
     for _ in range(4):
         for a, (*_, x) in enumerate(lines):
