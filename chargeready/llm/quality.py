@@ -20,10 +20,11 @@ SYMBOLS = "[#*$%&|<>]"
 # Words of five-word windows that occur twice in a text may make up at most so many percent of it.
 MAX_REPEATED_PERCENT = 20
 MIN_WORDS = 10
-# Shorter texts are not held against the language's histograms, which they can't match by chance alone.
-MIN_WORDS_TO_COMPARE = 100
-# Limit of the two distances' sum; ordinary texts of this length stay below 0.4.
+# Limit of the two distances' sum for texts of ``LONG`` words or more; ordinary ones stay below 0.4.
 MAX_DISTANCE = 0.46
+LONG = 100
+# By chance alone, a short text's histograms are off by a distance that falls with the root of its length.
+CHANCE = 0.6
 
 # The commonest function words of English, French, German and Spanish.
 COMMON_WORDS = [
@@ -102,7 +103,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     """Every row's measures with ``class_distance``, ``word_distance``, ``base_failed`` and ``kept``.
 
     ``base_failed``: too few words, or too many in repeated windows. Other documents are kept unless the distances to
-    their language are too large; texts below ``MIN_WORDS_TO_COMPARE`` words are not compared.
+    their language are too large; the limit is higher for texts below ``LONG`` words.
     Documents without a language are compared with each other. A null or blank text has no words and fails.
     """
     rows = reliable_checkpoint(measures(docs, id_col, text_col, lang_col))
@@ -115,5 +116,6 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         "class_distance": jensen_shannon(shares(F.col("classes")), F.col("q_classes")), "word_distance": jensen_shannon(shares(F.col("common")), F.col("q_common")),
         "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
     })
-    typical = (F.col("n_words") < MIN_WORDS_TO_COMPARE) | (F.col("class_distance") + F.col("word_distance") <= MAX_DISTANCE)
+    limit = MAX_DISTANCE + CHANCE * (1 / F.sqrt(F.greatest(F.lit(1), F.least(F.col("n_words"), F.lit(LONG)))) - 1 / LONG**0.5)
+    typical = F.col("class_distance") + F.col("word_distance") <= limit
     return rows.withColumn("kept", ~F.col("base_failed") & typical).drop("of", "q_classes", "q_common", "classes", "common", "lang")

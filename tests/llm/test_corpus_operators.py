@@ -158,6 +158,17 @@ def test_quality_measures_match_plain_python(spark, corpus):
         assert r.base_failed == (len(w) < 10 or 100 * repeated(w) > 20 * len(w))
 
 
+def test_short_texts_are_compared_with_their_language(spark):
+    rng = random.Random(3)
+    common = ["the", "of", "and", "to", "in", "a", "is", "that"]
+    text = lambda n: " ".join(rng.choice(common) if rng.random() < 0.4 else words(rng, 1)[0] for _ in range(n))
+    # Symbols are put into the texts on purpose.
+    spoilt = lambda n: " ".join(w + rng.choice(["***", "%%%", "###"]) for w in text(n).split())
+    rows = [(k, text(300)) for k in range(100)] + [(100 + k, text(20 + k)) for k in range(70)] + [(200 + n, spoilt(n)) for n in (12, 30, 60, 78, 99)]
+    kept = {r.doc_id: r.kept for r in quality.judge(spark.createDataFrame([(k, t, "en") for k, t in rows], "doc_id long, text string, lang string")).collect()}
+    assert {k for k in kept if not kept[k]} == {k for k in kept if k >= 200}
+
+
 def test_model_probabilities_sum_to_one_and_counts_are_exact(spark, monkeypatch):
     rng = random.Random(4)
     text = lambda n: " ".join(rng.choice(["The", "cat", "sat", "on", "a", "mat", "dog", "ran"][: rng.randint(2, 8)]) for _ in range(n))
