@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeready.llm.frames import without
+from chargeready.llm.frames import broadcast_if_small, without
 from chargeready.session import reliable_checkpoint
 
 BUCKETS = 1 << 16
@@ -90,8 +90,8 @@ def fit_rates(posteriors: DataFrame, targets: list[float], tolerance: float = 1e
     """``posteriors`` with a ``rate`` of at least 0 for each document.
 
     Minimises the squared gaps between expected and wanted domain tokens, from a common rate
-    on. The total is set so that the domain with the largest share gives all its tokens; another domain that has fewer
-    than its share then asks for gives all too. So rates are about 1 at most, and a rare domain never shrinks the mix. The gradient is scaled by the domains' overlap, so a step closes all gaps but for the rates that it
+    on. The total is set so that the domain with the largest share gives all its tokens once; another domain that has fewer
+    than its share then asks for gets rates above 1, so its texts are repeated. The gradient is scaled by the domains' overlap, so a step closes all gaps but for the rates that it
     would take below 0; a few steps settle these. Each step sums a few numbers for each pair of
     domains over all documents, and only these sums reach the driver. Without tokens every rate is 1.
     """
@@ -103,17 +103,19 @@ def fit_rates(posteriors: DataFrame, targets: list[float], tolerance: float = 1e
         return table.withColumn("rate", F.lit(1.0))
     share = np.array(targets) / sum(targets)
     total = have[int(share.argmax())] / share.max()
-    wanted, last = np.minimum(total * share, have), math.inf
+    wanted, last = total * share, math.inf
     rate, table = F.col("rate"), table.withColumn("rate", F.lit(float(wanted.sum() / sum(have))))
     movable = F.when(rate > 0, F.col("tokens")).otherwise(0)
     for _ in range(max_steps):
         sums = table.agg(*(F.sum(F.col("tokens") * rate * x) for x in p), *(F.sum(movable * x * y) for x in p for y in p)).first()
         gaps = np.array(sums[: len(d)]) - wanted
         worst = float(np.abs(gaps).max())
+        if worst > last:  # the last step led away from the targets
+            return before
         # Gaps that stand still can't be closed: the posteriors don't tell these domains apart.
         if worst < tolerance * total or worst > 0.99 * last:
             break
-        last = worst
+        last, before = worst, table
         overlap = np.array(sums[len(d) :]).reshape(len(d), len(d))
         slope = np.linalg.pinv(overlap, rcond=1e-5, hermitian=True) @ gaps
         table = reliable_checkpoint(table.withColumn("rate", F.greatest(F.lit(0.0), rate - sum((x * float(s) for x, s in zip(p, slope, strict=True)), F.lit(0.0)))))
@@ -132,6 +134,10 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
 
 
 def sample_mix(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents of the mix: each stays with the probability of its rate, decided by a hash of its id."""
+    """The documents of the mix, each as often as its rate says; a hash of its id decides whether the rate is rounded up or down."""
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 11).cast("double") / float(1 << 53)
-    return without(docs, reliable_checkpoint(rates.where(draw >= F.col("rate")).select("doc_id")), id_col)
+    times = reliable_checkpoint(rates.select("doc_id", (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int").alias("times")).where("times != 1"))
+    kept = without(docs, times.where("times = 0").select("doc_id"), id_col)
+    more = broadcast_if_small(times.where("times > 1").groupBy(F.col("doc_id").alias("__id")).agg(F.max("times").alias("__times")), counted=times)
+    repeats = F.explode(F.array_repeat(F.lit(0), F.coalesce("__times", F.lit(1)))).alias("__repeat")
+    return kept.join(more, kept[id_col] == F.col("__id"), "left").select(*(kept[c] for c in docs.columns), repeats).drop("__repeat")

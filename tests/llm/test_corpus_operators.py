@@ -140,6 +140,18 @@ def test_rates_meet_the_targets(spark):
     assert empty.count() == 0
 
 
+def test_a_scarce_domain_meets_its_target(spark):
+    rng = random.Random(6)
+    themes = {"x": "abc", "y": "mno"}
+    rows = [(k, " ".join(rng.choice([t * 2, t[::-1], t, "the"]) for _ in range(60)), d) for k in range(600) for d in ["y" if k % 10 == 0 else "x"] for t in [themes[d]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    rates = mixing.mixing_rates(docs, docs, {"x": 0.6, "y": 0.4}).cache()
+    sums = [rates.agg(F.sum(F.col("tokens") * F.col("rate") * F.col("p")[k])).first()[0] for k in range(2)]
+    assert [s / sum(sums) for s in sums] == pytest.approx([0.6, 0.4], abs=0.002)
+    mix = mixing.sample_mix(docs, rates)
+    assert mix.columns == docs.columns and mix.where("domain = 'y'").count() / mix.count() == pytest.approx(0.4, abs=0.03)
+
+
 def repeated(w: list[str]) -> int:
     runs = Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4))
     return len({i + j for i in range(len(w) - 4) if runs[tuple(w[i : i + 5])] > 1 for j in range(5)})
