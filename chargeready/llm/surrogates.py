@@ -14,18 +14,28 @@ from chargeready.llm.frames import broadcast_if_small
 from chargeready.session import reliable_checkpoint
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
-MALE_TITLES, FEMALE_TITLES = "Mr|Herr|Monsieur|Sr|Señor", "Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora"
+MALE_TITLES = "Mr|Herr|Monsieur|Sr|Señor|[Гг]осподин|[Гг]-н|[Мм]истер"
+FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|[Гг]оспожа|[Гг]-жа|[Мм]иссис"
+NAME = r"\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+)?"
+IPV4, HEX = r"(?:\d{1,3}\.){3}\d{1,3}", "[0-9A-Fa-f]{1,4}"
 KINDS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
+    # Eight groups, or fewer around a double colon; a digit or a group of four tells it from names in program text.
+    "ipv6": rf"(?<![\w:.])(?=[0-9A-Fa-f:]*(?:\d|[0-9A-Fa-f]{{4}}))(?:(?:{HEX}:){{6}}(?:{IPV4}|{HEX}:{HEX})|(?:{HEX}(?::{HEX}){{0,6}})?::(?:(?:{HEX}:){{0,6}}(?:{IPV4}|{HEX}))?)(?![\w:])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "secret": r"(?<!\w)(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?!\w)",
     "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
-    "man": rf"(?<!\w)(?:{MALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)?",
-    "woman": rf"(?<!\w)(?:{FEMALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)?",
+    "man": rf"(?<![\w\p{{L}}])(?:{MALE_TITLES})\.? {NAME}",
+    "woman": rf"(?<![\w\p{{L}}])(?:{FEMALE_TITLES})\.? {NAME}",
+    # Without a country code: 555-123-4567, or a leading 0 as in 030 1234567, 020 7946 0958 and 01 23 45 67 89.
+    "local phone": r"(?<![\w+.,/-])(?:(?:1[ .-])?[2-9]\d{2}[ .-]\d{3}[ .-]\d{4}|0\d{1,4}[ /-]\d{5,8}|0\d{2,4}[ .-]\d{3,4}[ .-]\d{3,4}|0\d(?:[ .-]\d{2}){4}|0\d{9,10})(?![\w-]|[.,]\d)",
 }
 ANY = "|".join(KINDS.values())
+TITLED = rf"^(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}"
+# Of a titled name: all but the title, the last name, the first name.
+NAME_PARTS = [r"^\S+ (.+)$", r"([^ -]+)$", r"^\S+ ([^ -]+)"]
 # Given names by gender and script, and endings that make up surnames.
 NAMES = {
     ("man", False): ["Adam", "Boris", "Carl", "David", "Emil", "Felix", "Georg", "Hugo"],
@@ -47,7 +57,8 @@ def kind_of(entity: Column) -> Column:
 def identity(entity: Column) -> Column:
     """What all spellings of an entity share: letters and digits in lower case, and dots and @ where they tell entities apart."""
     bare = F.regexp_replace(F.lower(entity), r"[\s()+-]", "")
-    return F.when(entity.rlike(r"^\p{Lu}\p{Ll}+\.? \p{Lu}"), F.regexp_replace(F.lower(entity), r"^\S+ ", "")).otherwise(bare)
+    name = F.when(entity.rlike(TITLED), F.regexp_replace(F.lower(entity), r"^\S+ ", ""))
+    return name.when(entity.rlike(f"^(?:{KINDS['local phone']})$"), F.regexp_replace(entity, r"\D", "")).otherwise(bare)
 
 
 def _draw(key: str, who: Column, draw: Column, place: Column, most: int) -> Column:
@@ -57,10 +68,10 @@ def _draw(key: str, who: Column, draw: Column, place: Column, most: int) -> Colu
 def surrogate(entity: Column, kind: Column, who: Column, draw: Column, key: str) -> Column:
     """The ``draw``-th surrogate of an entity: letters become letters and digits digits, all else stays.
 
-    The last part of a mail domain and the country code of a phone number or IBAN stay too. A title stays before a name.
+    The last part of a mail domain, the country code of a phone number or IBAN and a leading 0 or 1 of other phone numbers stay too. A title stays before a name.
     """
     kept_end = F.when(kind == "email", F.regexp_extract(entity, r"\.[A-Za-z]+$", 0)).otherwise("")
-    kept_start = F.when(kind == "phone", F.regexp_extract(entity, r"^\+\d", 0)).when(kind == "iban", F.substring(entity, 1, 2)).otherwise("")
+    kept_start = F.when(kind == "phone", F.regexp_extract(entity, r"^\+\d", 0)).when(kind == "local phone", F.regexp_extract(entity, "^[01]", 0)).when(kind == "iban", F.substring(entity, 1, 2)).otherwise("")
     middle = F.substring(entity, F.length(kept_start) + 1, F.length(entity) - F.length(kept_start) - F.length(kept_end))
 
     def swap(state: Column, c: Column) -> Column:
@@ -76,6 +87,7 @@ def surrogate(entity: Column, kind: Column, who: Column, draw: Column, key: str)
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("n"))
     formatted = F.concat(kept_start, F.aggregate(F.split(middle, ""), start, swap, lambda s: s["out"]), kept_end)
     address = F.concat_ws(".", *((_draw(key, who, draw, F.lit(k), 254) + 1).cast("string") for k in range(4)))
+    long_address = F.concat_ws(":", *(F.lpad(F.lower(F.hex(_draw(key, who, draw, F.lit(k), 1 << 16))), 4, "0") for k in range(8)))
     person = None
     pick = lambda names, k: F.get(F.array(*map(F.lit, names)), _draw(key, who, draw, F.lit(k), len(names)))
     for (gender, cyrillic), given in NAMES.items():
@@ -85,7 +97,7 @@ def surrogate(entity: Column, kind: Column, who: Column, draw: Column, key: str)
         name = F.concat(F.regexp_extract(entity, r"^\S+ ", 0), F.when(entity.rlike(r"^\S+ \S+[ -]"), F.concat(pick(given, 0), F.lit(" "))).otherwise(""), surname)
         fits = (kind == gender) & (entity.rlike(r"\p{IsCyrillic}") == cyrillic)
         person = F.when(fits, name) if person is None else person.when(fits, name)
-    return person.when(kind == "ip", address).otherwise(formatted)
+    return person.when(kind == "ip", address).when(kind == "ipv6", long_address).otherwise(formatted)
 
 
 def redrawn(entities: DataFrame, key: str) -> DataFrame:
@@ -108,10 +120,26 @@ def redrawn(entities: DataFrame, key: str) -> DataFrame:
     raise RuntimeError(f"surrogates still collide after {MAX_DRAWS} draws; there are too many entities of one format")
 
 
+def _people(pairs: Column) -> Column:
+    return F.filter(pairs, lambda e: e["found"].rlike(TITLED))
+
+
+def same_person(pairs: Column, people: Column) -> Column:
+    """The surrogates of a text, where a title with a last name alone follows the full name that the text has for it."""
+    last, man = lambda x: F.regexp_extract(x, NAME_PARTS[1], 1), lambda x: x.rlike(f"^(?:{MALE_TITLES})\\.? ")
+
+    def settled(e: Column) -> Column:
+        fits = lambda p: p["found"].rlike(r"^\S+ [^ -]+[ -]") & (last(p["found"]) == last(e["found"])) & (man(p["found"]) == man(e["found"]))
+        full = F.when(e["found"].rlike(TITLED) & ~e["found"].rlike(r"^\S+ [^ -]+[ -]"), last(F.get(F.filter(people, fits), F.lit(0))["new"]))
+        return F.coalesce(F.concat(F.regexp_extract(e["found"], r"^\S+ ", 0), full), e["new"])
+
+    return F.transform(pairs, settled)
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row: ``doc_id, text, n_replaced`` with mail and IP addresses, phone, card and account numbers, secrets and titled names replaced.
 
-    All other text stays as it is. A null text stays null. Rows without an id, and repeated rows, are treated each.
+    Where a text has a name with a title, its other mentions of that name, or of a part of it, are replaced alike. All other text stays as it is. A null text stays null. Rows without an id, and repeated rows, are treated each.
     """
     text = F.col(text_col)
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("found"))
@@ -127,5 +155,18 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         who = identity(entity)
         return surrogate(entity, kind_of(entity), who, F.coalesce(F.element_at("draws", who), F.lit(0)), key)
 
-    pieces = F.zip_with(F.split("text", ANY, -1), F.transform("found", replaced), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    return rows.select("doc_id", F.when(F.size("found") > 0, F.array_join(pieces, "")).otherwise(F.col("text")).alias("text"), F.greatest(F.size("found"), F.lit(0)).alias("n_replaced"))
+    rows = rows.select("doc_id", "text", "found", F.transform("found", replaced).alias("new"))
+    rows = rows.withColumn("people", _people(F.arrays_zip("found", "new")))
+    rows = rows.withColumn("new", F.when(F.size("people") > 1, same_person(F.arrays_zip("found", "new"), F.col("people"))).otherwise(F.col("new")))
+    # Whole names come before parts of names.
+    part = lambda x: lambda e: F.struct(F.regexp_extract(e["found"], x, 1).alias("was"), F.regexp_extract(e["new"], x, 1).alias("now"))
+    parts = lambda people: F.concat(*(F.transform(people, part(x)) for x in NAME_PARTS))
+    rows = rows.withColumn("names", F.when(F.size("people") > 0, parts(_people(F.arrays_zip("found", "new")))))
+    rows = rows.withColumn("mention", F.concat(F.lit(r"(?<![\w\p{L}])(?:"), F.array_join(F.col("names.was"), "|"), F.lit(r")(?![\w\p{L}])")))
+    rows = rows.withColumn("between", F.split("text", ANY, -1))
+    mentions = lambda piece: F.regexp_extract_all(piece, F.col("mention"), F.lit(0))
+    renamed = lambda name: F.get(F.filter("names", lambda e: e["was"] == name), F.lit(0))["now"]
+    joined = lambda outside, inside: F.array_join(F.zip_with(outside, inside, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    between = F.when(F.col("names").isNull(), F.col("between")).otherwise(F.transform("between", lambda x: joined(F.split(x, F.col("mention"), -1), F.transform(mentions(x), renamed))))
+    more = F.when(F.col("names").isNotNull(), F.aggregate("between", F.lit(0), lambda n, x: n + F.size(mentions(x)))).otherwise(0)
+    return rows.select("doc_id", F.when(F.size("found") > 0, joined(between, F.col("new"))).otherwise(F.col("text")).alias("text"), (F.greatest(F.size("found"), F.lit(0)) + more).alias("n_replaced"))

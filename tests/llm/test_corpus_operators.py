@@ -282,6 +282,24 @@ def test_surrogates_keep_format_and_tell_entities_apart(spark):
     assert len(set(replaced)) == len(many) and not {*replaced} & {*many.values()}
 
 
+def test_surrogates_cover_local_phones_long_addresses_and_later_mentions(spark):
+    # All names, numbers and addresses are made up.
+    texts = {
+        0: "Call 555-123-4567 or 030 1234567 or 01 23 45 67 89.", 1: "555.123.4567 again", 2: "from 2001:db8::8a2e:370:7334, fe80::1 and ::ffff:10.1.2.3.",
+        3: "Mr John Miller came. Miller sat, John Miller ate, and Mr Miller left the Millers.", 4: "Пришёл господин Иванов, и г-жа Петрова ушла. Иванов остался.",
+        5: "At 12:30:45 on 2024-01-15 std::vector grew by 0.12345 to 1,234,567", 6: "Miller is a trade",
+    }
+    rows = {r.doc_id: r for r in surrogates.replace_personal_data(spark.createDataFrame([*texts.items()], "doc_id long, text string"), "key of the test").collect()}
+    assert [rows[k].n_replaced for k in range(7)] == [3, 1, 3, 4, 3, 0, 0] and all(rows[k].text == texts[k] for k in (5, 6))
+    assert not any(x in rows[0].text for x in ("123-4567", "1234567", "23 45")) and len(rows[0].text) == len(texts[0])
+    assert rows[1].text.split()[0].replace(".", "-") == rows[0].text.split()[1]
+    assert not any(x in rows[2].text for x in ("db8", "fe80", "10.1.2.3", "::"))
+    w = rows[3].text.replace(",", "").split()
+    assert w[2] == w[4] == w[7] == w[11] != "Miller" and w[1] == w[6] != "John" and w[-1] == "Millers."
+    w = rows[4].text.replace(",", "").replace(".", "").split()
+    assert w[2] == w[7] != "Иванов" and w[5] != "Петрова" and (w[1], w[4]) == ("господин", "г-жа")
+
+
 def test_a_line_with_one_other_word_in_its_middle_is_a_repeat(spark):
     line = [f"word{k}" for k in range(27)]
     other = [*line[:13], "changed", *line[14:]]
