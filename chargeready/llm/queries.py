@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeready.llm import decontaminate, language_id, line_dedup, lm_scoring, mixing, near_dedup, quality, sharding, surrogates, warc
+from chargeready.llm import decontaminate, language_id, line_dedup, lm_scoring, mixing, near_dedup, quality, ranked_search, repeated_passages, sharding, surrogates, warc
 from chargeready.llm.frames import broadcast_if_small, read_table
 from chargeready.session import job_folder
 
@@ -90,3 +90,15 @@ def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced. The secret comes from the session's ``spark.chargeready.surrogateKey``."""
     key = spark.conf.get("spark.chargeready.surrogateKey", "not secret")
     return surrogates.replace_personal_data(read_table(spark, folder, "documents"), key)
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    found = ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", "doc_id", "score")
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what is left."""
+    found = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

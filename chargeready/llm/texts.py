@@ -84,10 +84,10 @@ def word_spans(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tupl
     return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, bounds)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes; A-Z count as a-z. Equal spans get equal hashes in every chunk."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUE) -> np.ndarray:
+    """A 64-bit hash of each span of bytes. Equal spans get equal hashes in every chunk; with the default ``values``, A-Z count as a-z."""
     total = np.zeros(len(data) + 1, U64)
-    np.cumsum(BYTE_VALUE[data] * _powers(BASE, len(data)), out=total[1:])
+    np.cumsum(values[data] * _powers(BASE, len(data)), out=total[1:])
     return mix((total[ends] - total[starts]) * _powers(pow(BASE, -1, 1 << 64), len(data))[starts])
 
 
