@@ -82,6 +82,12 @@ def verdict(final_score: Column) -> Column:
     return expr.otherwise(F.lit(VERDICT_LOW))
 
 
+def verdict_rank(verdict: Column) -> Column:
+    """Where a verdict stands: 0 for none, then 1 for the lowest band and so on."""
+    order = [VERDICT_LOW, *(label for _, label in reversed(VERDICT_BANDS))]
+    return F.coalesce(F.array_position(F.array(*(F.lit(v) for v in order)), verdict), F.lit(0))
+
+
 def check_score_params(alpha: float = ALPHA, beta: float = BETA, decay: float = DECAY) -> None:
     """Reject parameters under which the ranking would stop being by price.
 

@@ -54,11 +54,12 @@ def readiness_history(stations: DataFrame, weights: Mapping[str, int] = scoring.
     scoring.check_score_params(alpha=alpha)
 
     def month(c):
-        return F.trunc(c, "month")
+        # Days are counted from the epoch: the session's time zone has no part in them.
+        return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86_400).cast("int")), "month")
 
     end = stations.select(month(F.max("received_at"))).scalar()
     periods = version_periods(stations).select(
-        "workbook", "received_at", month("received_at").alias("first"), F.coalesce(F.add_months(month("replaced_at"), -1), end).alias("last")
+        "workbook", "received_at", month(F.col("received_at")).alias("first"), F.coalesce(F.add_months(month(F.col("replaced_at")), -1), end).alias("last")
     ).where("first <= last")
     rows = enrich_stations(stations.distinct().join(periods, ["workbook", "received_at"]))
     sums = rows.groupBy("city", "first", "last").agg(

@@ -13,14 +13,18 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargeready.operators import cities, history, recommend, stations, tiers
+from chargeready.operators import changes, cities, distances, history, investment, recommend, stations, tiers, trips
+from chargeready.plans import deliveries
 from chargeready.sources.catalog import read_catalog
 from chargeready.sources.register import read_register, select_register_columns
+from chargeready.session import job_folder
 from chargeready.sources.requests import read_requests
 
 REGISTER_TABLE = "charger_register"
 CATALOG_TABLE = "ev_catalog"
 REQUESTS_TABLE = "readiness_requests"
+FILES_TABLE = "source_files"
+TRIPS_TABLE = "trips"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -53,6 +57,11 @@ def load_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stations.enrich_stations(load_register(spark, tables_dir))
 
 
+def load_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of each workbook's newest version, with parsed power, category and city."""
+    return stations.enrich_stations(stations.register_upsert(load_register(spark, tables_dir)))
+
+
 def load_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City scores over the whole register."""
     return cities.city_scores(load_enriched(spark, tables_dir))
@@ -194,8 +203,7 @@ def city_scores(spark, tables_dir):
 
 def city_scores_current(spark, tables_dir):
     """City scores over the current register only (newest version of each workbook)."""
-    current = stations.register_upsert(load_register(spark, tables_dir))
-    return cities.city_scores(stations.enrich_stations(current))
+    return cities.city_scores(load_current(spark, tables_dir))
 
 
 def city_station_names(spark, tables_dir):
@@ -409,6 +417,42 @@ def tier_scatter_data(spark, tables_dir):
     return tiers.tier_scatter_data(city_tiers(spark, tables_dir))
 
 
+# --- planning ---------------------------------------------------------------------
+
+def ultrafast_distance(spark, tables_dir):
+    """How far every current station is from the nearest ultrafast charger."""
+    return distances.ultrafast_distance(load_current(spark, tables_dir))
+
+
+def trip_stops(spark, tables_dir):
+    """The fewest charging stops of every planned trip."""
+    sites = distances.ultrafast_sites(load_current(spark, tables_dir))
+    return trips.trip_stops(spark.read.parquet(table_path(tables_dir, TRIPS_TABLE)), sites)
+
+
+def verdict_changes(spark, tables_dir):
+    """Requests whose verdict has changed since they were made, because the register has."""
+    return changes.verdict_changes(load_register(spark, tables_dir), load_catalog(spark, tables_dir), load_requests(spark, tables_dir))
+
+
+def charger_investment(spark, tables_dir):
+    """Per city, the ultrafast stations it lacks for an affordable car to be very viable."""
+    return investment.charger_investment(load_enriched(spark, tables_dir), load_catalog(spark, tables_dir), load_requests(spark, tables_dir))
+
+
+# --- files as delivered -------------------------------------------------------------
+
+def workbook_intake(spark, tables_dir):
+    """What each delivered workbook held; its rows go to the stations table, unusable files are set aside."""
+    return deliveries.workbook_intake(spark.read.parquet(table_path(tables_dir, FILES_TABLE)), job_folder(spark, "workbook_intake"))
+
+
+def readiness_from_files(spark, tables_dir):
+    """One verdict per request, from a folder of files as delivered."""
+    files = spark.read.parquet(table_path(tables_dir, FILES_TABLE))
+    return deliveries.readiness_from_files(files, load_requests(spark, tables_dir), job_folder(spark, "readiness_from_files"))
+
+
 # --- whole refresh and streams ---------------------------------------------------
 # These write tables: their output goes to a new folder inside the session's
 # shared checkpoint folder, and the result is read back from it.
@@ -416,7 +460,6 @@ def tier_scatter_data(spark, tables_dir):
 def readiness_refresh(spark, tables_dir):
     """The whole job: write and publish every stage's table, return the verdicts."""
     from chargeready.plans.refresh import readiness_refresh as refresh
-    from chargeready.session import job_folder
 
     return refresh(
         spark,
@@ -429,7 +472,6 @@ def readiness_refresh(spark, tables_dir):
 
 def register_ingest_stream(spark, tables_dir):
     """The current register kept by a stream as workbook versions arrive."""
-    from chargeready.session import job_folder
     from chargeready.streaming.register_merge import read_stations, start_register_merge
 
     root = job_folder(spark, "register_ingest_stream")
@@ -444,7 +486,6 @@ def register_ingest_stream(spark, tables_dir):
 def city_scores_stream(spark, tables_dir):
     """City scores kept current by a stream of register rows."""
     from chargeready.plans.publish import read_published
-    from chargeready.session import job_folder
     from chargeready.streaming.city_scores import TABLE, start_city_scores_stream
 
     root = job_folder(spark, "city_scores_stream")
@@ -458,7 +499,6 @@ def city_scores_stream(spark, tables_dir):
 
 def feasibility_stream(spark, tables_dir):
     """One verdict per request, answered by a stream."""
-    from chargeready.session import job_folder
     from chargeready.streaming.feasibility import start_feasibility_stream
 
     root = job_folder(spark, "feasibility_stream")

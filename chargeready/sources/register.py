@@ -20,6 +20,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -111,12 +112,18 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
     raise ValueError("first sheet has no relationship target")
 
 
+def _number_text(stored: str) -> str:
+    """A number in its shortest decimal form, whatever form it is stored in."""
+    number = float(stored)
+    return str(int(number)) if number.is_integer() else format(Decimal(repr(number)), "f")
+
+
 def workbook_cells(content: bytes) -> list[list[str | None]]:
     """Text of every cell of a workbook's first sheet, as rows of cells.
 
-    Shared, inline and rich-text strings are resolved; numbers, booleans and
-    error values keep their stored text. Skipped cells are None. Rows run from
-    the first sheet row to the last row holding any cell text, so trailing blank
+    Shared, inline and rich-text strings are resolved, numbers are in their shortest form, and a formula
+    gives its stored result. Skipped cells and error values are None. Rows run from
+    the first sheet row to the last row with a cell that isn't empty, so trailing blank
     rows are dropped and inner blank rows kept.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
@@ -145,8 +152,10 @@ def workbook_cells(content: bytes) -> list[list[str | None]]:
                 value = v.text if v is not None else None
                 if kind == "s" and value is not None:
                     value = shared[int(value)]
-            if value is not None:
-                cells[col] = value
+                elif kind == "n" and value is not None:
+                    value = _number_text(value)
+            if value:
+                cells[col] = None if kind == "e" else value
     filled = [r for r, cells in rows.items() if cells]
     if not filled:
         return []

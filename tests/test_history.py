@@ -56,6 +56,15 @@ def test_readiness_history_has_no_gaps(spark):
     assert found[3].quality_score == 100.0
 
 
+def test_months_are_in_utc(spark):
+    rows = register_rows(spark, [row(2, "A", dt.datetime(2026, 1, 31, 20, tzinfo=dt.timezone.utc)), row(3, "B", dt.datetime(2026, 2, 27, tzinfo=dt.timezone.utc))])
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Jakarta")
+    try:
+        assert {r.month for r in history.readiness_history(rows).collect()} == {dt.date(2026, 2, 1)} | {dt.date(2026, 1, 1)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_city_suggestions(spark):
     scores = spark.createDataFrame([("Kota Bogor", 5), ("Kota Bonor", 9), ("Jakarta", 1)], "city string, station_count long")
     asked = requests(spark, [(1, " JAKARTA", 200.0), (2, "Kota  Bomor", 200.0), (3, "Kota  Bomor", 300.0), (4, None, 1.0), (5, "  ", 1.0), (6, "Jakarta", 1.0)])
