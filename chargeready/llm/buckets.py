@@ -36,7 +36,7 @@ def similar_sizes(size: Column, place: Column, other_size: Column, other_place:
     return F.least(size, other_size) >= SIMILARITY * F.greatest(size, other_size) - 1e-9
 
 
-def _sketches_overlap(size: Column, sketch: Column, other_size: Column, other_sketch: Column, longs: int) -> Column:
+def sketches_overlap(size: Column, sketch: Column, other_size: Column, other_sketch: Column, longs: int) -> Column:
     """Each bit that differs stands for an item that only one set has; this bounds the similarity from above."""
     apart = sum((F.bit_count(F.get(sketch, F.lit(i)).bitwiseXOR(F.get(other_sketch, F.lit(i)))) for i in range(longs)), F.lit(0))
     return apart <= (1 - SIMILARITY) / (1 + SIMILARITY) * (size + other_size) + 1e-9
@@ -73,7 +73,7 @@ def _across(members: DataFrame, classes: DataFrame, sets: DataFrame, may_match:
     few = few.select("band", *(F.col(c).alias(f"its_{c}") for c in ("id", "size", "place", "class", "sketch")))
     others = labelled.where(F.pmod(F.xxhash64("id"), F.col("n")) < hubs) if hubs else labelled
     c = F.col
-    close = may_match(c("size"), c("place"), c("its_size"), c("its_place")) & _sketches_overlap(c("size"), c("sketch"), c("its_size"), c("its_sketch"), longs)
+    close = may_match(c("size"), c("place"), c("its_size"), c("its_place")) & sketches_overlap(c("size"), c("sketch"), c("its_size"), c("its_sketch"), longs)
     pairs = few.join(others, "band").where((c("class") != c("its_class")) & close)
     return pairs.select(F.greatest("its_id", "id").alias("x"), F.least("its_id", "id").alias("y")).distinct()
 

@@ -2,8 +2,8 @@
 
 An exact set-similarity join: a line is the set of its words, in the order of their
 rarity. Two sets with a Jaccard similarity of at least 0.8 share one of their rarest
-items, so only such prefixes are matched. Sizes and the places of the shared item rule out most
-pairs; the rest are compared in full.
+items, so only such prefixes are matched. A word that no other line has is left out of the index. Sizes,
+the places of the shared item and a sketch of each set rule out most pairs; the rest are compared in full.
 """
 
 from __future__ import annotations
@@ -15,19 +15,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeready.llm.buckets import SIMILARITY, linked_classes, similar_sizes, sketches
+from chargeready.llm.buckets import SIMILARITY, similar_sizes, sketches, sketches_overlap
 from chargeready.llm.frames import broadcast_if_small
 from chargeready.llm.near_dedup import wanted_texts
 from chargeready.llm.texts import ALNUM, U64, mix, salt, span_hashes, text_chunks, word_spans
-from chargeready.session import reliable_checkpoint, ship_by_value
+from chargeready.session import job_folder, reliable_checkpoint, ship_by_value
 
 SKETCH_LONGS = 4
-# Words are counted by this many hash buckets; the counts only order them, so shared buckets cost no match.
-RARITY_BUCKETS = 1 << 16
+# Words are counted by this many hash buckets. The counts order them and tell which occur once, so a shared bucket costs no match.
+RARITY_BUCKETS = 1 << 21
+# Sets of fewer words are similar only if they are equal.
+SMALLEST = 4
 
 
 def line_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each line of a chunk its text, its number there, a key that equal lines share, and how many distinct words it has; then all these, line by line, as 32-bit hashes."""
+    """Of each line of a chunk its text, its number there, a key that lines of the same words share, and how many distinct words it has; then all these, line by line, as 32-bit hashes."""
     breaks = np.flatnonzero(data == 10)
     # A line runs from a text's start or a line break to the next one.
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(breaks, bounds)) + 1)
@@ -36,12 +38,12 @@ def line_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     starts, ends, _ = word_spans(data, bounds, ALNUM)
     found = span_hashes(data, starts, ends)
     line = np.repeat(np.arange(len(text)), np.diff(np.searchsorted(starts, np.append(begin, len(data)))))
-    total = np.concatenate([np.zeros(1, U64), np.cumsum(mix(found + salt(3)))])
-    last = np.cumsum(np.bincount(line, minlength=len(text)))
-    key = total[last] - total[np.concatenate([[0], last[:-1]])]
     packed = np.sort(line.astype(U64) << U64(32) | found >> U64(32))
     packed = packed[np.diff(packed, prepend=~packed[:1]) != 0]
-    return text, number, key, np.bincount((packed >> U64(32)).astype(np.int64), minlength=len(text)), packed.astype(np.uint32)
+    size = np.bincount((packed >> U64(32)).astype(np.int64), minlength=len(text))
+    total = np.concatenate([np.zeros(1, U64), np.cumsum(mix((packed & U64(0xFFFFFFFF)) + salt(3)))])
+    last = np.cumsum(size)
+    return text, number, total[last] - total[last - size], size, packed.astype(np.uint32)
 
 
 def prefix_size(size: np.ndarray) -> np.ndarray:
@@ -60,11 +62,18 @@ def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every line with a word. Of equal lines in a chunk only the earliest brings its words along."""
     for batch in batches:
+        ids = batch["id"].to_numpy()
         for first, data, bounds in text_chunks(batch["text"]):
             text, number, key, size, items = line_sets(data, bounds)
-            columns = [batch["id"].take(pa.array(text + first)), pa.array(number.astype(np.int32)), pa.array(key.view(np.int64)), _lists(size, items)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "id", "items"]).filter(pa.array(size > 0))
+            doc = ids[text + first]
+            order = np.lexsort((number, doc, key))
+            earliest = np.zeros(len(order), bool)
+            earliest[order[np.diff(key[order], prepend=~key[order[:1]]) != 0]] = True
+            words = _lists(np.where(earliest, size, 0), items[np.repeat(earliest, size)])
+            columns = [pa.array(doc), pa.array(number.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(earliest), words]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "id", "earliest", "items"]).filter(pa.array(size > 0))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,54 +84,64 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
 
-def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, line, class``: every line with a word, numbered from 0 in its text, and its class of similar lines."""
-    rows = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    lines = reliable_checkpoint(rows.mapInArrow(_split, "doc_id long, line int, id long, items array<int>"))
-    counts = lines.select("items").mapInArrow(_count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    rarity = np.zeros(RARITY_BUCKETS, np.int64)
-    rarity[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
-    rank = np.empty(RARITY_BUCKETS, np.uint16)
-    rank[np.argsort(rarity, kind="stable")] = np.arange(RARITY_BUCKETS)
-    shared = docs.sparkSession.sparkContext.broadcast(rank)
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, line``: every line with an earlier one like it, numbered from 0 in its text. ``docs`` has ``id, text`` without nulls; rows may repeat."""
+    folder = job_folder(docs.sparkSession, "lines")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return df.sparkSession.read.parquet(f"{folder}/{name}")
+
+    lines = stored(docs.mapInArrow(_split, "doc_id long, line int, id long, earliest boolean, items array<int>"), "lines")
+    first = F.min(F.struct("doc_id", "line", "items")).alias("first")
+    sets = stored(lines.where("earliest").groupBy("id").agg(first).select("id", "first.*"), "sets")
+    counts = sets.select("items").mapInArrow(_count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    rarity = np.zeros(RARITY_BUCKETS, np.int32)
+    rarity[counts["bucket"].to_numpy()] = np.minimum(counts["n"].to_numpy(), (1 << 20) - 1)
+    shared = docs.sparkSession.sparkContext.broadcast(rarity)
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for first in range(0, len(whole), 1 << 16):
-                batch = whole.slice(first, 1 << 16)
+            for start in range(0, len(whole), 1 << 12):
+                batch = whole.slice(start, 1 << 12)
                 size = batch["items"].value_lengths().to_numpy().astype(np.int64)
                 items = batch["items"].flatten().to_numpy().view(np.uint32)
-                # Line, rarity and item in one number: one sort puts each line's rarest items first.
+                # Line, count and item in one number: one sort puts each line's rarest items first.
                 line = np.repeat(np.arange(len(size)), size)
-                packed = np.sort(line.astype(U64) << U64(48) | shared.value[items % RARITY_BUCKETS].astype(U64) << U64(32) | items)
-                own = np.arange(len(items)) - np.repeat(np.cumsum(size) - size, size) < prefix_size(size)[line]
-                columns = [batch["id"], pa.array(size.astype(np.int32)), _lists(prefix_size(size), packed[own].astype(np.uint32)), sketches(items.astype(U64), line, len(size), SKETCH_LONGS)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "size", "prefix", "sketch"])
-
-    # Equal lines are one node.
-    sets = reliable_checkpoint(lines.select("id", "items").mapInArrow(prefixes, "id long, size int, prefix array<int>, sketch array<long>").dropDuplicates(["id"]))
-    buckets = sets.select("id", "size", F.posexplode("prefix").alias("place", "band"))
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        items = wanted_texts(pairs, lines.select("id", "items"))
-        full = pairs.join(items.toDF("x", "a"), "x").join(items.toDF("y", "b"), "y")
-        both = F.size(F.array_intersect("a", "b"))
-        return reliable_checkpoint(full.where(both >= SIMILARITY * (F.size("a") + F.size("b") - both) - 1e-9).select("x", "y"))
-
-    classes = linked_classes(buckets, sets.select("id", "sketch"), verify, places_match, SKETCH_LONGS)
-    return lines.select("doc_id", "line", "id").join(classes, F.col("id") == F.col("node"), "left").select("doc_id", "line", F.coalesce("component", "id").alias("class"))
+                packed = np.sort(line.astype(U64) << U64(52) | shared.value[items % RARITY_BUCKETS].astype(U64) << U64(32) | items)
+                place = np.arange(len(items)) - np.repeat(np.cumsum(size) - size, size)
+                own = np.flatnonzero((place < prefix_size(size)[line]) & (packed >> U64(32) & U64(0xFFFFF) > U64(1)))
+                row = pa.array(line[own])
+                sketch = sketches(items.astype(U64), line, len(size), SKETCH_LONGS)
+                columns = [pa.array(packed[own].astype(np.uint32).view(np.int32)), pa.array(place[own].astype(np.int32)), pa.array(size[line[own]].astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([*columns, *(c.take(row) for c in (batch["id"], batch["doc_id"], batch["line"], sketch))], ["item", "place", "size", "id", "doc_id", "line", "sketch"])
+
+    parts = "item int, place int, size int, id long, doc_id long, line int, sketch array<long>"
+    later = sets.where(F.size("items") >= SMALLEST).mapInArrow(index, parts)
+    earlier = later.toDF("item", *(f"its_{c}" for c in later.columns[1:]))
+    c = F.col
+    close = places_match(c("size"), c("place"), c("its_size"), c("its_place")) & sketches_overlap(c("size"), c("sketch"), c("its_size"), c("its_sketch"), SKETCH_LONGS)
+    after = F.struct("its_doc_id", "its_line") < F.struct("doc_id", "line")
+    pairs = reliable_checkpoint(later.join(earlier, "item").where(after & close).select(c("id").alias("x"), c("its_id").alias("y")).distinct())
+    items = wanted_texts(pairs, sets.select("id", "items"))
+    full = pairs.join(items.toDF("x", "a"), "x").join(items.toDF("y", "b"), "y")
+    both = F.size(F.array_intersect("a", "b"))
+    similar = full.where(both >= SIMILARITY * (F.size("a") + F.size("b") - both) - 1e-9).select(c("x").alias("id"), F.lit(True).alias("similar")).distinct()
+
+    # What is left of a set of words is its first line, unless another line before it is similar.
+    firsts = sets.select("id", F.struct("doc_id", "line").alias("first")).join(reliable_checkpoint(similar), "id", "left")
+    return lines.select("doc_id", "line", "id").join(firsts, "id").where(F.coalesce("similar", F.struct("doc_id", "line") != c("first"))).select("doc_id", "line").distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """For every row: ``doc_id, text, n_lines, n_removed``; of each class of similar lines only the first stays.
+    """For every row: ``doc_id, text, n_lines, n_removed``, without the lines that repeat an earlier one.
 
-    Lines come in the order of document ids, then of their place. Lines are similar if they are linked by a Jaccard
-    similarity of at least 0.8 of their sets of words, whatever the case. Lines without a word
+    A line goes if any earlier line, removed or not, has a Jaccard similarity of at least 0.8 with it by their sets of words, whatever the case. Lines
+    come in the order of document ids, then of their place. Lines without a word
     stay, as do all lines of rows without an id. Repeated rows are one document. A null text stays null.
     """
-    lines = reliable_checkpoint(line_classes(docs, id_col, text_col))
-    kept = lines.groupBy("class").agg(F.min(F.struct("doc_id", "line")).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
-    removed = reliable_checkpoint(lines.join(kept, "class").where(F.struct("doc_id", "line") != F.col("kept")).select("doc_id", "line"))
+    rows = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    removed = reliable_checkpoint(repeated_lines(rows))
     gone = broadcast_if_small(removed.groupBy("doc_id").agg(F.collect_set("line").alias("gone")), counted=removed)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("t")).join(gone, F.col("id") == F.col("doc_id"), "left")
     split = F.split("t", "\n")

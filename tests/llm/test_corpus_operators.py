@@ -307,6 +307,15 @@ def test_a_line_with_one_other_word_in_its_middle_is_a_repeat(spark):
     assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == {1: " ".join(line), 2: "another line"}
 
 
+def test_a_line_goes_only_for_an_earlier_one(spark):
+    # A and C are both like B, which comes last, but not like each other.
+    a, b, c = ([f"w{k}" for k in range(n, n + 20)] for n in (0, 2, 4))
+    texts = [" ".join(a), " ".join(c), " ".join(b), "two words\nWords, two", None]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, line int"))
+    assert {r.doc_id: (r.text, r.n_removed) for r in found.collect()} == {0: (texts[0], 0), 1: (texts[1], 0), 2: ("", 1), 3: ("two words", 1), 4: (None, 0)}
+    assert line_dedup.remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_lines_match_brute_force(spark):
     rng = random.Random(9)
     pool = [words(rng, rng.choice([3, 8, 40])) for _ in range(15)]
@@ -320,12 +329,7 @@ def test_lines_match_brute_force(spark):
     texts = ["\n".join(rng.choice([line(), line(), "", "--"]) for _ in range(rng.randint(1, 8))) for _ in range(40)] + [None, ""]
     found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
     lines = [(d, i, {*x.strip("-").split()}) for d, t in enumerate(texts) if t is not None for i, x in enumerate(t.split("\n"))]
-    label = list(range(len(lines)))
-    for _ in range(4):
-        for a, (*_, x) in enumerate(lines):
-            for b, (*_, y) in enumerate(lines):
-                if x and y and len(x & y) >= 0.8 * len(x | y) - 1e-9:
-                    label[b] = label[a] = min(label[a], label[b])
+    repeats = [any(x and len(x & y) >= 0.8 * len(x | y) - 1e-9 for *_, y in lines[:a]) for a, (*_, x) in enumerate(lines)]
     for d, text in enumerate(texts):
         own = [(k, i) for k, (doc, i, _) in enumerate(lines) if doc == d]
-        assert found[d].text == (None if text is None else "\n".join(text.split("\n")[i] for k, i in own if label[k] == k))
+        assert found[d].text == (None if text is None else "\n".join(text.split("\n")[i] for k, i in own if not repeats[k]))
