@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeready.llm.buckets import SIMILARITY, similar_sizes, sketches, sketches_overlap
+from chargeready.llm.buckets import SIMILARITY
 from chargeready.llm.frames import broadcast_if_small
 from chargeready.llm.near_dedup import wanted_texts
 from chargeready.llm.texts import ALNUM, U64, mix, salt, span_hashes, text_chunks, word_spans
 from chargeready.session import job_folder, reliable_checkpoint, ship_by_value
 
-SKETCH_LONGS = 4
+PAIRS_AT_ONCE = 1 << 20
 # Words are counted by this many hash buckets. The counts order them and tell which occur once, so a shared bucket costs no match.
 RARITY_BUCKETS = 1 << 21
 # Sets of fewer words are similar only if they are equal.
@@ -51,10 +51,16 @@ def prefix_size(size: np.ndarray) -> np.ndarray:
     return size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
 
 
-def places_match(size: Column, place: Column, other_size: Column, other_place: Column) -> Column:
-    """Length and positional filter: what can still be shared before and after the common item must suffice."""
-    most = F.least(place, other_place) + 1 + F.least(size - place, other_size - other_place) - 1
-    return similar_sizes(size, place, other_size, other_place) & (most >= SIMILARITY / (1 + SIMILARITY) * (size + other_size) - 1e-9)
+def may_match(size: np.ndarray, place: np.ndarray, sketch: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the sets ``a`` and ``b`` of a bucket can be similar enough.
+
+    The words that only one of them has are few then. Each of these changes one bit of the sketch. And what can still be shared before and after
+    the common word must suffice.
+    """
+    both = size[a] + size[b]
+    apart = np.bitwise_count(sketch[a] ^ sketch[b]) <= (1 - SIMILARITY) / (1 + SIMILARITY) * both + 1e-9
+    most = np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b])
+    return apart & (most >= SIMILARITY / (1 + SIMILARITY) * both - 1e-9)
 
 
 def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
@@ -84,17 +90,47 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line``: every line with an earlier one like it, numbered from 0 in its text. ``docs`` has ``id, text`` without nulls; rows may repeat."""
-    folder = job_folder(docs.sparkSession, "lines")
+def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs ``(x, y)`` of sets that share an item of the index and may be similar; ``y`` comes earlier. Rows are in the order of item, size, set and place in the corpus."""
+    names = ("item", "size", "id", "doc_id", "line", "place", "sketch")
+    rest = [np.zeros(0, np.int64)] * len(names)
+    for batch in _with_end(batches):
+        columns = rest if batch is None else [np.concatenate([r, batch[c].to_numpy().astype(np.int64)]) for r, c in zip(rest, names, strict=True)]
+        # The last item may go on in the next batch.
+        whole = len(columns[0]) if batch is None else int(np.searchsorted(columns[0], columns[0][-1])) if len(columns[0]) else 0
+        rest = [c[whole:] for c in columns]
+        item, size, key, doc, line, place, sketch = (c[:whole] for c in columns)
+        first = np.flatnonzero((np.diff(item, prepend=-1 << 40) != 0) | (np.diff(size, prepend=-1) != 0) | np.append(True, key[1:] != key[:-1])[:whole])
+        item, size, key, doc, line, place, sketch = (c[first] for c in (item, size, key, doc, line, place, sketch))
+        # Partners of a set are those before it in its bucket that aren't too small.
+        order = item * (1 << 24) + size
+        low = np.searchsorted(order, item * (1 << 24) + np.ceil(SIMILARITY * size - 1e-9).astype(np.int64))
+        partners = np.cumsum(np.arange(len(item)) - low)
+        start = 0
+        while start < len(item):
+            stop = max(start + 1, int(np.searchsorted(partners, (partners[start - 1] if start else 0) + PAIRS_AT_ONCE, "right")))
+            count = np.arange(start, stop) - low[start:stop]
+            a = np.repeat(np.arange(start, stop), count)
+            b = np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count) + low[a]
+            close = may_match(size, place, sketch, a, b)
+            a, b = a[close], b[close]
+            later = (doc[a] > doc[b]) | (doc[a] == doc[b]) & (line[a] > line[b])
+            pair = [key[np.where(later, a, b)], key[np.where(later, b, a)]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pair], ["x", "y"])
+            start = stop
+
+
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return df.sparkSession.read.parquet(f"{folder}/{name}")
 
-    lines = stored(docs.mapInArrow(_split, "doc_id long, line int, id long, earliest boolean, items array<int>"), "lines")
-    first = F.min(F.struct("doc_id", "line", "items")).alias("first")
-    sets = stored(lines.where("earliest").groupBy("id").agg(first).select("id", "first.*"), "sets")
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, line``: every line with an earlier one like it, numbered from 0 in its text. ``docs`` has ``id, text`` without nulls; rows may repeat."""
+    path = f"{job_folder(docs.sparkSession, 'lines')}/lines"
+    docs.mapInArrow(_split, "doc_id long, line int, id long, earliest boolean, items array<int>").write.parquet(path)
+    lines = docs.sparkSession.read.parquet(path)
+    sets = lines.where("earliest").select("id", "doc_id", "line", "items")
     counts = sets.select("items").mapInArrow(_count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     rarity = np.zeros(RARITY_BUCKETS, np.int32)
     rarity[counts["bucket"].to_numpy()] = np.minimum(counts["n"].to_numpy(), (1 << 20) - 1)
@@ -111,26 +147,24 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 packed = np.sort(line.astype(U64) << U64(52) | shared.value[items % RARITY_BUCKETS].astype(U64) << U64(32) | items)
                 place = np.arange(len(items)) - np.repeat(np.cumsum(size) - size, size)
                 own = np.flatnonzero((place < prefix_size(size)[line]) & (packed >> U64(32) & U64(0xFFFFF) > U64(1)))
+                # The sketch has a bit for each parity of the items in one of 64 groups.
+                odd = np.bincount(line * 64 + (items >> 8) % 64, minlength=len(size) * 64) & 1
+                sketch = np.packbits(odd.astype(bool)).view(np.int64)
                 row = pa.array(line[own])
-                sketch = sketches(items.astype(U64), line, len(size), SKETCH_LONGS)
-                columns = [pa.array(packed[own].astype(np.uint32).view(np.int32)), pa.array(place[own].astype(np.int32)), pa.array(size[line[own]].astype(np.int32))]
-                yield pa.RecordBatch.from_arrays([*columns, *(c.take(row) for c in (batch["id"], batch["doc_id"], batch["line"], sketch))], ["item", "place", "size", "id", "doc_id", "line", "sketch"])
-
-    parts = "item int, place int, size int, id long, doc_id long, line int, sketch array<long>"
-    later = sets.where(F.size("items") >= SMALLEST).mapInArrow(index, parts)
-    earlier = later.toDF("item", *(f"its_{c}" for c in later.columns[1:]))
-    c = F.col
-    close = places_match(c("size"), c("place"), c("its_size"), c("its_place")) & sketches_overlap(c("size"), c("sketch"), c("its_size"), c("its_sketch"), SKETCH_LONGS)
-    after = F.struct("its_doc_id", "its_line") < F.struct("doc_id", "line")
-    pairs = reliable_checkpoint(later.join(earlier, "item").where(after & close).select(c("id").alias("x"), c("its_id").alias("y")).distinct())
+                columns = [packed[own].astype(np.uint32).view(np.int32), size[line[own]].astype(np.int32), place[own].astype(np.int32), sketch[line[own]]]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *(batch[c].take(row) for c in ("id", "doc_id", "line"))], ["item", "size", "place", "sketch", "id", "doc_id", "line"])
+
+    entries = sets.where(F.size("items") >= SMALLEST).mapInArrow(index, "item int, size int, place int, sketch long, id long, doc_id long, line int")
+    pairs = entries.repartition("item").sortWithinPartitions("item", "size", "id", "doc_id", "line").mapInArrow(_match, "x long, y long")
+    pairs = reliable_checkpoint(pairs.distinct())
     items = wanted_texts(pairs, sets.select("id", "items"))
     full = pairs.join(items.toDF("x", "a"), "x").join(items.toDF("y", "b"), "y")
     both = F.size(F.array_intersect("a", "b"))
-    similar = full.where(both >= SIMILARITY * (F.size("a") + F.size("b") - both) - 1e-9).select(c("x").alias("id"), F.lit(True).alias("similar")).distinct()
+    similar = full.where(both >= SIMILARITY * (F.size("a") + F.size("b") - both) - 1e-9).select(F.col("x").alias("id"), F.lit(True).alias("similar")).distinct()
 
     # What is left of a set of words is its first line, unless another line before it is similar.
-    firsts = sets.select("id", F.struct("doc_id", "line").alias("first")).join(reliable_checkpoint(similar), "id", "left")
-    return lines.select("doc_id", "line", "id").join(firsts, "id").where(F.coalesce("similar", F.struct("doc_id", "line") != c("first"))).select("doc_id", "line").distinct()
+    firsts = lines.where("earliest").groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first")).join(reliable_checkpoint(similar), "id", "left")
+    return lines.select("doc_id", "line", "id").join(firsts, "id").where(F.coalesce("similar", F.struct("doc_id", "line") != F.col("first"))).select("doc_id", "line").distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
