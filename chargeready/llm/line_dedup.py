@@ -91,17 +91,21 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs ``(x, y)`` of sets that share an item of the index and may be similar; ``y`` comes earlier. Rows are in the order of item, size, set and place in the corpus."""
-    names = ("item", "size", "id", "doc_id", "line", "place", "sketch")
+    """Pairs ``(x, y)`` of sets that share an item of the index and may be similar. Rows are in the order of item, size and set.
+
+    Two sets with the same item before the shared one meet in that item's bucket too, so they are paired only where a run of common items begins.
+    """
+    names = ("item", "size", "id", "place", "before", "sketch")
     rest = [np.zeros(0, np.int64)] * len(names)
     for batch in _with_end(batches):
         columns = rest if batch is None else [np.concatenate([r, batch[c].to_numpy().astype(np.int64)]) for r, c in zip(rest, names, strict=True)]
         # The last item may go on in the next batch.
-        whole = len(columns[0]) if batch is None else int(np.searchsorted(columns[0], columns[0][-1])) if len(columns[0]) else 0
-        rest = [c[whole:] for c in columns]
-        item, size, key, doc, line, place, sketch = (c[:whole] for c in columns)
-        first = np.flatnonzero((np.diff(item, prepend=-1 << 40) != 0) | (np.diff(size, prepend=-1) != 0) | np.append(True, key[1:] != key[:-1])[:whole])
-        item, size, key, doc, line, place, sketch = (c[first] for c in (item, size, key, doc, line, place, sketch))
+        whole = len(columns[0]) if batch is None or not len(columns[0]) else int(np.searchsorted(columns[0], columns[0][-1]))
+        rest, columns = [c[whole:] for c in columns], [c[:whole] for c in columns]
+        # Equal lines of several chunks are one set.
+        new = np.ones(whole, bool)
+        new[1:] = (columns[0][1:] != columns[0][:-1]) | (columns[2][1:] != columns[2][:-1])
+        item, size, key, place, before, sketch = (c[new] for c in columns)
         # Partners of a set are those before it in its bucket that aren't too small.
         order = item * (1 << 24) + size
         low = np.searchsorted(order, item * (1 << 24) + np.ceil(SIMILARITY * size - 1e-9).astype(np.int64))
@@ -112,11 +116,11 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             count = np.arange(start, stop) - low[start:stop]
             a = np.repeat(np.arange(start, stop), count)
             b = np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count) + low[a]
+            begins = (before[a] != before[b]) | (place[a] == 0) | (place[b] == 0)
+            a, b = a[begins], b[begins]
             close = may_match(size, place, sketch, a, b)
-            a, b = a[close], b[close]
-            later = (doc[a] > doc[b]) | (doc[a] == doc[b]) & (line[a] > line[b])
-            pair = [key[np.where(later, a, b)], key[np.where(later, b, a)]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pair], ["x", "y"])
+            x, y = key[a[close]], key[b[close]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["x", "y"])
             start = stop
 
 
@@ -130,7 +134,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     path = f"{job_folder(docs.sparkSession, 'lines')}/lines"
     docs.mapInArrow(_split, "doc_id long, line int, id long, earliest boolean, items array<int>").write.parquet(path)
     lines = docs.sparkSession.read.parquet(path)
-    sets = lines.where("earliest").select("id", "doc_id", "line", "items")
+    sets = lines.where("earliest").select("id", "items")
     counts = sets.select("items").mapInArrow(_count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     rarity = np.zeros(RARITY_BUCKETS, np.int32)
     rarity[counts["bucket"].to_numpy()] = np.minimum(counts["n"].to_numpy(), (1 << 20) - 1)
@@ -150,21 +154,24 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 # The sketch has a bit for each parity of the items in one of 64 groups.
                 odd = np.bincount(line * 64 + (items >> 8) % 64, minlength=len(size) * 64) & 1
                 sketch = np.packbits(odd.astype(bool)).view(np.int64)
-                row = pa.array(line[own])
-                columns = [packed[own].astype(np.uint32).view(np.int32), size[line[own]].astype(np.int32), place[own].astype(np.int32), sketch[line[own]]]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *(batch[c].take(row) for c in ("id", "doc_id", "line"))], ["item", "size", "place", "sketch", "id", "doc_id", "line"])
+                found = packed.astype(np.uint32).view(np.int32)
+                columns = [found[own], size[line[own]].astype(np.int32), batch["id"].to_numpy()[line[own]], place[own].astype(np.int32), found[own - 1], sketch[line[own]]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["item", "size", "id", "place", "before", "sketch"])
 
-    entries = sets.where(F.size("items") >= SMALLEST).mapInArrow(index, "item int, size int, place int, sketch long, id long, doc_id long, line int")
-    pairs = entries.repartition("item").sortWithinPartitions("item", "size", "id", "doc_id", "line").mapInArrow(_match, "x long, y long")
+    entries = sets.where(F.size("items") >= SMALLEST).mapInArrow(index, "item int, size int, id long, place int, before int, sketch long")
+    pairs = entries.repartition("item").sortWithinPartitions("item", "size", "id").mapInArrow(_match, "x long, y long")
     pairs = reliable_checkpoint(pairs.distinct())
     items = wanted_texts(pairs, sets.select("id", "items"))
     full = pairs.join(items.toDF("x", "a"), "x").join(items.toDF("y", "b"), "y")
     both = F.size(F.array_intersect("a", "b"))
-    similar = full.where(both >= SIMILARITY * (F.size("a") + F.size("b") - both) - 1e-9).select(F.col("x").alias("id"), F.lit(True).alias("similar")).distinct()
-
-    # What is left of a set of words is its first line, unless another line before it is similar.
-    firsts = lines.where("earliest").groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first")).join(reliable_checkpoint(similar), "id", "left")
-    return lines.select("doc_id", "line", "id").join(firsts, "id").where(F.coalesce("similar", F.struct("doc_id", "line") != F.col("first"))).select("doc_id", "line").distinct()
+    similar = full.where(both >= SIMILARITY * (F.size("a") + F.size("b") - both) - 1e-9).select("x", "y")
+
+    # What is left of a set of words is its first line, unless a line before that is similar.
+    firsts = reliable_checkpoint(lines.where("earliest").groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first")))
+    placed = similar.join(firsts.toDF("x", "first_x"), "x").join(firsts.toDF("y", "first_y"), "y")
+    later = placed.select(F.when(F.col("first_x") > F.col("first_y"), F.col("x")).otherwise(F.col("y")).alias("id"), F.lit(True).alias("similar")).distinct()
+    found = lines.select("doc_id", "line", "id").join(firsts.join(later, "id", "left"), "id")
+    return found.where(F.coalesce("similar", F.struct("doc_id", "line") != F.col("first"))).select("doc_id", "line").distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
