@@ -51,14 +51,14 @@ def prefix_size(size: np.ndarray) -> np.ndarray:
     return size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
 
 
-def may_match(size: np.ndarray, place: np.ndarray, sketch: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def may_match(size: np.ndarray, place: np.ndarray, sketch: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether the sets ``a`` and ``b`` of a bucket can be similar enough.
 
     The words that only one of them has are few then. Each of these changes one bit of the sketch. And what can still be shared before and after
     the common word must suffice.
     """
     both = size[a] + size[b]
-    apart = np.bitwise_count(sketch[a] ^ sketch[b]) <= (1 - SIMILARITY) / (1 + SIMILARITY) * both + 1e-9
+    apart = sum(np.bitwise_count(s[a] ^ s[b]) for s in sketch) <= (1 - SIMILARITY) / (1 + SIMILARITY) * both + 1e-9
     most = np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b])
     return apart & (most >= SIMILARITY / (1 + SIMILARITY) * both - 1e-9)
 
@@ -95,7 +95,7 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Two sets with the same item before the shared one meet in that item's bucket too, so they are paired only where a run of common items begins.
     """
-    names = ("item", "size", "id", "place", "before", "sketch")
+    names = ("item", "size", "id", "place", "before", "sketch", "more")
     rest = [np.zeros(0, np.int64)] * len(names)
     for batch in _with_end(batches):
         columns = rest if batch is None else [np.concatenate([r, batch[c].to_numpy().astype(np.int64)]) for r, c in zip(rest, names, strict=True)]
@@ -105,7 +105,7 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Equal lines of several chunks are one set.
         new = np.ones(whole, bool)
         new[1:] = (columns[0][1:] != columns[0][:-1]) | (columns[2][1:] != columns[2][:-1])
-        item, size, key, place, before, sketch = (c[new] for c in columns)
+        item, size, key, place, before, *sketch = (c[new] for c in columns)
         # Partners of a set are those before it in its bucket that aren't too small.
         order = item * (1 << 24) + size
         low = np.searchsorted(order, item * (1 << 24) + np.ceil(SIMILARITY * size - 1e-9).astype(np.int64))
@@ -151,14 +151,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 packed = np.sort(line.astype(U64) << U64(52) | shared.value[items % RARITY_BUCKETS].astype(U64) << U64(32) | items)
                 place = np.arange(len(items)) - np.repeat(np.cumsum(size) - size, size)
                 own = np.flatnonzero((place < prefix_size(size)[line]) & (packed >> U64(32) & U64(0xFFFFF) > U64(1)))
-                # The sketch has a bit for each parity of the items in one of 64 groups.
-                odd = np.bincount(line * 64 + (items >> 8) % 64, minlength=len(size) * 64) & 1
-                sketch = np.packbits(odd.astype(bool)).view(np.int64)
+                # The sketch has a bit for each of 128 groups of items: whether the set has an odd number of them.
+                odd = np.bincount(line * 128 + (items >> 8) % 128, minlength=len(size) * 128) & 1
+                sketch = np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, 2)
                 found = packed.astype(np.uint32).view(np.int32)
-                columns = [found[own], size[line[own]].astype(np.int32), batch["id"].to_numpy()[line[own]], place[own].astype(np.int32), found[own - 1], sketch[line[own]]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["item", "size", "id", "place", "before", "sketch"])
+                columns = [found[own], size[line[own]].astype(np.int32), batch["id"].to_numpy()[line[own]], place[own].astype(np.int32), found[own - 1], *sketch[line[own]].T]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["item", "size", "id", "place", "before", "sketch", "more"])
 
-    entries = sets.where(F.size("items") >= SMALLEST).mapInArrow(index, "item int, size int, id long, place int, before int, sketch long")
+    entries = sets.where(F.size("items") >= SMALLEST).mapInArrow(index, "item int, size int, id long, place int, before int, sketch long, more long")
     pairs = entries.repartition("item").sortWithinPartitions("item", "size", "id").mapInArrow(_match, "x long, y long")
     pairs = reliable_checkpoint(pairs.distinct())
     items = wanted_texts(pairs, sets.select("id", "items"))
