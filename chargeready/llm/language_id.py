@@ -103,7 +103,11 @@ def fit(
     )
     # At most per_language * max_languages short rows.
     sample = pool.join(F.broadcast(chosen), ["id", "label"]).mapInArrow(_grams_of_rows, "id long, label string, grams array<int>")
-    rows = sorted(((r.label, r.id or 0, np.asarray(r.grams, np.int64)) for r in sample.collect()), key=lambda r: r[:2])
+    found = sample.toArrow()
+    # Pieces stay parts of one array: single numbers would fill the driver's memory.
+    grams, ends = found["grams"].combine_chunks(), np.cumsum(found["grams"].combine_chunks().value_lengths().to_numpy())
+    pieces = np.split(grams.flatten().to_numpy(), ends[:-1]) if len(found) else []
+    rows = sorted(zip(found["label"].to_pylist(), (k or 0 for k in found["id"].to_pylist()), pieces, strict=True), key=lambda r: r[:2])
     return _solve(rows, landmarks_per_language, ridge)
 
 
@@ -143,13 +147,17 @@ def _solve(rows: list[tuple[str, int, np.ndarray]], per_language: int, ridge: fl
 
 
 def kernel_rows(sets: list[np.ndarray], grams: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-    """Kernel of each n-gram set with each landmark."""
-    present = np.zeros((len(sets), len(grams) + 1), np.float32)
-    for k, g in enumerate(sets):
-        at = np.searchsorted(grams, g)
-        at[grams[np.minimum(at, len(grams) - 1)] != g] = len(grams)
-        present[k, at] = 1 / np.sqrt(len(g))
-    return present[:, :-1] @ landmarks
+    """Kernel of each n-gram set with each landmark, a few hundred sets at a time."""
+    out = np.zeros((len(sets), landmarks.shape[1]), np.float32)
+    for first in range(0, len(sets), 256):
+        part = sets[first : first + 256]
+        present = np.zeros((len(part), len(grams) + 1), np.float32)
+        for k, g in enumerate(part):
+            at = np.searchsorted(grams, g)
+            at[grams[np.minimum(at, len(grams) - 1)] != g] = len(grams)
+            present[k, at] = 1 / np.sqrt(len(g))
+        out[first : first + len(part)] = present[:, :-1] @ landmarks
+    return out
 
 
 def identify(docs: DataFrame, model: KernelModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
