@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,8 +89,11 @@ def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal data replaced. The secret comes from the session's ``spark.chargeready.surrogateKey``."""
-    key = spark.conf.get("spark.chargeready.surrogateKey", "not secret")
+    """Every document with its personal data replaced.
+
+    The secret key comes from the session's ``spark.chargeready.surrogateKey``. Without one, every run draws its own, so that its surrogates can't be traced.
+    """
+    key = spark.conf.get("spark.chargeready.surrogateKey", None) or secrets.token_hex(32)
     return surrogates.replace_personal_data(read_table(spark, folder, "documents"), key)
 
 

@@ -19,7 +19,8 @@ FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|[Гг]оспожа|[Г
 NAME = r"\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+)?"
 IPV4, HEX = r"(?:\d{1,3}\.){3}\d{1,3}", "[0-9A-Fa-f]{1,4}"
 KINDS = {
-    "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    # A domain has 127 labels at most; an open number of them could exhaust the stack.
+    "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++(?=\.)){0,125}\.[A-Za-z]{2,}",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     # Eight groups, or fewer around a double colon; a digit or a group of four tells it from names in program text.
     "ipv6": rf"(?<![\w:.])(?=[0-9A-Fa-f:]*(?:\d|[0-9A-Fa-f]{{4}}))(?:(?:{HEX}:){{6}}(?:{IPV4}|{HEX}:{HEX})|(?:{HEX}(?::{HEX}){{0,6}})?::(?:(?:{HEX}:){{0,6}}(?:{IPV4}|{HEX}))?)(?![\w:])",
@@ -85,6 +86,9 @@ def surrogate(entity: Column, kind: Column, who: Column, draw: Column, key: str)
         return F.struct(F.concat(state["out"], new).alias("out"), (n + c.rlike("[A-Za-z0-9]").cast("int")).alias("n"))
 
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("n"))
+    # Short addresses and names run out, so every further draw adds letters.
+    longer = lambda first, extra: F.concat(*(F.when(draw >= k, extra(k)).otherwise("") for k in range(first, first + 6)))
+    kept_start = F.concat(kept_start, F.when(kind == "email", longer(2, lambda k: F.substring(F.lit(LETTERS), _draw(key, who, draw, F.lit(-k), 26) + 1, F.lit(1)))).otherwise(""))
     formatted = F.concat(kept_start, F.aggregate(F.split(middle, ""), start, swap, lambda s: s["out"]), kept_end)
     address = F.concat_ws(".", *((_draw(key, who, draw, F.lit(k), 254) + 1).cast("string") for k in range(4)))
     long_address = F.concat_ws(":", *(F.lpad(F.lower(F.hex(_draw(key, who, draw, F.lit(k), 1 << 16))), 4, "0") for k in range(8)))
@@ -92,7 +96,7 @@ def surrogate(entity: Column, kind: Column, who: Column, draw: Column, key: str)
     pick = lambda names, k: F.get(F.array(*map(F.lit, names)), _draw(key, who, draw, F.lit(k), len(names)))
     for (gender, cyrillic), given in NAMES.items():
         parts = SURNAME_PARTS[cyrillic]
-        surname = F.initcap(F.concat(pick(parts, 1), pick(parts, 2), pick(parts, 3)))
+        surname = F.initcap(F.concat(pick(parts, 1), pick(parts, 2), pick(parts, 3), longer(1, lambda k: pick(parts, 3 + k))))
         # A lone surname stays one.
         name = F.concat(F.regexp_extract(entity, r"^\S+ ", 0), F.when(entity.rlike(r"^\S+ \S+[ -]"), F.concat(pick(given, 0), F.lit(" "))).otherwise(""), surname)
         fits = (kind == gender) & (entity.rlike(r"\p{IsCyrillic}") == cyrillic)
@@ -142,14 +146,15 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     Where a text has a name with a title, its other mentions of that name, or of a part of it, are replaced alike. All other text stays as it is. A null text stays null. Rows without an id, and repeated rows, are treated each.
     """
     text = F.col(text_col)
-    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("found"))
+    # Draws are looked up by a hash of the text, as rows may lack an id.
+    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("of_text"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("found"))
     entities = rows.select(F.explode("found").alias("entity")).groupBy("entity").agg(F.count("*").alias("n"))
     entities = entities.select("entity", kind_of(F.col("entity")).alias("kind"), identity(F.col("entity")).alias("who")).groupBy("who").agg(F.min(F.struct("kind", "entity")).alias("e")).select("who", "e.*")
     again = reliable_checkpoint(redrawn(entities, key))
     # Few entities collide. Where any does, its texts get the number of its draw.
-    mine = rows.select("doc_id", F.explode(F.array_distinct(F.transform("found", identity))).alias("who")).join(broadcast_if_small(again), "who")
-    draws = reliable_checkpoint(mine.distinct().groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("who", "draw"))).alias("draws")).withColumnRenamed("doc_id", "__doc"))
-    rows = rows.join(broadcast_if_small(draws), F.col("doc_id") == F.col("__doc"), "left")
+    mine = rows.select("of_text", F.explode(F.array_distinct(F.transform("found", identity))).alias("who")).join(broadcast_if_small(again), "who")
+    draws = reliable_checkpoint(mine.distinct().groupBy("of_text").agg(F.map_from_entries(F.collect_list(F.struct("who", "draw"))).alias("draws")))
+    rows = rows.join(broadcast_if_small(draws), "of_text", "left")
 
     def replaced(entity: Column) -> Column:
         who = identity(entity)

@@ -333,3 +333,22 @@ def test_lines_match_brute_force(spark):
     for d, text in enumerate(texts):
         own = [(k, i) for k, (doc, i, _) in enumerate(lines) if doc == d]
         assert found[d].text == (None if text is None else "\n".join(text.split("\n")[i] for k, i in own if not repeats[k]))
+
+
+def test_surrogates_stay_distinct_for_many_names_and_short_addresses(spark):
+    # More surnames and short mail addresses, all made up, than there are surrogates of the shortest form; half of the rows lack an id.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = [f"Mr {a.upper()}{b}{c}" for a in letters for b in letters for c in letters[:8]]
+    mails = [f"{a}@{b}.de" for a in letters for b in letters]
+    rows = [(k if k % 2 else None, t) for k, t in enumerate(names + mails)]
+    found = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "a key").collect()
+    assert len({r.text for r in found}) == len(rows)
+    assert not {r.text for r in found} & {t for _, t in rows}
+
+
+def test_surrogates_of_an_endless_domain(spark):
+    texts = ["a@" + "b." * 20_000, "a@" + "b." * 20 + "example.org", None, ""]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "a key").collect()}
+    assert found[0].text == texts[0] and found[1].n_replaced == 1 and found[1].text.endswith(".org")
+    assert found[2].text is None and found[3].text == ""
