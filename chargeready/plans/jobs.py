@@ -10,11 +10,13 @@ lazy DataFrame. They wire the sources to the operators; all logic lives in
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargeready.operators import changes, cities, distances, history, investment, recommend, stations, tiers, trips
-from chargeready.plans import deliveries
+from chargeready.operators import changes, cities, distances, history, investment, recommend, stations, tiers, tiles, trips
+from chargeready.plans import deliveries, publish
 from chargeready.sources.catalog import read_catalog
 from chargeready.sources.register import read_register, select_register_columns
 from chargeready.session import job_folder
@@ -27,6 +29,20 @@ FILES_TABLE = "source_files"
 TRIPS_TABLE = "trips"
 
 
+def stored(table: str) -> Callable:
+    """A job whose result can also be kept: with ``out_root`` it is published there as ``table``, replacing the last version."""
+
+    def decorate(job: Callable) -> Callable:
+        @wraps(job)
+        def run(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+            found = job(spark, tables_dir)
+            return found if out_root is None else publish.store(found, out_root, table)
+
+        return run
+
+    return decorate
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` in a table folder."""
     return posixpath.join(tables_dir.rstrip("/"), f"{name}.parquet")
@@ -74,6 +90,7 @@ def register_ingest(spark, tables_dir):
     return load_register(spark, tables_dir)
 
 
+@stored("stations")
 def register_upsert(spark, tables_dir):
     """The current register: per workbook only the rows of its newest version, copies once."""
     return stations.register_upsert(load_register(spark, tables_dir))
@@ -139,11 +156,13 @@ def workbook_versions(spark, tables_dir):
     return stations.workbook_versions(load_raw_register(spark, tables_dir))
 
 
+@stored("station_history")
 def station_history(spark, tables_dir):
     """Every state of every station row over all versions of its workbook, with its period."""
     return history.station_history(load_register(spark, tables_dir))
 
 
+@stored("readiness_history")
 def readiness_history(spark, tables_dir):
     """City scores at the end of every month, from the register as it was known then."""
     return history.readiness_history(load_register(spark, tables_dir))
@@ -154,6 +173,7 @@ def coordinate_issues(spark, tables_dir):
     return stations.coordinate_issues(load_raw_register(spark, tables_dir))
 
 
+@stored("register_quality")
 def register_quality_report(spark, tables_dir):
     """Per workbook version: missing and placeholder cells, unparsable types and unresolved addresses."""
     return stations.register_quality_report(load_raw_register(spark, tables_dir))
@@ -201,6 +221,7 @@ def city_scores(spark, tables_dir):
     return load_scores(spark, tables_dir)
 
 
+@stored("city_scores_current")
 def city_scores_current(spark, tables_dir):
     """City scores over the current register only (newest version of each workbook)."""
     return cities.city_scores(load_current(spark, tables_dir))
@@ -260,6 +281,7 @@ def dataset_summary(spark, tables_dir):
 
 # --- catalog and requests -----------------------------------------------------
 
+@stored("models")
 def catalog_ingest(spark, tables_dir):
     """The EV price catalog as typed rows; the built-in catalog only when the file is missing."""
     return load_catalog(spark, tables_dir)
@@ -271,6 +293,7 @@ def catalog_issues(spark, tables_dir):
     return issues(spark.read.parquet(table_path(tables_dir, CATALOG_TABLE)))
 
 
+@stored("requests")
 def request_intake(spark, tables_dir):
     """One row per request with its copy count and the form checks it fails."""
     return recommend.request_intake(load_requests(spark, tables_dir))
@@ -419,6 +442,12 @@ def tier_scatter_data(spark, tables_dir):
 
 # --- planning ---------------------------------------------------------------------
 
+@stored("map_tiles")
+def map_tiles(spark, tables_dir):
+    """Current stations summed up per map tile at every zoom level."""
+    return tiles.map_tiles(load_current(spark, tables_dir))
+
+
 def ultrafast_distance(spark, tables_dir):
     """How far every current station is from the nearest ultrafast charger."""
     return distances.ultrafast_distance(load_current(spark, tables_dir))
@@ -497,6 +526,20 @@ def city_scores_stream(spark, tables_dir):
     return read_published(spark, f"{root}/tables", TABLE)
 
 
+def city_scores_current_stream(spark, tables_dir):
+    """Scores of the current register kept by a stream, which takes back what newer workbook versions replace."""
+    from chargeready.plans.publish import read_published
+    from chargeready.streaming.city_scores import TABLE, start_current_scores_stream
+
+    root = job_folder(spark, "city_scores_current_stream")
+    query = start_current_scores_stream(
+        spark, tables_dir, f"{root}/stations", f"{root}/tables", f"{root}/_checkpoint",
+        glob=f"{REGISTER_TABLE}.parquet", max_files_per_trigger=1, available_now=True,
+    )
+    query.awaitTermination()
+    return read_published(spark, f"{root}/tables", TABLE)
+
+
 def feasibility_stream(spark, tables_dir):
     """One verdict per request, answered by a stream."""
     from chargeready.streaming.feasibility import start_feasibility_stream

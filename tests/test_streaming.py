@@ -13,7 +13,7 @@ from chargeready.plans import publish
 from chargeready.sources.catalog import read_catalog
 from chargeready.sources.register import read_register
 from chargeready.sources.requests import read_requests
-from chargeready.streaming.city_scores import TABLE, start_city_scores_stream
+from chargeready.streaming.city_scores import TABLE, start_city_scores_stream, start_current_scores_stream
 from chargeready.streaming.feasibility import start_feasibility_stream
 from chargeready.streaming.register_merge import read_stations, start_register_merge
 
@@ -62,6 +62,20 @@ def test_register_stream_equals_upsert_after_restart(spark, odd_dir):
     assert got == want
 
 
+def test_current_scores_stream_takes_back_old_versions(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    staged = _split_versions(spark, os.path.join(odd_dir, "charger_register.parquet"), os.path.join(work, "staged"))
+    watched = os.path.join(work, "in")
+    os.makedirs(watched)
+    places = [os.path.join(work, d) for d in ("stations", "tables", "ck")]
+    for files in (len(staged) // 2, len(staged)):
+        _stage_files(staged, watched, files)
+        start_current_scores_stream(spark, watched, *places, max_files_per_trigger=8, available_now=True).awaitTermination()
+    got = {tuple(r) for r in publish.read_published(spark, places[1], TABLE).drop("avg_power_kw").collect()}
+    merged = stations.register_upsert(read_register(spark, os.path.join(odd_dir, "charger_register.parquet")))
+    assert got == {tuple(r) for r in cities.city_scores(stations.enrich_stations(merged)).drop("avg_power_kw").collect()}
+
+
 def test_city_scores_stream_equals_batch(spark, odd_dir):
     work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     staged = _split_versions(spark, os.path.join(odd_dir, "charger_register.parquet"), os.path.join(work, "staged"))
