@@ -14,6 +14,7 @@ import posixpath
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import zstandard
@@ -27,6 +28,8 @@ FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
 # Magic numbers of a skippable frame and of the seekable format's footer.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
+# A response record holds what a server would send: a short head, then the page.
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 LOCATION = "id long, bundle string, frame long, frame_offset long, record_offset long, record_bytes long"
 
 
@@ -35,24 +38,30 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One WARC record; a revisit has no content of its own."""
+def storage(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI as Spark writes it, and the path there."""
+    return fs.FileSystem.from_uri("s3://" + uri.removeprefix("s3a://") if uri.startswith("s3a://") else uri)
+
+
+def record(page: int, url: str | None, payload: bytes, refers_to: int | None, written: str) -> bytes:
+    """One WARC record of a page, with the time of writing; a revisit has no content of its own."""
     revisit = refers_to is not None
+    block = b"" if revisit else HTTP_HEAD + payload
     url = "".join(c for c in url or "" if c not in "\r\n")
     headers = [
-        "WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:page:{page}>", f"WARC-Target-URI: {url}",
+        "WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:page:{page}>", f"WARC-Date: {written}", f"WARC-Target-URI: {url}",
         f"WARC-Payload-Digest: sha1:{digest(payload)}", f"X-Payload-Length: {len(payload)}",
         *([f"WARC-Refers-To: <urn:page:{refers_to}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"] if revisit else []),
-        f"Content-Length: {0 if revisit else len(payload)}",
+        "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}",
     ]
-    return "\r\n".join(headers).encode() + b"\r\n\r\n" + (b"" if revisit else payload) + b"\r\n\r\n"
+    return "\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def parse(data: bytes) -> tuple[dict[str, str], bytes]:
-    """Headers and content of the record at the start of ``data``."""
+    """Headers of the record at the start of ``data``, and the page in it."""
     head, _, rest = data.partition(b"\r\n\r\n")
     headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return headers, rest[: int(headers["Content-Length"])]
+    return headers, rest[: int(headers["Content-Length"])].partition(b"\r\n\r\n")[2]
 
 
 class Bundle:
@@ -60,7 +69,7 @@ class Bundle:
 
     def __init__(self, folder: str) -> None:
         self.path = posixpath.join(folder, f"{uuid.uuid4().hex}.warc.zst")
-        files, path = fs.FileSystem.from_uri(self.path)
+        files, path = storage(self.path)
         files.create_dir(posixpath.dirname(path), recursive=True)
         self.out, self.coder = files.open_output_stream(path, compression=None), zstandard.ZstdCompressor(level=3)
         self.size, self.frames, self.waiting, self.held, self.places = 0, [], [], 0, []
@@ -123,12 +132,14 @@ def write_bundles(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     kept = sums.groupBy("sum").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     revisits = sums.join(kept, "sum").where("id != refers_to").select("id", "refers_to").distinct()
 
+    written = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle = None
         for batch in batches:
             for page, url, payload, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 bundle = bundle or Bundle(folder)
-                bundle.add(page, record(page, url, payload, refers_to))
+                bundle.add(page, record(page, url, payload, refers_to, written))
                 if bundle.size >= BUNDLE_BYTES:
                     yield bundle.close()
                     bundle = None
@@ -149,7 +160,7 @@ def read_bundles(bundles: DataFrame) -> DataFrame:
         page = lambda name: int(name[len("<urn:page:") : -1])
         for batch in batches:
             for path in batch["bundle"].to_pylist():
-                files, local = fs.FileSystem.from_uri(path)
+                files, local = storage(path)
                 with files.open_input_file(local) as file:
                     for frame in seek_table(file):
                         data, start, rows = read_frame(file, *frame), 0, []
@@ -158,7 +169,7 @@ def read_bundles(bundles: DataFrame) -> DataFrame:
                             h, _ = parse(data[start:end])
                             stop = end + int(h["Content-Length"])
                             revisit = h["WARC-Type"] == "revisit"
-                            payload = None if revisit else data[end:stop]
+                            payload = None if revisit else data[end + len(HTTP_HEAD) : stop]
                             found = h["WARC-Payload-Digest"].removeprefix("sha1:")
                             if not revisit and digest(payload) != found:
                                 raise ValueError(f"the content of page {h['WARC-Record-ID']} in {path} doesn't match its digest")
@@ -167,12 +178,14 @@ def read_bundles(bundles: DataFrame) -> DataFrame:
                         kinds = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.binary()]
                         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
-    return bundles.select("bundle").distinct().mapInArrow(read, "id long, url string, type string, payload_digest string, payload_bytes long, refers_to long, payload binary")
+    files = bundles.select("bundle").distinct()
+    # The short list of files would else end up in one task.
+    return files.repartitionByRange(max(1, files.count()), "bundle").mapInArrow(read, "id long, url string, type string, payload_digest string, payload_bytes long, refers_to long, payload binary")
 
 
 def read_record(location: dict) -> tuple[dict[str, str], bytes]:
     """Headers and content of one record, from its row of the index: only its frame is read and decompressed."""
-    files, path = fs.FileSystem.from_uri(location["bundle"])
+    files, path = storage(location["bundle"])
     with files.open_input_file(path) as file:
         data = read_frame(file, *seek_table(file)[location["frame"]])
     return parse(data[location["record_offset"] :][: location["record_bytes"]])

@@ -352,3 +352,14 @@ def test_surrogates_of_an_endless_domain(spark):
     found = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "a key").collect()}
     assert found[0].text == texts[0] and found[1].n_replaced == 1 and found[1].text.endswith(".org")
     assert found[2].text is None and found[3].text == ""
+
+
+def test_records_are_valid_and_bundles_are_read_side_by_side(spark, tmp_path):
+    pages = spark.createDataFrame([(k, f"http://{k}.test", f"page {k} \r\n\r\n end") for k in range(40)], "page_id long, url string, html string")
+    index = warc.write_bundles(pages.where("page_id < 20"), f"file://{tmp_path}/a").union(warc.write_bundles(pages.where("page_id >= 20"), f"file://{tmp_path}/b"))
+    found = warc.read_bundles(index)
+    assert found.rdd.getNumPartitions() == index.select("bundle").distinct().count() == 2
+    assert {(r.id, bytes(r.payload).decode()) for r in found.collect()} == {(k, f"page {k} \r\n\r\n end") for k in range(40)}
+    headers, page = warc.read_record(index.where("id = 7").first().asDict())
+    assert page == b"page 7 \r\n\r\n end" and headers["WARC-Date"].endswith("Z") and headers["Content-Type"].startswith("application/http")
+    assert warc.storage("s3a://bucket/path/x")[1] == warc.storage("s3://bucket/path/x")[1] == "bucket/path/x"
