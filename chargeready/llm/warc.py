@@ -38,9 +38,14 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def arrow_uri(uri: str) -> str:
+    """A URI as Spark writes it, in the form that Arrow reads."""
+    return "s3://" + uri.removeprefix("s3a://") if uri.startswith("s3a://") else uri
+
+
 def storage(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a URI as Spark writes it, and the path there."""
-    return fs.FileSystem.from_uri("s3://" + uri.removeprefix("s3a://") if uri.startswith("s3a://") else uri)
+    """The file system of a URI, and the path there."""
+    return fs.FileSystem.from_uri(arrow_uri(uri))
 
 
 def record(page: int, url: str | None, payload: bytes, refers_to: int | None, written: str) -> bytes:

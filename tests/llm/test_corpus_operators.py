@@ -362,4 +362,4 @@ def test_records_are_valid_and_bundles_are_read_side_by_side(spark, tmp_path):
     assert {(r.id, bytes(r.payload).decode()) for r in found.collect()} == {(k, f"page {k} \r\n\r\n end") for k in range(40)}
     headers, page = warc.read_record(index.where("id = 7").first().asDict())
     assert page == b"page 7 \r\n\r\n end" and headers["WARC-Date"].endswith("Z") and headers["Content-Type"].startswith("application/http")
-    assert warc.storage("s3a://bucket/path/x")[1] == warc.storage("s3://bucket/path/x")[1] == "bucket/path/x"
+    assert [warc.arrow_uri(u) for u in ("s3a://bucket/s3a://x", "file:///x", "/x")] == ["s3://bucket/s3a://x", "file:///x", "/x"]
