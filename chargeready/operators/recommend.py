@@ -27,6 +27,7 @@ a count check against ``CITY_BROADCAST_LIMIT``, else joined by a shuffle.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -149,17 +150,25 @@ def city_suggestions(unmatched: DataFrame, scores: DataFrame) -> DataFrame:
     """For every typed city name without an answer, the scored city with the fewest edits to it.
 
     Case and white space don't count. Among equally close cities the one with most stations wins, then the first
-    by name. Every distinct name is compared with every city, since the nearest may be any of them; only the best
-    match of a name is kept on the way. Missing and blank names get no row.
+    by name. Missing and blank names get no row.
+
+    The search goes in rounds with a growing number of edits, from 2 on. A name is compared only with cities whose length is that close to its own, and
+    is done once a round finds a city, since all nearer ones are found in it too.
     """
     def plain(c):
         return F.regexp_replace(F.lower(strip_space(c)), PY_SPACE + "+", " ")
 
     typed = unmatched.groupBy("city").agg(F.count("*").alias("requests")).withColumn("typed", plain(F.col("city"))).where("typed != ''")
     cities = scores.select(F.col("city").alias("suggestion"), "station_count", plain(F.col("city")).alias("plain"))
-    rank = F.struct(F.levenshtein("typed", "plain").alias("distance"), -F.col("station_count"), "suggestion")
-    best = typed.select("typed").distinct().crossJoin(cities).groupBy("typed").agg(F.min(rank).alias("best"))
-    return typed.join(best, "typed").select("city", "requests", "best.suggestion", "best.distance")
+    cities = reliable_checkpoint(cities.withColumn("length", F.length("plain")))
+    left, edits, found = reliable_checkpoint(typed.select("typed").distinct()), 2, []
+    while not found or not (left.isEmpty() or cities.isEmpty()):
+        lengths = F.explode(F.sequence(F.length("typed") - edits, F.length("typed") + edits)).alias("length")
+        rank = F.struct(F.levenshtein("typed", "plain", edits).alias("distance"), -F.col("station_count"), "suggestion")
+        best = left.select("typed", lengths).join(cities, "length").groupBy("typed").agg(F.min(F.when(F.levenshtein("typed", "plain", edits) >= 0, rank)).alias("best"))
+        found.append(reliable_checkpoint(best.where("best is not null")))
+        left, edits = reliable_checkpoint(left.join(found[-1], "typed", "left_anti")), edits * 2
+    return typed.join(reduce(DataFrame.union, found), "typed").select("city", "requests", "best.suggestion", "best.distance")
 
 
 def _row_count(df: DataFrame) -> int:
