@@ -15,7 +15,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargeready.operators import changes, cities, distances, history, investment, recommend, stations, tiers, tiles, trips
+from chargeready.operators import changes, cities, distances, history, investment, places, recommend, stations, tiers, tiles, trips
 from chargeready.plans import deliveries, publish
 from chargeready.sources.catalog import read_catalog
 from chargeready.sources.register import read_register, select_register_columns
@@ -27,6 +27,7 @@ CATALOG_TABLE = "ev_catalog"
 REQUESTS_TABLE = "readiness_requests"
 FILES_TABLE = "source_files"
 TRIPS_TABLE = "trips"
+LISTINGS_TABLE = "station_listings"
 
 
 def stored(table: str) -> Callable:
@@ -459,6 +460,12 @@ def trip_stops(spark, tables_dir):
     return trips.trip_stops(spark.read.parquet(table_path(tables_dir, TRIPS_TABLE)), sites)
 
 
+def station_places(spark, tables_dir):
+    """The place that every listing of a public directory stands for, and whether the register has it."""
+    current = stations.register_upsert(load_register(spark, tables_dir))
+    return places.station_places(spark.read.parquet(table_path(tables_dir, LISTINGS_TABLE)), current)
+
+
 def verdict_changes(spark, tables_dir):
     """Requests whose verdict has changed since they were made, because the register has."""
     return changes.verdict_changes(load_register(spark, tables_dir), load_catalog(spark, tables_dir), load_requests(spark, tables_dir))
