@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Lets a query delete its shuffle files when it ends, instead of whenever the driver next collects garbage.
+RELEASE_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Settings the jobs are tuned for. Adaptive execution coalesces small shuffle
 # partitions, converts joins to broadcast joins from measured sizes and splits
@@ -64,10 +66,18 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and cut its lineage.
 
     Later stages read the written files, so a lost executor costs a re-read,
-    not a recomputation of everything upstream.
+    not a recomputation of everything upstream. The shuffles that led to them
+    are deleted at once, so that a job of many steps holds the disk of one.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    before = spark.conf.get(RELEASE_CONF, "false")
+    spark.conf.set(RELEASE_CONF, "true")
+    try:
+        # The setting counts for frames made under it, and ``df`` was made before.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(RELEASE_CONF, before)
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
