@@ -152,6 +152,20 @@ def test_a_scarce_domain_meets_its_target(spark):
     assert mix.columns == docs.columns and mix.where("domain = 'y'").count() / mix.count() == pytest.approx(0.4, abs=0.03)
 
 
+def test_a_mix_that_cannot_be_had_is_reported(spark):
+    """Half the texts of the scarce domain read like any other, so nobody can keep them out."""
+    rng = random.Random(3)
+    rows = []
+    for k in range(600):
+        scarce = k % 6 == 0
+        rows.append((k, " ".join(rng.choice(["one", "two", "three"]) for _ in range(30)) + (" bad" if scarce and k % 12 else ""), "y" if scarce else "x"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    with pytest.warns(UserWarning, match="misses its targets"):
+        rates = mixing.mixing_rates(docs, docs, {"x": 0.999, "y": 0.001}).collect()
+    kept = {r.doc_id: r.rate for r in rates}
+    assert max(kept[k] for k in range(600) if k % 6 == 0 and k % 12) < 0.1 < min(kept[k] for k in range(600) if k % 6)
+
+
 def repeated(w: list[str]) -> int:
     runs = Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4))
     return len({i + j for i in range(len(w) - 4) if runs[tuple(w[i : i + 5])] > 1 for j in range(5)})
