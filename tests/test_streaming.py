@@ -6,10 +6,11 @@ import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from chargeready.operators import cities, recommend, stations
-from chargeready.plans import publish
+from chargeready.plans import jobs, publish
 from chargeready.sources.catalog import read_catalog
 from chargeready.sources.register import read_register
 from chargeready.sources.requests import read_requests
@@ -153,3 +154,14 @@ def test_register_merge_survives_parts_and_half_written_appends(spark):
     merge_register_batch(register_rows(spark, rows[2:]), table)  # the same version once more, in part
     assert sorted(tuple(r) for r in read_stations(spark, table).collect()) == rows
     assert sorted(tuple(r) for r in compact_stations(spark, table, os.path.join(root, "compact")).collect()) == rows
+
+
+@pytest.mark.parametrize("stream, batch", [
+    (jobs.city_scores_current_stream, jobs.city_scores_current),
+])
+def test_stream_reads_a_table_of_several_files(spark, sf001, stream, batch):
+    folder = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    for table in (jobs.REGISTER_TABLE, jobs.CATALOG_TABLE, jobs.REQUESTS_TABLE):
+        spark.read.parquet(jobs.table_path(sf001, table)).repartition(2).write.parquet(jobs.table_path(folder, table))
+    got, want = ({tuple(r) for r in job(spark, folder).drop("avg_power_kw").collect()} for job in (stream, batch))
+    assert got == want and got
