@@ -160,6 +160,7 @@ def test_register_merge_survives_parts_and_half_written_appends(spark):
     (jobs.city_scores_current_stream, jobs.city_scores_current),
     (jobs.city_scores_stream, jobs.city_scores),
     (jobs.feasibility_stream, jobs.feasibility),
+    (jobs.register_ingest_stream, jobs.register_upsert),
 ])
 def test_stream_reads_a_table_of_several_files(spark, sf001, stream, batch):
     folder = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
