@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeready.operators.distances import EARTH_KM, great_circle_km, nearest_km, valid_position
+from chargeready.operators.distances import EARTH_KM, great_circle_km, nearest_km, points_on_sphere, valid_position
 from chargeready.session import reliable_checkpoint, ship_by_value
 
 # Positions that a task may hold: 48 MB.
@@ -25,11 +25,6 @@ CUBES_PER_UNIT = 128
 PAIRS_AT_ONCE = 1 << 22
 
 
-def points_on_sphere(latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
-    lat, lon = np.radians(latitude), np.radians(longitude)
-    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
-
-
 def cubes(points: np.ndarray) -> np.ndarray:
     """The number of each point's cube."""
     at = np.floor((points + 1) * CUBES_PER_UNIT).astype(np.int64)

@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chargeready.operators import distances
 from chargeready.operators.distances import nearest_km, ultrafast_distance, valid_position
 from chargeready.operators.trips import trip_stops
+from chargeready.session import reliable_checkpoint
 
 
 def km(a, b):
@@ -39,6 +42,30 @@ def test_nearest_site_is_exact(spark, n_sites):
         assert r.distance_km == pytest.approx(min(km(here, s) for s in (sites if r.group == 0 else [(0.0, 1.0)])), abs=1e-6)
 
 
+def test_nearest_search_keeps_few_rows(spark, monkeypatch):
+    """What is written on the way grows with the places and sites, not with the sites around each place."""
+    written = []
+
+    def checkpoint(df):
+        written.append(reliable_checkpoint(df))
+        return written[-1]
+
+    def scattered(n, seed):
+        return spark.range(n).select(F.lit(0).alias("group"), (F.rand(seed) * 8).alias("latitude"), (F.rand(seed + 1) * 8 + 100).alias("longitude"))
+
+    monkeypatch.setattr(distances, "reliable_checkpoint", checkpoint)
+    assert nearest_km(scattered(20_000, 1), scattered(2_000, 3)).count() == 20_000
+    assert sum(df.count() for df in written) < 25_000
+
+
+def test_nearest_of_many_points():
+    rng = np.random.default_rng(1)
+    places, sites = rng.random((3000, 3)), rng.random((500, 3))
+    places[:500] = sites
+    found = distances.nearest_of(places, sites)
+    assert (found == ((places[:, None] - sites) ** 2).sum(2).argmin(1)).all()
+
+
 STATIONS = "workbook string, sheet_row int, city string, charger_category string, latitude double, longitude double"
 
 
