@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chargeready.operators import distances
+from chargeready.operators import distances, trips
 from chargeready.operators.distances import nearest_km, ultrafast_distance, valid_position
 from chargeready.operators.trips import trip_stops
 from chargeready.session import reliable_checkpoint
@@ -109,6 +109,17 @@ def test_stops_equal_a_plain_search(spark, sites_in_task):
     assert len({r.stops for r in found.values()}) > 2
 
 
+def test_few_sites_are_compared_for_a_plain_trip(monkeypatch):
+    """Where chargers are dense, a trip is answered without a search over all of them."""
+    rng = np.random.default_rng(3)
+    sites = trips.points_on_sphere(rng.uniform(-8, 8, 50_000), rng.uniform(100, 116, 50_000))
+    ends = trips.points_on_sphere(np.array([-5.0, 5.0]), np.array([101.0, 114.0]))
+    grid = trips.by_cube(sites)
+    assert trips._search_outwards(*ends, (2 * math.sin(300 / 6371 / 2)) ** 2, grid) == 6
+    monkeypatch.setattr(trips, "_search_outwards", None)
+    assert trips.fewest_stops(*ends, 300, grid) == 6
+
+
 def test_stops_of_odd_trips(spark):
     rows = [(1, None, 1.0, 2.0, 2.0, 100), (2, 0.0, 0.0, 2.0, 2.0, 100), (3, 1.0, 1.0, 1.0, 1.0, 0), (4, 1.0, 1.0, 1.0, 1.0, None), (5, 1.0, 1.0, 1.0, 1.0, 10), (6, 1.0, 1.0, 5.0, 1.0, 50), (7, 1.0, 1.0, -1.0, -179.0, 30_000)]
     trips = spark.createDataFrame(rows, TRIPS)
