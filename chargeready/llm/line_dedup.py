@@ -4,11 +4,15 @@ An exact set-similarity join: a line is the set of its words, in the order of th
 rarity. Two sets with a Jaccard similarity of at least 0.8 share one of their rarest
 items, so only such prefixes are matched. A word that no other line has is left out of the index. Sizes,
 the places of the shared item and a sketch of each set rule out most pairs; the rest are compared in full.
+
+One similar line before it is enough to remove a line. So each is compared with the first few candidates, and with more of
+them only while none is similar: the comparisons grow with the lines, not with the square of a group of near copies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +21,18 @@ from pyspark.sql import functions as F
 
 from chargeready.llm.buckets import SIMILARITY
 from chargeready.llm.frames import broadcast_if_small
-from chargeready.llm.near_dedup import wanted_texts
 from chargeready.llm.texts import ALNUM, U64, mix, salt, span_hashes, text_chunks, word_spans
 from chargeready.session import job_folder, reliable_checkpoint, ship_by_value
 
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 16
 # Words are counted by this many hash buckets. The counts order them and tell which occur once, so a shared bucket costs no match.
 RARITY_BUCKETS = 1 << 21
 # Sets of fewer words are similar only if they are equal.
 SMALLEST = 4
+# With how many earlier sets of a bucket a set is compared at first, and how many times as many each further time.
+FEW = 4
+MORE = 16
+POSITION = "struct<doc_id:long,line:int>"
 
 
 def line_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -90,38 +97,59 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
 
-def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs ``(x, y)`` of sets that share an item of the index and may be similar. Rows are in the order of item, size and set.
+def _match(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs ``(x, y)`` of sets that share an item of the index and may be similar, ``x`` the earlier one. Rows are in the order of item and position.
 
+    Of each bucket a set gets the first ``most`` partners; ``more`` tells that there may be others. Only open sets get any.
     Two sets with the same item before the shared one meet in that item's bucket too, so they are paired only where a run of common items begins.
     """
-    names = ("item", "size", "id", "place", "before", "sketch", "more")
-    rest = [np.zeros(0, np.int64)] * len(names)
-    for batch in _with_end(batches):
-        columns = rest if batch is None else [np.concatenate([r, batch[c].to_numpy().astype(np.int64)]) for r, c in zip(rest, names, strict=True)]
-        # The last item may go on in the next batch.
-        whole = len(columns[0]) if batch is None or not len(columns[0]) else int(np.searchsorted(columns[0], columns[0][-1]))
-        rest, columns = [c[whole:] for c in columns], [c[:whole] for c in columns]
-        # Equal lines of several chunks are one set.
-        new = np.ones(whole, bool)
-        new[1:] = (columns[0][1:] != columns[0][:-1]) | (columns[2][1:] != columns[2][:-1])
-        item, size, key, place, before, *sketch = (c[new] for c in columns)
-        # Partners of a set are those before it in its bucket that aren't too small.
-        order = item * (1 << 24) + size
-        low = np.searchsorted(order, item * (1 << 24) + np.ceil(SIMILARITY * size - 1e-9).astype(np.int64))
-        partners = np.cumsum(np.arange(len(item)) - low)
-        start = 0
-        while start < len(item):
-            stop = max(start + 1, int(np.searchsorted(partners, (partners[start - 1] if start else 0) + PAIRS_AT_ONCE, "right")))
-            count = np.arange(start, stop) - low[start:stop]
-            a = np.repeat(np.arange(start, stop), count)
-            b = np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count) + low[a]
-            begins = (before[a] != before[b]) | (place[a] == 0) | (place[b] == 0)
-            a, b = a[begins], b[begins]
-            close = may_match(size, place, sketch, a, b)
-            x, y = key[a[close]], key[b[close]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["x", "y"])
-            start = stop
+    names = ("item", "doc_id", "line", "size", "place", "before", "sketch", "more", "open")
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = [np.zeros(0, np.int64)] * len(names)
+        for batch in _with_end(batches):
+            columns = rest if batch is None else [np.concatenate([r, batch[c].to_numpy(zero_copy_only=False).astype(np.int64)]) for r, c in zip(rest, names, strict=True)]
+            # The last item may go on in the next batch.
+            whole = len(columns[0]) if batch is None or not len(columns[0]) else int(np.searchsorted(columns[0], columns[0][-1]))
+            rest, columns = [c[whole:] for c in columns], [c[:whole] for c in columns]
+            # A repeated row of the documents is one set.
+            new = np.any([np.diff(c, prepend=~c[:1]) != 0 for c in columns], axis=0)
+            item, doc, line, size, place, before, *sketch, is_open = (c[new] for c in columns)
+            # Signed numbers would have the bits of their absolute value counted.
+            sketch = [s.view(U64) for s in sketch]
+            # Similar sets are of the same class of sizes or of neighbouring ones. Each class is in the order of positions.
+            group = np.cumsum(np.diff(item, prepend=item[:1]) != 0) * 128 + (np.log(size) / np.log(1 / SIMILARITY)).astype(np.int64) + 1
+            age = np.zeros(len(item), np.int64)
+            age[np.lexsort((line, doc))] = np.arange(len(item))
+            order = np.argsort(group * len(item) + age)
+            ranks = (group * len(item) + age)[order]
+            hits = np.zeros(len(item), np.int64)
+            # Half of the sketch rules out most pairs: similar sets of the classes differ in a quarter of the words at most.
+            half, loose = sketch[0][order], (size * (1 / SIMILARITY - 1) + 1e-9).astype(np.int64)
+            for other in (0, -1, 1):
+                first = np.searchsorted(ranks, (group + other) * len(item))
+                earlier = np.searchsorted(ranks, (group + other) * len(item) + age) - first
+                seen, left = 0, np.flatnonzero((earlier > 0) & (is_open > 0) & (hits < most))
+                while len(left):
+                    # Few at first, since most sets of a group of near copies need no more.
+                    step = min(max(seen, 2 * FEW), PAIRS_AT_ONCE // len(left) + 1)
+                    count = np.minimum(earlier[left] - seen, step)
+                    x = np.arange(count.sum()) + np.repeat(first[left] + seen - np.cumsum(count) + count, count)
+                    near = np.flatnonzero(np.bitwise_count(half[x] ^ np.repeat(sketch[0][left], count)) <= np.repeat(loose[left], count))
+                    x, y = order[x[near]], left[np.searchsorted(np.cumsum(count), near, "right")]
+                    begins = (before[x] != before[y]) | (place[x] == 0) | (place[y] == 0)
+                    x, y = x[begins], y[begins]
+                    close = may_match(size, place, sketch, x, y) & ((doc[x] != doc[y]) | (line[x] != line[y]))
+                    x, y = x[close], y[close]
+                    nth = hits[y] + np.arange(len(y)) - np.searchsorted(y, y)
+                    np.add.at(hits, y, 1)
+                    x, y, nth = x[nth < most], y[nth < most], nth[nth < most]
+                    ends = [pa.StructArray.from_arrays([pa.array(doc[i]), pa.array(line[i].astype(np.int32))], ["doc_id", "line"]) for i in (x, y)]
+                    yield pa.RecordBatch.from_arrays([*ends, pa.array(nth == most - 1)], ["x", "y", "more"])
+                    seen += step
+                    left = left[(earlier[left] > seen) & (hits[left] < most)]
+
+    return match
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -129,19 +157,54 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def similar_to_earlier(sets: DataFrame, entries: Callable[..., DataFrame]) -> DataFrame:
+    """``at``: the position of every set with a similar one before it. ``sets`` has ``at, id, items``, and ``entries`` gives their rows of the index, on request only those of some buckets of words."""
+    rows, most, found = entries(sets.withColumn("open", F.lit(True))), FEW, []
+    while True:
+        pairs = rows.repartition("item").sortWithinPartitions("item", "doc_id", "line").mapInArrow(_match(most), f"x {POSITION}, y {POSITION}, more boolean")
+        pairs = reliable_checkpoint(pairs.groupBy("x", "y").agg(F.max("more").alias("more")))
+        ends = reliable_checkpoint(pairs.select("x").union(pairs.select("y")).distinct().toDF("at"))
+        # Rows with the same document id may have different texts, and so several sets at one position.
+        items = reliable_checkpoint(sets.join(broadcast_if_small(ends), "at").dropDuplicates(["at", "id"]).select("at", "items"))
+        full = pairs.join(items.toDF("x", "a"), "x").join(items.toDF("y", "b"), "y")
+        both = F.size(F.array_intersect("a", "b"))
+        similar = full.where(both >= SIMILARITY * (F.size("a") + F.size("b") - both) - 1e-9)
+        found.append(reliable_checkpoint(similar.select(F.col("y").alias("at")).distinct()))
+        still = reliable_checkpoint(pairs.where("more").select(F.col("y").alias("at")).distinct().join(found[-1], "at", "left_anti"))
+        if still.isEmpty():
+            return reduce(DataFrame.union, found)
+        most *= MORE
+        # Only the words of sets that are still open are looked up again.
+        still = broadcast_if_small(still)
+        words = entries(sets.join(still, "at", "left_semi").withColumn("open", F.lit(True))).select(F.pmod(F.col("item").cast("long"), F.lit(RARITY_BUCKETS)).alias("bucket")).distinct()
+        wanted = np.zeros(RARITY_BUCKETS, bool)
+        wanted[words.toArrow()["bucket"].to_numpy()] = True
+        marked = sets.join(still.withColumn("open", F.lit(True)), "at", "left").withColumn("open", F.coalesce("open", F.lit(False)))
+        rows = entries(marked, wanted)
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line``: every line with an earlier one like it, numbered from 0 in its text. ``docs`` has ``id, text`` without nulls; rows may repeat."""
     path = f"{job_folder(docs.sparkSession, 'lines')}/lines"
     docs.mapInArrow(_split, "doc_id long, line int, id long, earliest boolean, items array<int>").write.parquet(path)
     lines = docs.sparkSession.read.parquet(path)
-    sets = lines.where("earliest").select("id", "items")
+    lines = lines.withColumn("at", F.struct("doc_id", "line"))
+    firsts = lines.where("earliest").groupBy("id").agg(F.min("at").alias("first"))
+    copies = reliable_checkpoint(lines.select("at", "id", "earliest").join(firsts, "id").where("at != first").select("at", "id", "earliest"))
+    # An equal line of another chunk that comes first stands for all.
+    known = reliable_checkpoint(copies.where("earliest").select("at", "id"))
+    sets = lines.where("earliest").select("at", "id", "items").join(broadcast_if_small(known), ["at", "id"], "left_anti")
     counts = sets.select("items").mapInArrow(_count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     rarity = np.zeros(RARITY_BUCKETS, np.int32)
     rarity[counts["bucket"].to_numpy()] = np.minimum(counts["n"].to_numpy(), (1 << 20) - 1)
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
         for whole in batches:
+            if wanted is not None:
+                length = whole["items"].value_lengths().to_numpy()
+                has = wanted[whole["items"].flatten().to_numpy().view(np.uint32) % RARITY_BUCKETS]
+                whole = whole.filter(pa.array(np.bincount(np.repeat(np.arange(len(length)), length), has, len(length)) > 0))
             for start in range(0, len(whole), 1 << 12):
                 batch = whole.slice(start, 1 << 12)
                 size = batch["items"].value_lengths().to_numpy().astype(np.int64)
@@ -151,27 +214,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 packed = np.sort(line.astype(U64) << U64(52) | shared.value[items % RARITY_BUCKETS].astype(U64) << U64(32) | items)
                 place = np.arange(len(items)) - np.repeat(np.cumsum(size) - size, size)
                 own = np.flatnonzero((place < prefix_size(size)[line]) & (packed >> U64(32) & U64(0xFFFFF) > U64(1)))
+                if wanted is not None:
+                    own = own[wanted[packed[own].astype(np.uint32) % RARITY_BUCKETS]]
                 # The sketch has a bit for each of 128 groups of items: whether the set has an odd number of them.
                 odd = np.bincount(line * 128 + (items >> 8) % 128, minlength=len(size) * 128) & 1
                 sketch = np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, 2)
                 found = packed.astype(np.uint32).view(np.int32)
-                columns = [found[own], size[line[own]].astype(np.int32), batch["id"].to_numpy()[line[own]], place[own].astype(np.int32), found[own - 1], *sketch[line[own]].T]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["item", "size", "id", "place", "before", "sketch", "more"])
+                doc, number = (c.to_numpy()[line[own]] for c in batch["at"].flatten())
+                columns = [found[own], doc, number, size[line[own]].astype(np.int32), place[own].astype(np.int32), found[own - 1], *sketch[line[own]].T]
+                is_open = batch["open"].take(pa.array(line[own]))
+                yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns), is_open], ["item", "doc_id", "line", "size", "place", "before", "sketch", "more", "open"])
 
-    entries = sets.where(F.size("items") >= SMALLEST).mapInArrow(index, "item int, size int, id long, place int, before int, sketch long, more long")
-    pairs = entries.repartition("item").sortWithinPartitions("item", "size", "id").mapInArrow(_match, "x long, y long")
-    pairs = reliable_checkpoint(pairs.distinct())
-    items = wanted_texts(pairs, sets.select("id", "items"))
-    full = pairs.join(items.toDF("x", "a"), "x").join(items.toDF("y", "b"), "y")
-    both = F.size(F.array_intersect("a", "b"))
-    similar = full.where(both >= SIMILARITY * (F.size("a") + F.size("b") - both) - 1e-9).select("x", "y")
+    def entries(rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+        shared_wanted = rows.sparkSession.sparkContext.broadcast(wanted)
+        return rows.mapInArrow(lambda batches: index(batches, shared_wanted.value), "item int, doc_id long, line int, size int, place int, before int, sketch long, more long, open boolean")
 
     # What is left of a set of words is its first line, unless a line before that is similar.
-    firsts = reliable_checkpoint(lines.where("earliest").groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first")))
-    placed = similar.join(firsts.toDF("x", "first_x"), "x").join(firsts.toDF("y", "first_y"), "y")
-    later = placed.select(F.when(F.col("first_x") > F.col("first_y"), F.col("x")).otherwise(F.col("y")).alias("id"), F.lit(True).alias("similar")).distinct()
-    found = lines.select("doc_id", "line", "id").join(firsts.join(later, "id", "left"), "id")
-    return found.where(F.coalesce("similar", F.struct("doc_id", "line") != F.col("first"))).select("doc_id", "line").distinct()
+    return copies.select("at").union(similar_to_earlier(sets.where(F.size("items") >= SMALLEST), entries)).select("at.*").distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -349,6 +349,31 @@ def test_lines_match_brute_force(spark):
         assert found[d].text == (None if text is None else "\n".join(text.split("\n")[i] for k, i in own if not repeats[k]))
 
 
+def test_near_copies_of_a_line_take_few_comparisons(spark, monkeypatch):
+    rows = []
+
+    def counted(df, write=line_dedup.reliable_checkpoint):
+        rows.append(write(df).count())
+        return write(df)
+
+    monkeypatch.setattr(line_dedup, "reliable_checkpoint", counted)
+    line = [f"word{k}" for k in range(30)]
+    texts = [" ".join([*line[:k % 30], f"own{k}", *line[k % 30 + 1:]]) for k in range(300)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    assert {r.doc_id for r in found.where("n_removed = 0").collect()} == {0}
+    # All pairs would be 44,850.
+    assert max(rows) < 20 * len(texts)
+
+
+def test_a_line_is_compared_until_a_similar_one_is_found(spark):
+    # The long lines share many words, and only the last one is like another.
+    rng = random.Random(3)
+    texts = [" ".join(rng.sample([f"w{k}" for k in range(3000)], 700)) for _ in range(12)]
+    texts.append(texts[9] + " and more")
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    assert {r.doc_id for r in found.where("n_removed = 1").collect()} == {12}
+
+
 def test_surrogates_stay_distinct_for_many_names_and_short_addresses(spark):
     # More surnames and short mail addresses, all made up, than there are surrogates of the shortest form; half of the rows lack an id.
     letters = "abcdefghijklmnopqrstuvwxyz"
