@@ -6,6 +6,7 @@ import datetime as dt
 
 from chargeready.operators import history, recommend
 from chargeready.plans import jobs
+from chargeready.session import reliable_checkpoint
 from helpers import register_rows, requests
 
 
@@ -70,3 +71,20 @@ def test_city_suggestions(spark):
     asked = requests(spark, [(1, " JAKARTA", 200.0), (2, "Kota  Bomor", 200.0), (3, "Kota  Bomor", 300.0), (4, None, 1.0), (5, "  ", 1.0), (6, "Jakarta", 1.0)])
     found = recommend.city_suggestions(recommend.unmatched_requests(asked, scores), scores).collect()
     assert {tuple(r) for r in found} == {(" JAKARTA", 1, "Jakarta", 0), ("Kota  Bomor", 2, "Kota Bonor", 1)}
+
+
+def test_city_suggestions_keep_no_pairs(spark, monkeypatch):
+    """Pairs of names and cities grow much faster than the names, so no step may sort them."""
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return reliable_checkpoint(df)
+
+    monkeypatch.setattr(recommend, "reliable_checkpoint", noted)
+    scores = spark.createDataFrame([("Kota Bonor", 9), ("Kota Bogor", 9), ("Kota Bobor", 5)], "city string, station_count long")
+    asked = requests(spark, [(1, "Kota Bomor", 200.0), (2, "Surabaya Timur Laut", 1.0)])
+    found = recommend.city_suggestions(recommend.unmatched_requests(asked, scores), scores).collect()
+    assert {(r.city, r.suggestion) for r in found} == {("Kota Bomor", "Kota Bogor"), ("Surabaya Timur Laut", "Kota Bogor")}
+    assert any("levenshtein" in p for p in plans)
+    assert not [p for p in plans if "levenshtein" in p and "SortAggregate" in p]
