@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+import tracemalloc
 import zipfile
 
 import pytest
 
 from chargeready.sources.catalog import DEFAULT_CATALOG, read_catalog
-from chargeready.sources.register import read_register_workbooks
+from chargeready.sources.register import read_register_workbooks, workbook_cells
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -79,6 +80,22 @@ def test_workbook_folder(spark, folder):
     assert all(r.received_at is not None for r in rows)
 
 
+def test_workbook_is_read_row_by_row(folder):
+    """Only the texts of a sheet are kept, not its elements, which take several times as much."""
+    path = os.path.join(folder, "large.xlsx")
+    write_workbook(path, {n: [("s", 0), ("inline", f"Jl. {n}"), ("n", n + 0.5), ("n", "1E-7")] for n in range(1, 3001)}, ["Fast"])
+    with open(path, "rb") as f:
+        content = f.read()
+    tracemalloc.start()
+    try:
+        cells = workbook_cells(content)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert cells == [["Fast", f"Jl. {n}", f"{n}.5", "0.0000001"] for n in range(1, 3001)]
+    assert most < 1000 * len(cells)
+
+
 def test_workbook_missing_header_names_the_column(spark, folder):
     write_workbook(os.path.join(folder, "bad.xlsx"), {
         1: [("inline", "Nama Stasiun"), ("inline", "Alamat")],
