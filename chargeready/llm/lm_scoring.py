@@ -16,12 +16,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from chargeready.llm.frames import broadcast_if_small
 from chargeready.llm.texts import BASE, NOT_SPACE, U64, mix, salt, span_hashes, text_chunks, word_spans
-from chargeready.session import reliable_checkpoint, ship_by_value
+from chargeready.session import compact_checkpoint, reliable_checkpoint, ship_by_value
 
 ORDER = 3
 MIN_GRAM_COUNT = 3
@@ -32,6 +34,9 @@ FREQUENT = 1 << 19
 FILTER_BITS = 26
 END = salt(1_000_003).view(np.int64)
 MERGE_AT = 1 << 21
+# Keys are shuffled in lists, one for each range of keys that share their first bits.
+RANGE_BITS = 13
+RANGES_AT_ONCE = 1 << 10
 
 
 def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,6 +74,40 @@ def filter_of(table: DataFrame) -> np.ndarray:
     return bits.view(U64)
 
 
+def in_ranges(key: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """A row for each range of keys, which come range by range: ``part``, and the range's values of every column as a list."""
+    part = key >> (64 - RANGE_BITS)
+    first = np.flatnonzero(np.diff(part, prepend=part[:1] - 1))
+    ends = pa.array(np.append(first, len(key)).astype(np.int32))
+    return pa.RecordBatch.from_arrays([pa.array(part[first]), *(pa.ListArray.from_arrays(ends, pa.array(c)) for c in columns.values())], ["part", *columns])
+
+
+def whole_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """All rows of some ranges at a time, from rows in the order of ``part``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for start in range(0, len(batch), RANGES_AT_ONCE):
+            rows = batch.slice(start, RANGES_AT_ONCE)
+            part = rows["part"].to_numpy()
+            # The last range may go on in the next rows.
+            last = int(np.searchsorted(part, part[-1]))
+            if held and (last or held[-1]["part"][-1].as_py() != part[0]) or last:
+                yield pa.Table.from_batches([*held, rows.slice(0, last)])
+                held = []
+            held.append(rows.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def values_of(rows: pa.Table, column: str) -> np.ndarray:
+    return pc.list_flatten(rows[column]).to_numpy()
+
+
+def dealt(rows: DataFrame) -> DataFrame:
+    """Each range in one task, and there in one run."""
+    return rows.repartition("part").sortWithinPartitions("part")
+
+
 def count(docs: DataFrame, text_col: str, order: int, bits: np.ndarray | None = None) -> DataFrame:
     """``key, head, tail, n`` of the n-grams of one order: all words, or the longer ones seen ``MIN_GRAM_COUNT`` times.
 
@@ -86,7 +125,7 @@ def count(docs: DataFrame, text_col: str, order: int, bits: np.ndarray | None =
             return every, head[first], tail[first], np.bincount(inverse, n).astype(np.int64)
 
         def batch_of(key: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["head", "tail", "n"])
+            return in_ranges(key, {name: x for name, x in zip(("head", "tail", "n"), columns, strict=True) if name in names})
 
         for batch in batches:
             for _, data, bounds in text_chunks(batch["text"]):
@@ -108,14 +147,19 @@ def count(docs: DataFrame, text_col: str, order: int, bits: np.ndarray | None =
         if held:
             yield batch_of(*merged())
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("key", pa.array(joined(batch["head"].to_numpy(), batch["tail"].to_numpy())))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_ranges(batches):
+            columns = {name: values_of(rows, name) for name in names}
+            key = joined(columns["head"], columns["tail"]) if order > 1 else columns["tail"]
+            every, first, inverse = np.unique(key, return_index=True, return_inverse=True)
+            n = np.bincount(inverse, columns.pop("n"), len(every)).astype(np.int64)
+            kept = n >= (MIN_GRAM_COUNT if order > 1 else 1)
+            parts = [columns[name][first[kept]] for name in ("head", "tail") if order > 1]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (every[kept], n[kept], *parts)], ["key", "n", "head", "tail"][: 2 + len(parts)])
 
-    rows = docs.select(F.col(text_col).alias("text")).mapInArrow(tally, "head long, tail long, n long").groupBy("head", "tail").agg(F.sum("n").alias("n"))
-    if order == 1:
-        return reliable_checkpoint(rows.select(F.col("tail").alias("key"), "n"))
-    return reliable_checkpoint(rows.where(F.col("n") >= MIN_GRAM_COUNT).mapInArrow(keyed, "head long, tail long, n long, key long"))
+    names = ["head", "tail", "n"] if order > 1 else ["tail", "n"]
+    rows = docs.select(F.col(text_col).alias("text")).mapInArrow(tally, ", ".join(["part long", *(f"{name} array<long>" for name in names)]))
+    return compact_checkpoint(dealt(rows).mapInArrow(add_up, "key long, n long" + (", head long, tail long" if order > 1 else "")), "counts")
 
 
 def automaton(vocabulary: DataFrame, longer: list[DataFrame], total: int, discount: float) -> DataFrame:
@@ -137,7 +181,7 @@ def automaton(vocabulary: DataFrame, longer: list[DataFrame], total: int, discou
         ))
         lower = F.col("left") * F.col("shorter")
         found = found.join(broadcast_if_small(left), "head").select("key", "n", ((F.col("n") - DISCOUNT) / F.col("context") + lower).alias("p"), lower.alias("lower"))
-        level = reliable_checkpoint(found.select("key", "n", "p", F.log10(F.col("p") / F.col("lower")).alias("gain")))
+        level = compact_checkpoint(found.select("key", "n", "p", F.log10(F.col("p") / F.col("lower")).alias("gain")), "gains")
     parts.append(level.select("key", "n", F.lit(len(longer) + 1).alias("order"), F.col("gain").alias("arc"), F.lit(0.0).alias("fail")))
     return reduce(DataFrame.union, parts)
 
@@ -162,6 +206,53 @@ def places(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == keys, at, -1)
 
 
+def looked_up(rare: DataFrame, model: DataFrame, sums: list[str]) -> DataFrame:
+    """``row`` and the sums of its keys in the model. ``rare`` has ``part, start, rows, key``: lists of keys, and of their rows counted from ``start``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def packed() -> pa.RecordBatch:
+            rows = pa.Table.from_batches(held)
+            held.clear()
+            # Equal weights side by side are compressed to next to nothing.
+            order = np.lexsort((rows["weight"].to_numpy(), rows["key"].to_numpy() >> (64 - RANGE_BITS)))
+            return in_ranges(rows["key"].to_numpy()[order], {c: rows[c].to_numpy()[order] for c in ("key", *sums)})
+
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) > MERGE_AT:
+                yield packed()
+        if held:
+            yield packed()
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = []
+
+        def merged() -> list[np.ndarray]:
+            row, *values = (np.concatenate(x) for x in zip(*held, strict=True))
+            every, inverse = np.unique(row, return_inverse=True)
+            return [every, *(np.bincount(inverse, x, len(every)) for x in values)]
+
+        for rows in whole_ranges(batches):
+            asked = rows.filter(pc.is_valid(rows["start"]))
+            known = rows.filter(pc.is_null(rows["start"]))
+            order = np.argsort(values_of(known, "key"))
+            at = places(values_of(known, "key")[order], values_of(asked, "key"))
+            row = np.repeat(asked["start"].to_numpy(), pc.list_value_length(asked["rows"]).to_numpy()) + values_of(asked, "rows")
+            held.append([row[at >= 0], *(values_of(known, c)[order][at[at >= 0]] for c in sums)])
+            if sum(len(x[0]) for x in held) > MERGE_AT:
+                held = [merged()]
+                if len(held[0][0]) > MERGE_AT // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in held.pop()], ["row", *sums])
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], ["row", *sums])
+
+    weights = model.select("key", *sums).mapInArrow(pack, ", ".join(["part long, key array<long>", *(f"{c} array<double>" for c in sums)]))
+    found = dealt(rare.unionByName(weights, allowMissingColumns=True)).mapInArrow(look_up, ", ".join(["row long", *(f"{c} double" for c in sums)]))
+    return found.groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in sums))
+
+
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row of ``docs``: ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
 
@@ -183,9 +274,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     unknown = float(np.log10(discount * v / n)) if n else 0.0
     base = float(np.log10(n + 0.5 * (v + 1)))
     word = F.col("order") == 1
-    model = reliable_checkpoint(automaton(vocabulary, longer, n, discount).select(
+    model = compact_checkpoint(automaton(vocabulary, longer, n, discount).select(
         "key", "n", word.cast("double").alias("known"), F.when(word, F.log10(F.col("n") + 0.5) - base).otherwise(0.0).alias("base"), (F.col("arc") + F.col("fail")).alias("weight")
-    ))
+    ), "model")
     sums = ["known", "base", "weight"]
     held = commonest(model, FREQUENT).toArrow()
     order = np.argsort(held["key"].to_numpy())
@@ -193,7 +284,17 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, frequent, *values = shared.value
+        open_keys: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def rare_ones() -> pa.RecordBatch:
+            key, row = (np.concatenate(x) for x in zip(*open_keys, strict=True))
+            open_keys.clear()
+            order, start = np.argsort(key), row.min() if len(row) else 0
+            lists = in_ranges(key[order], {"key": key[order], "rows": (row[order] - start).astype(np.int32)})
+            return filled(lists.append_column("start", pa.array(np.full(len(lists), start))))
+
         for batch in batches:
+            row = batch["row"].to_numpy()
             for first, data, bounds in text_chunks(batch["text"]):
                 words, begin = tokens(data, bounds)
                 size = np.diff(begin)
@@ -208,23 +309,28 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 key, owner = np.concatenate(keys), np.concatenate(owners)
                 at = places(frequent, key)
                 found = at >= 0
-                rare = np.flatnonzero(~found)
-                rare = rare[np.argsort(owner[rare], kind="stable")]
-                ends = np.concatenate([[0], np.cumsum(np.bincount(owner[rare], minlength=len(size)))]).astype(np.int32)
-                columns = [
-                    batch["id"].slice(first, len(size)), pa.array(size.astype(np.int64)), *(pa.array(np.bincount(owner[found], x[at[found]], len(size))) for x in values),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(key[rare])),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", *sums, "rare"])
+                open_keys.append((key[~found], row[first + owner[~found]]))
+                sizes = [batch["id"].slice(first, len(size)), batch["row"].slice(first, len(size)), pa.array(size.astype(np.int64))]
+                yield filled(pa.RecordBatch.from_arrays([*sizes, *(pa.array(np.bincount(owner[found], x[at[found]], len(size))) for x in values)], ["doc_id", "row", "n_tokens", *sums]))
+                if sum(len(x[0]) for x in open_keys) > MERGE_AT:
+                    yield rare_ones()
+        if open_keys:
+            yield rare_ones()
 
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        score, f"doc_id {kind}, n_tokens long, known double, base double, weight double, rare array<long>"
-    )
-    scored = reliable_checkpoint(scored.withColumn("row", F.monotonically_increasing_id()))
-    rare = scored.select("row", F.explode("rare").alias("key")).join(model, "key").groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in sums))
+    # Rows of texts, and rows of ranges with the keys that are still to be looked up.
+    schema = f"doc_id {kind}, row long, n_tokens long, known double, base double, weight double, part long, start long, rows array<int>, key array<long>"
+    columns = to_arrow_schema(docs.sparkSession.createDataFrame([], schema).schema)
+
+    def filled(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([batch[f.name] if f.name in batch.schema.names else pa.nulls(len(batch), f.type) for f in columns], columns.names)
+
+    numbered = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
+    scored = compact_checkpoint(numbered.mapInArrow(score, schema), "scores")
+    rare = looked_up(scored.where("part is not null").select("part", "start", "rows", "key"), model, sums)
+    scored = scored.where("part is null").drop("part", "start", "rows", "key")
     known, of_base, weight = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0)) for c in sums)
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id", "n_tokens", known.cast("long").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
         (of_base + (F.col("n_tokens") - known) * (float(np.log10(0.5)) - base)).alias("base_score"), (weight + (F.col("n_tokens") - known) * unknown).alias("score"),
     )
