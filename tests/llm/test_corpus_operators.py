@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -195,6 +197,20 @@ def test_short_texts_are_compared_with_their_language(spark):
     assert {k for k in kept if not kept[k]} == {k for k in kept if k >= 200}
 
 
+def test_counts_of_rare_words_take_little_disk(spark):
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+
+    def used():
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    docs = spark.range(200).select(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(499)), lambda i: F.concat(F.lit("w"), F.col("id") * 500 + i)), " ").alias("text"))
+    before = used()
+    counts = lm_scoring.count(docs, "text", 1)
+    # A word has a key of 8 bytes, and most have the same count. The end of a text is a word too.
+    assert used() - before < 10 * 100_000
+    assert counts.agg(F.count("*"), F.sum("n"), F.max("n")).first() == (100_001, 100_200, 200)
+
+
 def test_model_probabilities_sum_to_one_and_counts_are_exact(spark, monkeypatch):
     rng = random.Random(4)
     text = lambda n: " ".join(rng.choice(["The", "cat", "sat", "on", "a", "mat", "dog", "ran"][: rng.randint(2, 8)]) for _ in range(n))
