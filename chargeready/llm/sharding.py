@@ -55,11 +55,8 @@ def shard_of(key: Column, tree: Node) -> Column:
     children = [c for c in tree.children if c.weight > 0]
     if len(children) == 1:
         return shard_of(key, children[0])
-    draws = F.least(*(F.struct(_draw(key, c), F.lit(k).alias("child")) for k, c in enumerate(children)))["child"]
-    place = F.when(draws == 0, shard_of(key, children[0]))
-    for k, child in enumerate(children[1:], 1):
-        place = place.when(draws == k, shard_of(key, child))
-    return place
+    # Every draw is in the plan once, whatever the branches: the code that Spark makes of it stays small enough to be compiled.
+    return F.least(*(F.struct(_draw(key, c), F.lit(k).alias("child"), shard_of(key, c).alias("shard")) for k, c in enumerate(children)))["shard"]
 
 
 def _draw(key: Column, node: Node) -> Column:

@@ -119,6 +119,12 @@ def test_growth_moves_documents_only_into_the_new_shard(spark):
     assert len(found) == 24 and all((r.low, r.high, r.slots) == (0, r.n - 1, r.n) and r.n > 650 for r in found)
 
 
+def test_a_shard_takes_one_draw_for_each_node(spark):
+    # Repeated draws made code that was too long to be compiled.
+    plan = spark.range(1).select(sharding.shard_of(F.col("id"), sharding.shard_tree()).alias("shard"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("xxhash64(") == 3 + 3 * 2 + 3 * 2 * 4
+
+
 def test_a_changed_weight_moves_nothing_inside_other_subtrees(spark):
     def tree(weight):
         leaf = lambda n, w=1.0: sharding.Node(f"s{n}", w, shard=n)
