@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chargeready.llm.frames import broadcast_if_small
+from chargeready.llm.ranges import MERGE_AT, RANGE_BITS, dealt, in_ranges, range_of, values_of, whole_ranges
 from chargeready.llm.texts import BASE, NOT_SPACE, U64, mix, salt, span_hashes, text_chunks, word_spans
-from chargeready.session import compact_checkpoint, reliable_checkpoint, ship_by_value
+from chargeready.session import compact_checkpoint, passing_folder, reliable_checkpoint, ship_by_value
 
 ORDER = 3
 MIN_GRAM_COUNT = 3
@@ -33,10 +34,8 @@ FREQUENT = 1 << 19
 # Bits of the filter that spares n-grams that can't be in the model the shuffle. A full filter spares none and loses none.
 FILTER_BITS = 26
 END = salt(1_000_003).view(np.int64)
-MERGE_AT = 1 << 21
-# Keys are shuffled in lists, one for each range of keys that share their first bits.
-RANGE_BITS = 13
-RANGES_AT_ONCE = 1 << 10
+# Sums of texts are shuffled in lists, one for each block of so many bits of row numbers.
+BLOCK_BITS = 8
 
 
 def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,41 +73,7 @@ def filter_of(table: DataFrame) -> np.ndarray:
     return bits.view(U64)
 
 
-def in_ranges(key: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """A row for each range of keys, which come range by range: ``part``, and the range's values of every column as a list."""
-    part = key >> (64 - RANGE_BITS)
-    first = np.flatnonzero(np.diff(part, prepend=part[:1] - 1))
-    ends = pa.array(np.append(first, len(key)).astype(np.int32))
-    return pa.RecordBatch.from_arrays([pa.array(part[first]), *(pa.ListArray.from_arrays(ends, pa.array(c)) for c in columns.values())], ["part", *columns])
-
-
-def whole_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """All rows of some ranges at a time, from rows in the order of ``part``."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        for start in range(0, len(batch), RANGES_AT_ONCE):
-            rows = batch.slice(start, RANGES_AT_ONCE)
-            part = rows["part"].to_numpy()
-            # The last range may go on in the next rows.
-            last = int(np.searchsorted(part, part[-1]))
-            if held and (last or held[-1]["part"][-1].as_py() != part[0]) or last:
-                yield pa.Table.from_batches([*held, rows.slice(0, last)])
-                held = []
-            held.append(rows.slice(last))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def values_of(rows: pa.Table, column: str) -> np.ndarray:
-    return pc.list_flatten(rows[column]).to_numpy()
-
-
-def dealt(rows: DataFrame) -> DataFrame:
-    """Each range in one task, and there in one run."""
-    return rows.repartition("part").sortWithinPartitions("part")
-
-
-def count(docs: DataFrame, text_col: str, order: int, bits: np.ndarray | None = None) -> DataFrame:
+def count(docs: DataFrame, text_col: str, order: int, bits: np.ndarray | None = None, folder: str | None = None) -> DataFrame:
     """``key, head, tail, n`` of the n-grams of one order: all words, or the longer ones seen ``MIN_GRAM_COUNT`` times.
 
     ``bits`` has the n-grams one word shorter that were seen so often; no other one is part of a longer one that was.
@@ -125,7 +90,7 @@ def count(docs: DataFrame, text_col: str, order: int, bits: np.ndarray | None =
             return every, head[first], tail[first], np.bincount(inverse, n).astype(np.int64)
 
         def batch_of(key: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-            return in_ranges(key, {name: x for name, x in zip(("head", "tail", "n"), columns, strict=True) if name in names})
+            return in_ranges(range_of(key), {name: x for name, x in zip(("head", "tail", "n"), columns, strict=True) if name in names})
 
         for batch in batches:
             for _, data, bounds in text_chunks(batch["text"]):
@@ -159,10 +124,10 @@ def count(docs: DataFrame, text_col: str, order: int, bits: np.ndarray | None =
 
     names = ["head", "tail", "n"] if order > 1 else ["tail", "n"]
     rows = docs.select(F.col(text_col).alias("text")).mapInArrow(tally, ", ".join(["part long", *(f"{name} array<long>" for name in names)]))
-    return compact_checkpoint(dealt(rows).mapInArrow(add_up, "key long, n long" + (", head long, tail long" if order > 1 else "")), "counts")
+    return compact_checkpoint(dealt(rows).mapInArrow(add_up, "key long, n long" + (", head long, tail long" if order > 1 else "")), "counts", folder)
 
 
-def automaton(vocabulary: DataFrame, longer: list[DataFrame], total: int, discount: float) -> DataFrame:
+def automaton(vocabulary: DataFrame, longer: list[DataFrame], total: int, discount: float, folder: str | None = None) -> DataFrame:
     """``key, n, order, arc, fail``: what each word or n-gram adds to the log10 probability of its last word, and of the word after it.
 
     ``vocabulary`` has ``key, n``; ``longer`` has ``key, head, tail, n`` for each order from 2 on.
@@ -181,7 +146,7 @@ def automaton(vocabulary: DataFrame, longer: list[DataFrame], total: int, discou
         ))
         lower = F.col("left") * F.col("shorter")
         found = found.join(broadcast_if_small(left), "head").select("key", "n", ((F.col("n") - DISCOUNT) / F.col("context") + lower).alias("p"), lower.alias("lower"))
-        level = compact_checkpoint(found.select("key", "n", "p", F.log10(F.col("p") / F.col("lower")).alias("gain")), "gains")
+        level = compact_checkpoint(found.select("key", "n", "p", F.log10(F.col("p") / F.col("lower")).alias("gain")), "gains", folder)
     parts.append(level.select("key", "n", F.lit(len(longer) + 1).alias("order"), F.col("gain").alias("arc"), F.lit(0.0).alias("fail")))
     return reduce(DataFrame.union, parts)
 
@@ -206,8 +171,20 @@ def places(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == keys, at, -1)
 
 
-def looked_up(rare: DataFrame, model: DataFrame, sums: list[str]) -> DataFrame:
-    """``row`` and the sums of its keys in the model. ``rare`` has ``part, start, rows, key``: lists of keys, and of their rows counted from ``start``."""
+def filled(columns: dict[str, pa.Array], schema: pa.Schema) -> pa.RecordBatch:
+    """The columns as rows of the schema; all others are null."""
+    n = len(next(iter(columns.values())))
+    # Numpy's sums over nothing are integers.
+    return pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema], schema.names)
+
+
+def looked_up(scored: DataFrame, model: DataFrame, sums: list[str], schema: str) -> DataFrame:
+    """``doc_id, n_tokens`` and the sums of every text, with those of its keys in the model.
+
+    ``scored`` has a row for each text, with ``row`` and what is summed up so far; and rows with lists of keys and of the texts they are from, counted from ``start``.
+    """
+    lists = [f"{c}_of" for c in sums]
+    kinds = to_arrow_schema(scored.schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -216,8 +193,9 @@ def looked_up(rare: DataFrame, model: DataFrame, sums: list[str]) -> DataFrame:
             rows = pa.Table.from_batches(held)
             held.clear()
             # Equal weights side by side are compressed to next to nothing.
-            order = np.lexsort((rows["weight"].to_numpy(), rows["key"].to_numpy() >> (64 - RANGE_BITS)))
-            return in_ranges(rows["key"].to_numpy()[order], {c: rows[c].to_numpy()[order] for c in ("key", *sums)})
+            part = range_of(rows["key"].to_numpy())
+            order = np.lexsort((rows["weight"].to_numpy(), part))
+            return in_ranges(part[order], {name: rows[c].to_numpy()[order] for name, c in zip(["key", *lists], ["key", *sums], strict=True)})
 
         for batch in batches:
             held.append(batch)
@@ -234,23 +212,42 @@ def looked_up(rare: DataFrame, model: DataFrame, sums: list[str]) -> DataFrame:
             every, inverse = np.unique(row, return_inverse=True)
             return [every, *(np.bincount(inverse, x, len(every)) for x in values)]
 
+        def in_blocks(row: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+            part = row >> BLOCK_BITS
+            found = in_ranges(part, {"rows": (row - (part << BLOCK_BITS)).astype(np.int32), **dict(zip(lists, values, strict=True))})
+            start = pa.array(found["part"].to_numpy() << BLOCK_BITS)
+            return filled({"start": start, **{c: found[c] for c in found.schema.names}}, kinds)
+
         for rows in whole_ranges(batches):
+            for texts in rows.filter(pc.is_valid(rows["row"])).to_batches():
+                block = pa.array(texts["row"].to_numpy() >> BLOCK_BITS)
+                yield filled({"part": block, **{c: texts[c] for c in ("doc_id", "row", "n_tokens", *sums)}}, kinds)
             asked = rows.filter(pc.is_valid(rows["start"]))
-            known = rows.filter(pc.is_null(rows["start"]))
+            known = rows.filter(pc.is_valid(rows[lists[0]]))
             order = np.argsort(values_of(known, "key"))
             at = places(values_of(known, "key")[order], values_of(asked, "key"))
             row = np.repeat(asked["start"].to_numpy(), pc.list_value_length(asked["rows"]).to_numpy()) + values_of(asked, "rows")
-            held.append([row[at >= 0], *(values_of(known, c)[order][at[at >= 0]] for c in sums)])
+            held.append([row[at >= 0], *(values_of(known, c)[order][at[at >= 0]] for c in lists)])
             if sum(len(x[0]) for x in held) > MERGE_AT:
                 held = [merged()]
                 if len(held[0][0]) > MERGE_AT // 2:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in held.pop()], ["row", *sums])
+                    yield in_blocks(*held.pop())
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], ["row", *sums])
+            yield in_blocks(*merged())
 
-    weights = model.select("key", *sums).mapInArrow(pack, ", ".join(["part long, key array<long>", *(f"{c} array<double>" for c in sums)]))
-    found = dealt(rare.unionByName(weights, allowMissingColumns=True)).mapInArrow(look_up, ", ".join(["row long", *(f"{c} double" for c in sums)]))
-    return found.groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in sums))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_ranges(batches):
+            texts, more = rows.filter(pc.is_valid(rows["row"])), rows.filter(pc.is_valid(rows["start"]))
+            order = np.argsort(texts["row"].to_numpy())
+            row = np.repeat(more["start"].to_numpy(), pc.list_value_length(more["rows"]).to_numpy()) + values_of(more, "rows")
+            at = order[places(texts["row"].to_numpy()[order], row)]
+            totals = [pa.array(texts[c].to_numpy() + np.bincount(at, values_of(more, name), len(texts))) for c, name in zip(sums, lists, strict=True)]
+            yield from pa.table([texts["doc_id"], texts["n_tokens"], *totals], ["doc_id", "n_tokens", *sums]).to_batches()
+
+    weights = model.select("key", *sums).mapInArrow(pack, ", ".join(["part long, key array<long>", *(f"{c} array<double>" for c in lists)]))
+    found = dealt(scored.unionByName(weights, allowMissingColumns=True)).mapInArrow(look_up, schema)
+    kind = scored.schema["doc_id"].dataType.simpleString()
+    return dealt(found).mapInArrow(add_up, ", ".join([f"doc_id {kind}, n_tokens long", *(f"{c} double" for c in sums)]))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -260,23 +257,24 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     with every n-gram of up to three words that they have three times or more;
     ``base_score`` that under a unigram model with 0.5 added to each count. ``n_known`` counts tokens that occur in the
     training texts. A null text is an empty one: its end alone is scored. Repeated rows are scored, and learned from, each.
-    Without a training row every token is unknown.
+    Without a training row every token is unknown. Texts are told apart by their place in ``docs``, which must be the same if a task is repeated, as in a table that is read.
     """
-    vocabulary = count(training, text_col, 1)
-    n, v, once, twice = vocabulary.agg(F.sum("n"), F.count("*"), F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))).first()
-    n = n or 0
-    discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-    longer: list[DataFrame] = []
-    bits = filter_of(vocabulary.where(F.col("n") >= MIN_GRAM_COUNT))
-    for order in range(2, ORDER + 1):
-        longer.append(count(training, text_col, order, bits))
-        bits = bits | filter_of(longer[-1])
-    unknown = float(np.log10(discount * v / n)) if n else 0.0
-    base = float(np.log10(n + 0.5 * (v + 1)))
-    word = F.col("order") == 1
-    model = compact_checkpoint(automaton(vocabulary, longer, n, discount).select(
-        "key", "n", word.cast("double").alias("known"), F.when(word, F.log10(F.col("n") + 0.5) - base).otherwise(0.0).alias("base"), (F.col("arc") + F.col("fail")).alias("weight")
-    ), "model")
+    with passing_folder(docs.sparkSession, "model-steps") as steps:
+        vocabulary = count(training, text_col, 1, folder=steps)
+        n, v, once, twice = vocabulary.agg(F.sum("n"), F.count("*"), F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))).first()
+        n = n or 0
+        discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
+        longer: list[DataFrame] = []
+        bits = filter_of(vocabulary.where(F.col("n") >= MIN_GRAM_COUNT))
+        for order in range(2, ORDER + 1):
+            longer.append(count(training, text_col, order, bits, steps))
+            bits = bits | filter_of(longer[-1])
+        unknown = float(np.log10(discount * v / n)) if n else 0.0
+        base = float(np.log10(n + 0.5 * (v + 1)))
+        word = F.col("order") == 1
+        model = compact_checkpoint(automaton(vocabulary, longer, n, discount, steps).select(
+            "key", "n", word.cast("double").alias("known"), F.when(word, F.log10(F.col("n") + 0.5) - base).otherwise(0.0).alias("base"), (F.col("arc") + F.col("fail")).alias("weight")
+        ), "model")
     sums = ["known", "base", "weight"]
     held = commonest(model, FREQUENT).toArrow()
     order = np.argsort(held["key"].to_numpy())
@@ -290,8 +288,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
             key, row = (np.concatenate(x) for x in zip(*open_keys, strict=True))
             open_keys.clear()
             order, start = np.argsort(key), row.min() if len(row) else 0
-            lists = in_ranges(key[order], {"key": key[order], "rows": (row[order] - start).astype(np.int32)})
-            return filled(lists.append_column("start", pa.array(np.full(len(lists), start))))
+            lists = in_ranges(range_of(key[order]), {"key": key[order], "rows": (row[order] - start).astype(np.int32)})
+            return filled({"start": pa.array(np.full(len(lists), start)), **{c: lists[c] for c in lists.schema.names}}, columns)
 
         for batch in batches:
             row = batch["row"].to_numpy()
@@ -310,29 +308,24 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 at = places(frequent, key)
                 found = at >= 0
                 open_keys.append((key[~found], row[first + owner[~found]]))
-                sizes = [batch["id"].slice(first, len(size)), batch["row"].slice(first, len(size)), pa.array(size.astype(np.int64))]
-                yield filled(pa.RecordBatch.from_arrays([*sizes, *(pa.array(np.bincount(owner[found], x[at[found]], len(size))) for x in values)], ["doc_id", "row", "n_tokens", *sums]))
+                own = row[first : first + len(size)]
+                texts = {"doc_id": batch["id"].slice(first, len(size)), "row": pa.array(own), "n_tokens": pa.array(size.astype(np.int64)), "part": pa.array(own % (1 << RANGE_BITS) - (1 << RANGE_BITS - 1))}
+                yield filled(texts | {c: pa.array(np.bincount(owner[found], x[at[found]], len(size))) for c, x in zip(sums, values, strict=True)}, columns)
                 if sum(len(x[0]) for x in open_keys) > MERGE_AT:
                     yield rare_ones()
         if open_keys:
             yield rare_ones()
 
     kind = docs.schema[id_col].dataType.simpleString()
-    # Rows of texts, and rows of ranges with the keys that are still to be looked up.
-    schema = f"doc_id {kind}, row long, n_tokens long, known double, base double, weight double, part long, start long, rows array<int>, key array<long>"
+    # Rows of texts, and rows of ranges: with the keys that are still to be looked up, or with what was found.
+    schema = f"doc_id {kind}, row long, n_tokens long, known double, base double, weight double, part long, start long, rows array<int>, key array<long>, known_of array<double>, base_of array<double>, weight_of array<double>"
     columns = to_arrow_schema(docs.sparkSession.createDataFrame([], schema).schema)
-
-    def filled(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([batch[f.name] if f.name in batch.schema.names else pa.nulls(len(batch), f.type) for f in columns], columns.names)
-
     numbered = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
-    scored = compact_checkpoint(numbered.mapInArrow(score, schema), "scores")
-    rare = looked_up(scored.where("part is not null").select("part", "start", "rows", "key"), model, sums)
-    scored = scored.where("part is null").drop("part", "start", "rows", "key")
-    known, of_base, weight = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0)) for c in sums)
-    return scored.join(rare, "row", "left").select(
+    scored = looked_up(numbered.mapInArrow(score, schema), model, sums, schema)
+    known = F.col("known")
+    return scored.select(
         "doc_id", "n_tokens", known.cast("long").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        (of_base + (F.col("n_tokens") - known) * (float(np.log10(0.5)) - base)).alias("base_score"), (weight + (F.col("n_tokens") - known) * unknown).alias("score"),
+        (F.col("base") + (F.col("n_tokens") - known) * (float(np.log10(0.5)) - base)).alias("base_score"), (F.col("weight") + (F.col("n_tokens") - known) * unknown).alias("score"),
     )
 
 

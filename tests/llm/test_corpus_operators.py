@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chargeready.llm import decontaminate, language_id, line_dedup, lm_scoring, mixing, near_dedup, quality, sharding, surrogates, warc
 from chargeready.llm.components import connected_components
+from chargeready.session import checkpoint_dir
 
 DOCS = "doc_id long, text string, lang string, class_id string"
 
@@ -271,6 +272,14 @@ def test_model_has_every_ngram_seen_often_enough(spark, monkeypatch):
         assert [found[k] for k in range(len(texts))] == pytest.approx(wanted)
 
 
+def test_scoring_leaves_only_the_model_on_disk(spark):
+    folder = Path(urlparse(checkpoint_dir(spark)).path, "chargeready")
+    before = {*folder.glob("*")}
+    docs = spark.createDataFrame([(k, "some words that are said again") for k in range(5)], "doc_id long, text string")
+    assert lm_scoring.score_texts(docs, docs).count() == 5
+    assert [x.name.split("-")[0] for x in {*folder.glob("*")} - before] == ["model"]
+
+
 def test_backoff_automaton_is_a_distribution(spark):
     vocabulary = spark.createDataFrame([(0, 50), (1, 30), (2, 20)], "key long, n long")
     bigrams, trigrams = {(0, 1): 20, (0, 2): 9, (1, 0): 12}, {(0, 1, 0): 8, (1, 0, 1): 5}
