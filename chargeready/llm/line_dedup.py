@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from chargeready.llm.buckets import SIMILARITY
 from chargeready.llm.frames import broadcast_if_small
+from chargeready.llm.ranges import MERGE_AT, dealt, in_ranges, range_of, values_of, whole_ranges
 from chargeready.llm.texts import ALNUM, U64, mix, salt, span_hashes, text_chunks, word_spans
 from chargeready.session import job_folder, reliable_checkpoint, ship_by_value
 
@@ -33,6 +34,8 @@ SMALLEST = 4
 FEW = 4
 MORE = 16
 POSITION = "struct<doc_id:long,line:int>"
+# An entry of the index: an item of a set, the set's position, size and sketch, the item's place in it and the item before.
+INDEX = {"item": "int", "doc_id": "long", "line": "int", "size": "int", "place": "int", "before": "int", "sketch": "long", "more": "long", "open": "tinyint"}
 
 
 def line_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -98,20 +101,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _match(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs ``(x, y)`` of sets that share an item of the index and may be similar, ``x`` the earlier one. Rows are in the order of item and position.
+    """Pairs ``(x, y)`` of sets that share an item of the index and may be similar, ``x`` the earlier one. All entries of an item come in one range.
 
     Of each bucket a set gets the first ``most`` partners; ``more`` tells that there may be others. Only open sets get any.
     Two sets with the same item before the shared one meet in that item's bucket too, so they are paired only where a run of common items begins.
     """
-    names = ("item", "doc_id", "line", "size", "place", "before", "sketch", "more", "open")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = [np.zeros(0, np.int64)] * len(names)
-        for batch in _with_end(batches):
-            columns = rest if batch is None else [np.concatenate([r, batch[c].to_numpy(zero_copy_only=False).astype(np.int64)]) for r, c in zip(rest, names, strict=True)]
-            # The last item may go on in the next batch.
-            whole = len(columns[0]) if batch is None or not len(columns[0]) else int(np.searchsorted(columns[0], columns[0][-1]))
-            rest, columns = [c[whole:] for c in columns], [c[:whole] for c in columns]
+        for rows in whole_ranges(batches):
+            columns = [values_of(rows, c) for c in INDEX]
+            order = np.lexsort((columns[2], columns[1], columns[0]))
+            columns = [c[order].astype(np.int64) for c in columns]
             # A repeated row of the documents is one set.
             new = np.any([np.diff(c, prepend=~c[:1]) != 0 for c in columns], axis=0)
             item, doc, line, size, place, before, *sketch, is_open = (c[new] for c in columns)
@@ -119,8 +119,7 @@ def _match(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
             sketch = [s.view(U64) for s in sketch]
             # Similar sets are of the same class of sizes or of neighbouring ones. Each class is in the order of positions.
             group = np.cumsum(np.diff(item, prepend=item[:1]) != 0) * 128 + (np.log(size) / np.log(1 / SIMILARITY)).astype(np.int64) + 1
-            age = np.zeros(len(item), np.int64)
-            age[np.lexsort((line, doc))] = np.arange(len(item))
+            age = np.arange(len(item))
             order = np.argsort(group * len(item) + age)
             ranks = (group * len(item) + age)[order]
             hits = np.zeros(len(item), np.int64)
@@ -152,16 +151,11 @@ def _match(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     return match
 
 
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
-
-
 def similar_to_earlier(sets: DataFrame, entries: Callable[..., DataFrame]) -> DataFrame:
     """``at``: the position of every set with a similar one before it. ``sets`` has ``at, id, items``, and ``entries`` gives their rows of the index, on request only those of some buckets of words."""
     rows, most, found = entries(sets.withColumn("open", F.lit(True))), FEW, []
     while True:
-        pairs = rows.repartition("item").sortWithinPartitions("item", "doc_id", "line").mapInArrow(_match(most), f"x {POSITION}, y {POSITION}, more boolean")
+        pairs = dealt(rows).mapInArrow(_match(most), f"x {POSITION}, y {POSITION}, more boolean")
         pairs = reliable_checkpoint(pairs.groupBy("x", "y").agg(F.max("more").alias("more")))
         ends = reliable_checkpoint(pairs.select("x").union(pairs.select("y")).distinct().toDF("at"))
         # Rows with the same document id may have different texts, and so several sets at one position.
@@ -176,7 +170,7 @@ def similar_to_earlier(sets: DataFrame, entries: Callable[..., DataFrame]) -> Da
         most *= MORE
         # Only the words of sets that are still open are looked up again.
         still = broadcast_if_small(still)
-        words = entries(sets.join(still, "at", "left_semi").withColumn("open", F.lit(True))).select(F.pmod(F.col("item").cast("long"), F.lit(RARITY_BUCKETS)).alias("bucket")).distinct()
+        words = entries(sets.join(still, "at", "left_semi").withColumn("open", F.lit(True))).select(F.explode("item").alias("item")).select(F.pmod(F.col("item").cast("long"), F.lit(RARITY_BUCKETS)).alias("bucket")).distinct()
         wanted = np.zeros(RARITY_BUCKETS, bool)
         wanted[words.toArrow()["bucket"].to_numpy()] = True
         marked = sets.join(still.withColumn("open", F.lit(True)), "at", "left").withColumn("open", F.coalesce("open", F.lit(False)))
@@ -200,6 +194,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def index(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = []
+
+        def gathered() -> pa.RecordBatch:
+            columns = [np.concatenate(c) for c in zip(*held, strict=True)]
+            held.clear()
+            part = range_of(columns[0])
+            order = np.argsort(part.astype(np.int16), kind="stable")
+            return in_ranges(part[order], {name: c[order] for name, c in zip(INDEX, columns, strict=True)})
+
         for whole in batches:
             if wanted is not None:
                 length = whole["items"].value_lengths().to_numpy()
@@ -222,12 +225,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 found = packed.astype(np.uint32).view(np.int32)
                 doc, number = (c.to_numpy()[line[own]] for c in batch["at"].flatten())
                 columns = [found[own], doc, number, size[line[own]].astype(np.int32), place[own].astype(np.int32), found[own - 1], *sketch[line[own]].T]
-                is_open = batch["open"].take(pa.array(line[own]))
-                yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns), is_open], ["item", "doc_id", "line", "size", "place", "before", "sketch", "more", "open"])
+                is_open = batch["open"].to_numpy(zero_copy_only=False).astype(np.int8)[line[own]]
+                held.append([*columns, is_open])
+                if sum(len(x[0]) for x in held) > MERGE_AT // 2:
+                    yield gathered()
+        if held:
+            yield gathered()
 
     def entries(rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
         shared_wanted = rows.sparkSession.sparkContext.broadcast(wanted)
-        return rows.mapInArrow(lambda batches: index(batches, shared_wanted.value), "item int, doc_id long, line int, size int, place int, before int, sketch long, more long, open boolean")
+        return rows.mapInArrow(lambda batches: index(batches, shared_wanted.value), ", ".join(["part long", *(f"{name} array<{kind}>" for name, kind in INDEX.items())]))
 
     # What is left of a set of words is its first line, unless a line before that is similar.
     return copies.select("at").union(similar_to_earlier(sets.where(F.size("items") >= SMALLEST), entries)).select("at.*").distinct()

@@ -7,10 +7,12 @@ from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chargeready.llm import decontaminate, language_id, line_dedup, lm_scoring, mixing, near_dedup, quality, sharding, surrogates, warc
+from chargeready.llm import decontaminate, language_id, line_dedup, lm_scoring, mixing, near_dedup, quality, ranges, sharding, surrogates, warc
 from chargeready.llm.components import connected_components
 from chargeready.session import checkpoint_dir
 
@@ -352,6 +354,17 @@ def test_a_line_with_one_other_word_in_its_middle_is_a_repeat(spark):
     assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == {1: " ".join(line), 2: "another line"}
 
 
+def test_values_shuffled_in_lists_come_back_by_whole_ranges():
+    key = np.sort(np.random.default_rng(5).integers(-(2**31), 2**31, 30_000)).astype(np.int32)
+    part = ranges.range_of(key)
+    lists = ranges.in_ranges(part, {"key": key})
+    # Each range comes from two tasks, and batches end inside ranges.
+    twice = pa.Table.from_batches([lists, lists]).sort_by("part").combine_chunks().to_batches(max_chunksize=777)
+    found = [ranges.values_of(rows, "key") for rows in ranges.whole_ranges(iter(twice))]
+    assert (np.sort(np.concatenate(found)) == np.repeat(key, 2)).all()
+    assert sum(len(np.unique(ranges.range_of(x))) for x in found) == len(np.unique(part))
+
+
 def test_a_line_goes_only_for_an_earlier_one(spark):
     # A and C are both like B, which comes last, but not like each other.
     a, b, c = ([f"w{k}" for k in range(n, n + 20)] for n in (0, 2, 4))
