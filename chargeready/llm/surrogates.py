@@ -168,7 +168,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     parts = lambda people: F.concat(*(F.transform(people, part(x)) for x in NAME_PARTS))
     rows = rows.withColumn("names", F.when(F.size("people") > 0, parts(_people(F.arrays_zip("found", "new")))))
     rows = rows.withColumn("mention", F.concat(F.lit(r"(?<![\w\p{L}])(?:"), F.array_join(F.col("names.was"), "|"), F.lit(r")(?![\w\p{L}])")))
-    rows = rows.withColumn("between", F.split("text", ANY, -1))
+    # Most texts have nothing to replace, so they aren't searched a second time.
+    rows = rows.withColumn("between", F.when(F.size("found") > 0, F.split("text", ANY, -1)))
     mentions = lambda piece: F.regexp_extract_all(piece, F.col("mention"), F.lit(0))
     renamed = lambda name: F.get(F.filter("names", lambda e: e["was"] == name), F.lit(0))["now"]
     joined = lambda outside, inside: F.array_join(F.zip_with(outside, inside, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")

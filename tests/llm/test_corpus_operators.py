@@ -429,6 +429,12 @@ def test_surrogates_stay_distinct_for_many_names_and_short_addresses(spark):
     assert not {r.text for r in found} & {t for _, t in rows}
 
 
+def test_texts_without_personal_data_are_searched_once(spark):
+    docs = spark.createDataFrame([(1, "nothing here")], "doc_id long, text string")
+    plan = surrogates.replace_personal_data(docs, "a key")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(text") == plan.count("THEN split(text") > 0
+
+
 def test_surrogates_of_an_endless_domain(spark):
     texts = ["a@" + "b." * 20_000, "a@" + "b." * 20 + "example.org", None, ""]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
